@@ -1,0 +1,207 @@
+"""DuckDB SQL stating what each query returns, used to test the Spark jobs.
+
+The raw extracts are views named after their files (``g_patent``, ...).
+Source order is the scan order of each view.  The SQL is deliberately the
+plain textbook formulation -- the bridge is formed row by row and counted
+with COUNT(DISTINCT ...) -- so it checks the Spark plans' shortcuts
+(semi-joins instead of the m x n bridge, ranks over the top k only, exact
+integer percentages) independently.
+"""
+
+# Unicode white space, as in patentscope.functions.columns (RE2 syntax).
+_WS = r"[\t\n\x0B\f\r\x85\p{Z}]"
+
+CURATED_TABLES_SQL = rf"""
+pat_raw AS (SELECT *, row_number() OVER () AS _seq FROM g_patent),
+inv_raw AS (SELECT *, row_number() OVER () AS _seq FROM g_inventor_disambiguated),
+asg_raw AS (SELECT *, row_number() OVER () AS _seq FROM g_assignee_disambiguated),
+loc_raw AS (SELECT *, row_number() OVER () AS _seq FROM g_location_disambiguated),
+patents AS (
+  SELECT patent_id, coalesce(patent_title, 'Unknown') AS title, 'Abstract available' AS abstract,
+         strftime(d, '%Y-%m-%d') AS filing_date, CAST(coalesce(year(d), 0) AS INTEGER) AS year
+  FROM (SELECT patent_id, patent_title,
+               CASE WHEN regexp_full_match(patent_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                    THEN try_cast(patent_date AS DATE) END AS d
+        FROM pat_raw WHERE patent_id IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY patent_id ORDER BY _seq) = 1) p),
+loc AS (
+  SELECT location_id, coalesce(disambig_country, 'Unknown') AS country FROM loc_raw
+  WHERE location_id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY location_id ORDER BY _seq) = 1),
+inventors AS (
+  SELECT i.inventor_id, i.name, coalesce(l.country, 'Unknown') AS country
+  FROM (SELECT inventor_id, location_id,
+               regexp_replace(coalesce(disambig_inventor_name_first, '') || ' ' ||
+                              coalesce(disambig_inventor_name_last, ''),
+                              '^{_WS}+|{_WS}+$', '', 'g') AS name
+        FROM inv_raw WHERE inventor_id IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY inventor_id ORDER BY _seq) = 1) i
+  LEFT JOIN loc l ON i.location_id = l.location_id),
+companies AS (
+  SELECT assignee_id AS company_id, coalesce(disambig_assignee_organization, 'Unknown') AS name FROM asg_raw
+  WHERE assignee_id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY assignee_id ORDER BY _seq) = 1),
+inv_links AS (SELECT DISTINCT patent_id, inventor_id FROM g_inventor_disambiguated
+              WHERE patent_id IS NOT NULL AND inventor_id IS NOT NULL),
+co_links AS (SELECT DISTINCT patent_id, assignee_id AS company_id FROM g_assignee_disambiguated
+             WHERE patent_id IS NOT NULL AND assignee_id IS NOT NULL),
+rel AS (SELECT i.patent_id, i.inventor_id, c.company_id FROM inv_links i JOIN co_links c ON i.patent_id = c.patent_id),
+name_counts AS (SELECT i.name, count(DISTINCT r.patent_id) AS patent_count
+                FROM rel r JOIN inventors i ON r.inventor_id = i.inventor_id GROUP BY i.name),
+company_counts AS (SELECT c.name, count(DISTINCT r.patent_id) AS patent_count
+                   FROM rel r JOIN companies c ON r.company_id = c.company_id GROUP BY c.name),
+country_counts AS (SELECT i.country, count(DISTINCT r.patent_id) AS patent_count
+                   FROM rel r JOIN inventors i ON r.inventor_id = i.inventor_id
+                   WHERE i.country <> 'Unknown' GROUP BY i.country),
+series AS (SELECT year, count(*) AS patent_count FROM patents WHERE year > 2000 GROUP BY year),
+trend AS (SELECT year, count(*) AS patent_count FROM patents WHERE year > 2000 AND year <= 2025 GROUP BY year)
+"""
+
+
+def _with(body: str) -> str:
+    return "WITH " + CURATED_TABLES_SQL + body
+
+
+def _pct(part: str, total: str) -> str:
+    """Half-up percentage with two decimals, exact on integers."""
+    return f"CAST((20000 * ({part}) + ({total})) // nullif(2 * ({total}), 0) AS DOUBLE) / 100"
+
+
+BUILD_PATENTS_SQL = _with("SELECT * FROM patents")
+BUILD_INVENTORS_SQL = _with("SELECT * FROM inventors")
+BUILD_COMPANIES_SQL = _with("SELECT * FROM companies")
+INVENTOR_LINKS_SQL = _with("SELECT * FROM inv_links")
+COMPANY_LINKS_SQL = _with("SELECT * FROM co_links")
+BUILD_RELATIONSHIPS_SQL = _with("SELECT * FROM rel")
+BUILD_RELATIONSHIPS_OUTER_SQL = _with(
+    "SELECT coalesce(i.patent_id, c.patent_id) AS patent_id, i.inventor_id, c.company_id "
+    "FROM inv_links i FULL OUTER JOIN co_links c ON i.patent_id = c.patent_id")
+LOCATION_COUNTRY_LOOKUP_SQL = _with("SELECT * FROM loc")
+SOURCE_PREFIX_SQL = _with(
+    "SELECT patent_id, patent_type, patent_date, patent_title, patent_abstract, wipo_kind, num_claims, "
+    "withdrawn, filename FROM pat_raw WHERE _seq <= 100000")
+
+INVENTOR_NAME_PATENT_COUNTS_SQL = _with("SELECT name, patent_count FROM name_counts")
+COMPANY_NAME_PATENT_COUNTS_SQL = _with("SELECT name, patent_count FROM company_counts")
+COUNTRY_PATENT_COUNTS_SQL = _with("SELECT country, patent_count FROM country_counts")
+TOP_INVENTORS_SQL = _with("SELECT name, patent_count FROM name_counts ORDER BY patent_count DESC, name DESC LIMIT 10")
+TOP_COMPANIES_SQL = _with(
+    "SELECT name, patent_count FROM company_counts ORDER BY patent_count DESC, name DESC LIMIT 10")
+TOP_COUNTRIES_SQL = _with(
+    "SELECT country, patent_count FROM country_counts ORDER BY patent_count DESC, country DESC LIMIT 10")
+TOP_INVENTORS_BY_ID_SQL = _with(
+    "SELECT r.inventor_id, i.name, count(DISTINCT r.patent_id) AS patent_count "
+    "FROM rel r JOIN inventors i ON r.inventor_id = i.inventor_id GROUP BY r.inventor_id, i.name "
+    "ORDER BY patent_count DESC, r.inventor_id DESC LIMIT 10")
+INVENTOR_SHARE_SQL = "WITH " + CURATED_TABLES_SQL + (
+    ", tot AS (SELECT CAST(sum(patent_count) AS BIGINT) AS s FROM name_counts) "
+    f"SELECT name, patent_count, {_pct('patent_count', 's')} AS percentage FROM name_counts, tot "
+    "ORDER BY patent_count DESC, name DESC LIMIT 10")
+INVENTOR_RANK_SQL = _with(
+    "SELECT name, patent_count, CAST(rank() OVER (ORDER BY patent_count DESC) AS INTEGER) AS rank "
+    "FROM name_counts ORDER BY patent_count DESC, name DESC LIMIT 10")
+SHARE_WITHIN_TOP_SQL = "WITH " + CURATED_TABLES_SQL + (
+    ", top AS (SELECT * FROM name_counts ORDER BY patent_count DESC, name DESC LIMIT 10), "
+    "tot AS (SELECT CAST(sum(patent_count) AS BIGINT) AS s FROM top) "
+    f"SELECT name, patent_count, {_pct('patent_count', 's')} AS percentage FROM top, tot")
+POSITION_IN_TOP_SQL = _with(
+    "SELECT CAST(row_number() OVER (ORDER BY patent_count DESC, name DESC) AS INTEGER) AS position, name, "
+    "patent_count FROM (SELECT * FROM name_counts ORDER BY patent_count DESC, name DESC LIMIT 10) t")
+
+
+def _top_vs_rest(counts: str, top_label: str, rest_label: str) -> str:
+    return "WITH " + CURATED_TABLES_SQL + (
+        f", ranked AS (SELECT patent_count, row_number() OVER (ORDER BY patent_count DESC, name DESC) AS pos "
+        f"FROM {counts}), "
+        "parts AS (SELECT CAST(coalesce(sum(patent_count) FILTER (WHERE pos <= 5), 0) AS BIGINT) AS t, "
+        "CAST(coalesce(sum(patent_count) FILTER (WHERE pos > 5), 0) AS BIGINT) AS r FROM ranked) "
+        f"SELECT '{top_label}' AS category, t AS patents, {_pct('t', 't + r')} AS percentage FROM parts "
+        f"UNION ALL SELECT '{rest_label}', r, {_pct('r', 't + r')} FROM parts")
+
+
+TOP_VS_REST_INVENTORS_SQL = _top_vs_rest("name_counts", "Top 5 Inventors", "All Other Inventors")
+TOP_VS_REST_COMPANIES_SQL = _top_vs_rest("company_counts", "Top 5 Companies", "All Other Companies")
+LEADERS_SQL = _with(
+    "(SELECT 'inventor' AS category, name, patent_count FROM name_counts "
+    " ORDER BY patent_count DESC, name DESC LIMIT 1) UNION ALL "
+    "(SELECT 'company', name, patent_count FROM company_counts ORDER BY patent_count DESC, name DESC LIMIT 1) "
+    "UNION ALL (SELECT 'country', country, patent_count FROM country_counts "
+    " ORDER BY patent_count DESC, country DESC LIMIT 1)")
+TOP_INVENTORS_PER_COUNTRY_SQL = _with(
+    "SELECT country, CAST(position AS INTEGER) AS position, name, patent_count FROM ("
+    " SELECT country, name, patent_count, row_number() OVER (PARTITION BY country "
+    "   ORDER BY patent_count DESC, name DESC) AS position FROM ("
+    "  SELECT i.country, i.name, count(DISTINCT r.patent_id) AS patent_count FROM rel r "
+    "  JOIN inventors i ON r.inventor_id = i.inventor_id WHERE i.country <> 'Unknown' "
+    "  GROUP BY i.country, i.name) c) t WHERE position <= 5")
+COMPANY_INVENTOR_COUNTS_SQL = _with(
+    "SELECT c.name, count(DISTINCT r.inventor_id) AS inventors, count(DISTINCT r.patent_id) AS patent_count "
+    "FROM rel r JOIN companies c ON r.company_id = c.company_id GROUP BY c.name")
+COMPANY_COUNTRY_PATENTS_SQL = _with(
+    "SELECT c.name AS company_name, i.country, count(DISTINCT r.patent_id) AS patent_count FROM rel r "
+    "JOIN companies c ON r.company_id = c.company_id JOIN inventors i ON r.inventor_id = i.inventor_id "
+    "WHERE i.country <> 'Unknown' GROUP BY c.name, i.country")
+
+YEARLY_TRENDS_SQL = _with("SELECT year, patent_count FROM trend ORDER BY year")
+YEARLY_SERIES_SQL = _with("SELECT year, patent_count FROM series ORDER BY year")
+CUMULATIVE_PATENTS_SQL = _with(
+    "SELECT year, patent_count, CAST(sum(patent_count) OVER (ORDER BY year) AS BIGINT) AS cumulative "
+    "FROM series ORDER BY year")
+YOY_GROWTH_SQL = _with(
+    "SELECT year, patent_count, (patent_count / lag(patent_count) OVER (ORDER BY year) - 1) * 100 AS growth_rate "
+    "FROM series ORDER BY year")
+LATEST_GROWTH_SQL = _with(
+    "SELECT coalesce(g, 0.0) AS latest_growth FROM (SELECT year, "
+    "(patent_count / lag(patent_count) OVER (ORDER BY year) - 1) * 100 AS g FROM series) s "
+    "ORDER BY year DESC LIMIT 1")
+RECENT_YEARS_SQL = _with(
+    "SELECT year, patent_count FROM (SELECT * FROM trend ORDER BY year DESC LIMIT 5) t ORDER BY year")
+GRANTS_PER_ISSUE_DATE_SQL = _with(
+    "SELECT filing_date, count(*) AS patents FROM patents WHERE filing_date IS NOT NULL "
+    "GROUP BY filing_date ORDER BY filing_date")
+COUNTRY_YEARLY_TRENDS_SQL = _with(
+    "SELECT i.country, p.year, count(DISTINCT r.patent_id) AS patent_count FROM rel r "
+    "JOIN inventors i ON r.inventor_id = i.inventor_id JOIN patents p ON r.patent_id = p.patent_id "
+    "WHERE i.country <> 'Unknown' AND p.year <> 0 GROUP BY i.country, p.year")
+COMPANY_YEARLY_TRENDS_SQL = _with(
+    "SELECT c.name, p.year, count(DISTINCT r.patent_id) AS patent_count FROM rel r "
+    "JOIN companies c ON r.company_id = c.company_id JOIN patents p ON r.patent_id = p.patent_id "
+    "WHERE p.year <> 0 GROUP BY c.name, p.year")
+TEAM_SIZE_DISTRIBUTION_SQL = _with(
+    "SELECT p.year, CAST(coalesce(t.n, 0) AS BIGINT) AS team_size, count(*) AS patents FROM patents p "
+    "LEFT JOIN (SELECT patent_id, count(DISTINCT inventor_id) AS n FROM inv_links GROUP BY patent_id) t "
+    "ON p.patent_id = t.patent_id WHERE p.year <> 0 GROUP BY p.year, coalesce(t.n, 0)")
+INVENTOR_CAREER_SPAN_SQL = _with(
+    "SELECT l.inventor_id, min(p.year) AS first_year, max(p.year) AS last_year, "
+    "count(DISTINCT l.patent_id) AS patents, count(DISTINCT p.year) AS active_years "
+    "FROM inv_links l JOIN patents p ON l.patent_id = p.patent_id WHERE p.year <> 0 GROUP BY l.inventor_id")
+
+CPC_SECTION_COUNTS_SQL = (
+    "SELECT cpc_section, count(*) AS count FROM g_cpc_current WHERE cpc_section IS NOT NULL "
+    "GROUP BY cpc_section ORDER BY cpc_section")
+CPC_SECTION_PATENT_COUNTS_SQL = (
+    "SELECT cpc_section, count(DISTINCT patent_id) AS patent_count FROM g_cpc_current "
+    "WHERE cpc_section IS NOT NULL GROUP BY cpc_section ORDER BY cpc_section")
+CPC_SECTION_YEARLY_TRENDS_SQL = _with(
+    "SELECT c.cpc_section, p.year, count(DISTINCT c.patent_id) AS patent_count FROM g_cpc_current c "
+    "JOIN patents p ON c.patent_id = p.patent_id WHERE c.cpc_section IS NOT NULL AND p.year <> 0 "
+    "GROUP BY c.cpc_section, p.year")
+WIPO_TOP_FIELDS_SQL = (
+    "SELECT wipo_field_title, count(*) AS patent_count FROM g_wipo_technology "
+    "WHERE wipo_field_title IS NOT NULL GROUP BY wipo_field_title "
+    "ORDER BY patent_count DESC, wipo_field_title DESC LIMIT 10")
+WIPO_FIELD_PATENT_COUNTS_SQL = (
+    "SELECT wipo_field_title, count(DISTINCT patent_id) AS patent_count FROM g_wipo_technology "
+    "WHERE wipo_field_title IS NOT NULL GROUP BY wipo_field_title")
+WIPO_SECTOR_COUNTS_SQL = (
+    "SELECT wipo_sector_title, count(DISTINCT patent_id) AS patent_count, count(*) AS row_count "
+    "FROM g_wipo_technology WHERE wipo_sector_title IS NOT NULL GROUP BY wipo_sector_title")
+COUNTRY_CPC_MATRIX_SQL = _with(
+    "SELECT i.country, c.cpc_section, count(DISTINCT r.patent_id) AS patent_count FROM rel r "
+    "JOIN inventors i ON r.inventor_id = i.inventor_id JOIN g_cpc_current c ON r.patent_id = c.patent_id "
+    "WHERE i.country <> 'Unknown' AND c.cpc_section IS NOT NULL GROUP BY i.country, c.cpc_section")
+TOP_COMPANIES_PER_CPC_SECTION_SQL = _with(
+    "SELECT cpc_section, CAST(position AS INTEGER) AS position, name, patent_count FROM ("
+    " SELECT cpc_section, name, patent_count, row_number() OVER (PARTITION BY cpc_section "
+    "   ORDER BY patent_count DESC, name DESC) AS position FROM ("
+    "  SELECT g.cpc_section, c.name, count(DISTINCT r.patent_id) AS patent_count FROM rel r "
+    "  JOIN companies c ON r.company_id = c.company_id JOIN g_cpc_current g ON r.patent_id = g.patent_id "
+    "  WHERE g.cpc_section IS NOT NULL GROUP BY g.cpc_section, c.name) x) t WHERE position <= 5")

@@ -29,16 +29,16 @@ def first_by_key(df: DataFrame, keys: Sequence[str], columns: Sequence[str], ord
     return first.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in columns])
 
 
-def source_prefix(df: DataFrame, n: int) -> DataFrame:
+def source_prefix(df: DataFrame, n: int, keep_order: bool = False) -> DataFrame:
     """The first ``n`` rows in source order, every column as stored.
 
     With a Parquet ``_seq`` (file rank in the high bits, row position in the
     low bits) the prefix is a plain filter ``_seq < cut``: per-file row counts
     (one row per file) locate the file holding row ``n`` and the position in
     it, and no row is funnelled through a single task.  Other sources fall
-    back to an ordered limit.
+    back to an ordered limit.  ``keep_order`` keeps the ``_seq`` column.
     """
-    data_cols = [c for c in df.columns if c != SEQ]
+    data_cols = df.columns if keep_order else [c for c in df.columns if c != SEQ]
     if dict(df.dtypes)[SEQ] != "bigint":
         return df.orderBy(SEQ).limit(n).select(*data_cols)
     per_file = df.groupBy(F.shiftright(F.col(SEQ), FILE_SHIFT).alias("file_rank")).agg(F.count("*").alias("rows"))

@@ -136,3 +136,22 @@ def leaders(rankings: Sequence[tuple[str, DataFrame, str]]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def entity_totals(patents: DataFrame, inventors: DataFrame, companies: DataFrame) -> DataFrame:
+    """One row with the row counts of the three entity tables."""
+    spark = patents.sparkSession
+    return spark.range(1).select(patents.select(F.count("*")).scalar().alias("total_patents"),
+                                 inventors.select(F.count("*")).scalar().alias("total_inventors"),
+                                 companies.select(F.count("*")).scalar().alias("total_companies"))
+
+
+def patent_details(relationships: DataFrame, patents: DataFrame, inventors: DataFrame,
+                   companies: DataFrame) -> DataFrame:
+    """Every bridge row whose patent is curated, with the patent title and
+    the inventor and company names.  Bridge rows start the join order."""
+    return (relationships
+            .join(patents.select("patent_id", "title"), "patent_id")
+            .join(inventors.select("inventor_id", F.col("name").alias("inventor_name")), "inventor_id")
+            .join(companies.select("company_id", F.col("name").alias("company_name")), "company_id")
+            .select("patent_id", "title", "inventor_name", "company_name"))

@@ -9,8 +9,13 @@ Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from patentscope.operators import approx as apx
+from patentscope.operators import audits as aud
 from patentscope.operators import curation as cur
+from patentscope.operators import distributions as dist
+from patentscope.operators import networks as net
 from patentscope.operators import rankings as rk
 from patentscope.operators import technology as tech
 from patentscope.operators import trends as tr
@@ -161,7 +166,7 @@ def top_inventors_per_country(spark: SparkSession, data_dir: str, k: int = 5) ->
     bridge, inventors = _bridge(spark, data_dir), _inventors(spark, data_dir)
     known = inventors.where(inventors.country != cur.UNKNOWN)
     rows = bridge.inventor_patents.join(known, "inventor_id")
-    counts = rows.groupBy("country", "name").agg(rk.F.count_distinct("patent_id").alias("patent_count"))
+    counts = rows.groupBy("country", "name").agg(F.count_distinct("patent_id").alias("patent_count"))
     return rk.top_within_groups(counts, "country", "name", "patent_count", k)
 
 
@@ -170,7 +175,7 @@ def company_inventor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     names = bridge.company_patents.join(companies.select("company_id", "name"), "company_id").select(
         "patent_id", "name").distinct()
     per_inventor = (names.join(bridge.inventor_patents, "patent_id").select("name", "inventor_id").distinct()
-                    .groupBy("name").agg(rk.F.count("*").alias("inventors")))
+                    .groupBy("name").agg(F.count("*").alias("inventors")))
     patents = rk.company_name_counts(bridge, companies)
     return per_inventor.join(patents, "name").select("name", "inventors", "patent_count")
 
@@ -178,10 +183,10 @@ def company_inventor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def company_country_patents(spark: SparkSession, data_dir: str) -> DataFrame:
     bridge, companies = _bridge(spark, data_dir), _companies(spark, data_dir)
     names = bridge.company_patents.join(companies.select("company_id", "name"), "company_id").select(
-        "patent_id", rk.F.col("name").alias("company_name")).distinct()
+        "patent_id", F.col("name").alias("company_name")).distinct()
     countries = rk.inventor_countries(bridge, _inventors(spark, data_dir)).distinct()
     rows = names.join(countries, "patent_id")
-    return rows.groupBy("company_name", "country").agg(rk.F.count("*").alias("patent_count"))
+    return rows.groupBy("company_name", "country").agg(F.count("*").alias("patent_count"))
 
 
 # --- trends ---------------------------------------------------------------
@@ -263,3 +268,128 @@ def country_cpc_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_companies_per_cpc_section(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     return tech.top_companies_per_cpc_section(_bridge(spark, data_dir), _companies(spark, data_dir),
                                               _raw(spark, data_dir, ex.CPC), k)
+
+
+# --- distributions ----------------------------------------------------------
+
+def country_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dist.distinct_count(_country_counts(spark, data_dir), "countries")
+
+
+def country_intensity(spark: SparkSession, data_dir: str, k: int = 30) -> DataFrame:
+    return dist.country_intensity(_country_counts(spark, data_dir), k)
+
+
+def country_share(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    return dist.country_share(_country_counts(spark, data_dir), k)
+
+
+def country_rollup(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    return dist.country_rollup(_country_counts(spark, data_dir), k)
+
+
+def inventor_count_histogram(spark: SparkSession, data_dir: str, max_bins: int = 20) -> DataFrame:
+    return dist.count_histogram(dist.materialized_frequencies(_name_counts(spark, data_dir)), max_bins)
+
+
+def inventor_count_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dist.box_stats(dist.materialized_frequencies(_name_counts(spark, data_dir)))
+
+
+def company_count_density(spark: SparkSession, data_dir: str, points: int = 50) -> DataFrame:
+    return dist.count_density(dist.materialized_frequencies(_company_counts(spark, data_dir)), points)
+
+
+def concentration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dist.concentration_curve(dist.materialized_frequencies(_name_counts(spark, data_dir)))
+
+
+def entity_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rk.entity_totals(_patents(spark, data_dir), _inventors(spark, data_dir), _companies(spark, data_dir))
+
+
+# --- approximate ------------------------------------------------------------
+
+def approx_entity_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return apx.approx_entity_totals(_raw(spark, data_dir, ex.PATENT), _raw(spark, data_dir, ex.INVENTOR),
+                                    _raw(spark, data_dir, ex.ASSIGNEE), _raw(spark, data_dir, ex.LOCATION))
+
+
+def approx_country_patent_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return apx.approx_country_counts(_bridge(spark, data_dir), _inventors(spark, data_dir))
+
+
+def approx_inventor_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dist.approx_quartiles(_name_counts(spark, data_dir))
+
+
+def approx_top_inventors(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    return apx.approx_top_names(_bridge(spark, data_dir), _inventors(spark, data_dir), k)
+
+
+def capped_top_inventors(spark: SparkSession, data_dir: str, k: int = 10, inventor_rows: int = 100_000,
+                         assignee_rows: int = 50_000) -> DataFrame:
+    """Top inventor names over the first 100,000 inventor rows and 50,000
+    assignee rows, the prefixes an earlier capped run read."""
+    inv = _prefix(_raw(spark, data_dir, ex.INVENTOR), inventor_rows, keep_order=True)
+    asg = _prefix(_raw(spark, data_dir, ex.ASSIGNEE), assignee_rows, keep_order=True)
+    bridge = cur.Bridge.from_links(cur.inventor_links(inv), cur.company_links(asg))
+    inventors = cur.build_inventors(inv, _location(spark, data_dir))
+    return rk.top_k(rk.inventor_name_counts(bridge, inventors), "patent_count", "name", k)
+
+
+# --- details and audits -----------------------------------------------------
+
+def patent_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rk.patent_details(_bridge(spark, data_dir).rows, _patents(spark, data_dir), _inventors(spark, data_dir),
+                             _companies(spark, data_dir))
+
+
+def patent_details_preview(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    return patent_details(spark, data_dir).limit(n)
+
+
+def audit_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    inv = _raw(spark, data_dir, ex.INVENTOR)
+    asg = _raw(spark, data_dir, ex.ASSIGNEE)
+    return aud.audit_foreign_keys(cur.inventor_links(inv), cur.company_links(asg), _patents(spark, data_dir),
+                                  cur.build_inventors(inv, _location(spark, data_dir)), cur.build_companies(asg))
+
+
+def audit_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aud.audit_primary_keys([
+        ("patents", _raw(spark, data_dir, ex.PATENT), "patent_id"),
+        ("inventors", _raw(spark, data_dir, ex.INVENTOR), "inventor_id"),
+        ("companies", _raw(spark, data_dir, ex.ASSIGNEE), "assignee_id"),
+        ("locations", _raw(spark, data_dir, ex.LOCATION), "location_id"),
+    ])
+
+
+def validate_raw_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    flagged = aud.flag_raw_rows(_raw(spark, data_dir, ex.PATENT), _raw(spark, data_dir, ex.INVENTOR),
+                                _raw(spark, data_dir, ex.ASSIGNEE), _location(spark, data_dir))
+    return aud.rule_counts(flagged)
+
+
+def inventor_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aud.inventor_name_conflicts(_raw(spark, data_dir, ex.INVENTOR))
+
+
+def location_country_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aud.location_country_conflicts(_raw(spark, data_dir, ex.LOCATION))
+
+
+# --- networks ---------------------------------------------------------------
+
+def coinventor_pairs(spark: SparkSession, data_dir: str, min_shared: int = 2) -> DataFrame:
+    pairs = net.shared_pairs(inventor_links(spark, data_dir), "inventor_id", min_shared)
+    return pairs.select(F.col("a").alias("inventor_id_a"), F.col("b").alias("inventor_id_b"), "shared_patents")
+
+
+def company_coassignment_pairs(spark: SparkSession, data_dir: str, min_shared: int = 1) -> DataFrame:
+    pairs = net.shared_pairs(company_links(spark, data_dir), "company_id", min_shared)
+    return pairs.select(F.col("a").alias("company_id_a"), F.col("b").alias("company_id_b"), "shared_patents")
+
+
+def inventor_collaboration_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return net.connected_components(inventor_links(spark, data_dir), "inventor_id")

@@ -205,3 +205,124 @@ TOP_COMPANIES_PER_CPC_SECTION_SQL = _with(
     "  SELECT g.cpc_section, c.name, count(DISTINCT r.patent_id) AS patent_count FROM rel r "
     "  JOIN companies c ON r.company_id = c.company_id JOIN g_cpc_current g ON r.patent_id = g.patent_id "
     "  WHERE g.cpc_section IS NOT NULL GROUP BY g.cpc_section, c.name) x) t WHERE position <= 5")
+
+COUNTRY_COUNT_SQL = _with("SELECT count(*) AS countries FROM country_counts")
+COUNTRY_INTENSITY_SQL = _with(
+    "SELECT country, patent_count, patent_count / (SELECT max(patent_count) FROM country_counts) AS intensity "
+    "FROM country_counts ORDER BY patent_count DESC, country DESC LIMIT 30")
+COUNTRY_SHARE_SQL = "WITH " + CURATED_TABLES_SQL + (
+    ", top AS (SELECT * FROM country_counts ORDER BY patent_count DESC, country DESC LIMIT 20), "
+    "tot AS (SELECT CAST(sum(patent_count) AS BIGINT) AS s FROM top) "
+    f"SELECT country, patent_count, {_pct('patent_count', 's')} AS share FROM top, tot")
+COUNTRY_ROLLUP_SQL = "WITH " + CURATED_TABLES_SQL + (
+    ", top AS (SELECT * FROM country_counts ORDER BY patent_count DESC, country DESC LIMIT 10) "
+    "SELECT country AS label, 'Countries' AS parent, patent_count FROM top "
+    "UNION ALL SELECT 'Countries', NULL, CAST(sum(patent_count) AS BIGINT) FROM top")
+INVENTOR_COUNT_HISTOGRAM_SQL = "WITH " + CURATED_TABLES_SQL + (
+    ", b AS (SELECT min(patent_count) AS lo, CAST(ceil((max(patent_count) - min(patent_count) + 1) / 20) AS BIGINT)"
+    " AS w FROM name_counts) "
+    "SELECT CAST(lo + ((patent_count - lo) // w) * w AS BIGINT) AS bin_lo, "
+    "CAST(lo + ((patent_count - lo) // w) * w + w - 1 AS BIGINT) AS bin_hi, count(*) AS n "
+    "FROM name_counts, b GROUP BY 1, 2")
+INVENTOR_COUNT_BOX_STATS_SQL = "WITH " + CURATED_TABLES_SQL + (
+    ", q AS (SELECT quantile_cont(patent_count, 0.25) AS q1, quantile_cont(patent_count, 0.5) AS median, "
+    "quantile_cont(patent_count, 0.75) AS q3, count(*) AS n FROM name_counts) "
+    "SELECT CAST(q1 AS DOUBLE) AS q1, CAST(median AS DOUBLE) AS median, CAST(q3 AS DOUBLE) AS q3, "
+    "CAST(q3 - q1 AS DOUBLE) AS iqr, "
+    "(SELECT min(patent_count) FROM name_counts WHERE patent_count >= q1 - 1.5 * (q3 - q1)) AS lower_whisker, "
+    "(SELECT max(patent_count) FROM name_counts WHERE patent_count <= q3 + 1.5 * (q3 - q1)) AS upper_whisker, "
+    "(SELECT count(*) FROM name_counts WHERE patent_count < q1 - 1.5 * (q3 - q1) "
+    "   OR patent_count > q3 + 1.5 * (q3 - q1)) AS outliers FROM q WHERE n > 0")
+CONCENTRATION_CURVE_SQL = "WITH " + CURATED_TABLES_SQL + (
+    ", f AS (SELECT patent_count, count(*) AS entities FROM name_counts GROUP BY patent_count), "
+    "tot AS (SELECT sum(patent_count) AS s FROM name_counts) "
+    "SELECT patent_count, entities, CAST(sum(entities) OVER (ORDER BY patent_count) AS BIGINT) "
+    "AS cumulative_entities, "
+    "CAST(100 * sum(patent_count * entities) OVER (ORDER BY patent_count) AS BIGINT) / CAST(s AS DOUBLE) "
+    "AS cumulative_percent FROM f, tot ORDER BY patent_count")
+ENTITY_TOTALS_SQL = _with(
+    "SELECT (SELECT count(*) FROM patents) AS total_patents, (SELECT count(*) FROM inventors) AS total_inventors, "
+    "(SELECT count(*) FROM companies) AS total_companies")
+CAPPED_TOP_INVENTORS_SQL = "WITH " + CURATED_TABLES_SQL + r"""
+, inv_cap AS (SELECT * FROM inv_raw WHERE _seq <= 100000),
+asg_cap AS (SELECT * FROM asg_raw WHERE _seq <= 50000),
+inv_cap_first AS (
+  SELECT i.inventor_id, i.name FROM (
+    SELECT inventor_id, regexp_replace(coalesce(disambig_inventor_name_first, '') || ' ' ||
+           coalesce(disambig_inventor_name_last, ''), '^""" + _WS + "+|" + _WS + r"""+$', '', 'g') AS name
+    FROM inv_cap WHERE inventor_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY inventor_id ORDER BY _seq) = 1) i),
+cap_rel AS (SELECT DISTINCT i.patent_id, i.inventor_id, a.assignee_id FROM inv_cap i JOIN asg_cap a
+            ON i.patent_id = a.patent_id WHERE i.inventor_id IS NOT NULL AND a.assignee_id IS NOT NULL)
+SELECT f.name, count(DISTINCT r.patent_id) AS patent_count FROM cap_rel r
+JOIN inv_cap_first f ON r.inventor_id = f.inventor_id GROUP BY f.name
+ORDER BY patent_count DESC, f.name DESC LIMIT 10"""
+PATENT_DETAILS_SQL = _with(
+    "SELECT r.patent_id, p.title, i.name AS inventor_name, c.name AS company_name FROM rel r "
+    "JOIN patents p ON r.patent_id = p.patent_id JOIN inventors i ON r.inventor_id = i.inventor_id "
+    "JOIN companies c ON r.company_id = c.company_id")
+AUDIT_FOREIGN_KEYS_SQL = _with(
+    "SELECT 'patent_id' AS fk, (SELECT count(*) FROM rel WHERE patent_id NOT IN (SELECT patent_id FROM patents)) "
+    "AS orphan_rows UNION ALL "
+    "SELECT 'inventor_id', (SELECT count(*) FROM rel WHERE inventor_id NOT IN (SELECT inventor_id FROM inventors)) "
+    "UNION ALL "
+    "SELECT 'company_id', (SELECT count(*) FROM rel WHERE company_id NOT IN (SELECT company_id FROM companies))")
+
+
+def _key_profile(entity: str, table: str, key: str) -> str:
+    return (f"SELECT '{entity}' AS entity, count(*) AS source_rows, count(*) FILTER (WHERE {key} IS NULL) "
+            f"AS null_keys, count(DISTINCT {key}) AS distinct_keys, "
+            f"(SELECT count(*) FROM (SELECT {key} FROM {table} WHERE {key} IS NOT NULL GROUP BY {key} "
+            f"HAVING count(*) >= 2) r) AS repeated_keys FROM {table}")
+
+
+AUDIT_PRIMARY_KEYS_SQL = " UNION ALL ".join([
+    _key_profile("patents", "g_patent", "patent_id"),
+    _key_profile("inventors", "g_inventor_disambiguated", "inventor_id"),
+    _key_profile("companies", "g_assignee_disambiguated", "assignee_id"),
+    _key_profile("locations", "g_location_disambiguated", "location_id"),
+])
+VALIDATE_RAW_EXTRACTS_SQL = _with(r"""
+SELECT 'g_patent' AS source, 'later_repeat' AS rule,
+       (SELECT count(*) FROM (SELECT row_number() OVER (PARTITION BY patent_id ORDER BY _seq) AS k
+        FROM pat_raw WHERE patent_id IS NOT NULL) t WHERE k > 1) AS rows
+UNION ALL SELECT 'g_patent', 'bad_date', (SELECT count(*) FROM g_patent
+  WHERE NOT coalesce(regexp_full_match(patent_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                     AND try_cast(patent_date AS DATE) IS NOT NULL, false))
+UNION ALL SELECT 'g_inventor_disambiguated', 'null_inventor_id',
+  (SELECT count(*) FROM g_inventor_disambiguated WHERE inventor_id IS NULL)
+UNION ALL SELECT 'g_inventor_disambiguated', 'null_patent_id',
+  (SELECT count(*) FROM g_inventor_disambiguated WHERE patent_id IS NULL)
+UNION ALL SELECT 'g_inventor_disambiguated', 'unknown_patent',
+  (SELECT count(*) FROM g_inventor_disambiguated WHERE patent_id IS NOT NULL
+   AND patent_id NOT IN (SELECT patent_id FROM g_patent WHERE patent_id IS NOT NULL))
+UNION ALL SELECT 'g_inventor_disambiguated', 'unknown_location',
+  (SELECT count(*) FROM g_inventor_disambiguated WHERE location_id IS NOT NULL
+   AND location_id NOT IN (SELECT location_id FROM g_location_disambiguated WHERE location_id IS NOT NULL))
+UNION ALL SELECT 'g_assignee_disambiguated', 'null_assignee_id',
+  (SELECT count(*) FROM g_assignee_disambiguated WHERE assignee_id IS NULL)
+UNION ALL SELECT 'g_assignee_disambiguated', 'null_patent_id',
+  (SELECT count(*) FROM g_assignee_disambiguated WHERE patent_id IS NULL)
+UNION ALL SELECT 'g_assignee_disambiguated', 'unknown_patent',
+  (SELECT count(*) FROM g_assignee_disambiguated WHERE patent_id IS NOT NULL
+   AND patent_id NOT IN (SELECT patent_id FROM g_patent WHERE patent_id IS NOT NULL))
+UNION ALL SELECT 'g_location_disambiguated', 'later_repeat',
+  (SELECT count(*) FROM (SELECT row_number() OVER (PARTITION BY location_id ORDER BY _seq) AS k
+   FROM loc_raw WHERE location_id IS NOT NULL) t WHERE k > 1)""")
+INVENTOR_NAME_CONFLICTS_SQL = "WITH " + CURATED_TABLES_SQL + (
+    ", v AS (SELECT inventor_id, count(DISTINCT regexp_replace(coalesce(disambig_inventor_name_first, '') || ' ' || "
+    f"coalesce(disambig_inventor_name_last, ''), '^{_WS}+|{_WS}+$', '', 'g')) AS variants "
+    "FROM g_inventor_disambiguated WHERE inventor_id IS NOT NULL GROUP BY inventor_id HAVING variants >= 2) "
+    "SELECT v.inventor_id, i.name, v.variants FROM v JOIN inventors i ON v.inventor_id = i.inventor_id")
+LOCATION_COUNTRY_CONFLICTS_SQL = "WITH " + CURATED_TABLES_SQL + (
+    ", v AS (SELECT location_id, count(DISTINCT disambig_country) AS countries FROM g_location_disambiguated "
+    "WHERE location_id IS NOT NULL GROUP BY location_id HAVING countries >= 2) "
+    "SELECT v.location_id, l.country, v.countries FROM v JOIN loc l ON v.location_id = l.location_id")
+COINVENTOR_PAIRS_SQL = _with(
+    "SELECT a.inventor_id AS inventor_id_a, b.inventor_id AS inventor_id_b, count(*) AS shared_patents "
+    "FROM inv_links a JOIN inv_links b ON a.patent_id = b.patent_id AND a.inventor_id < b.inventor_id "
+    "GROUP BY 1, 2 HAVING count(*) >= 2")
+COMPANY_COASSIGNMENT_PAIRS_SQL = _with(
+    "SELECT a.company_id AS company_id_a, b.company_id AS company_id_b, count(*) AS shared_patents "
+    "FROM co_links a JOIN co_links b ON a.patent_id = b.patent_id AND a.company_id < b.company_id "
+    "GROUP BY 1, 2")

@@ -8,6 +8,8 @@ Parquet scan.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,12 @@ from patentscope.operators import rankings as rk
 from patentscope.operators import technology as tech
 from patentscope.operators import trends as tr
 from patentscope.operators.dedup import source_prefix as _prefix
+from patentscope.operators.reports import summary_report as summary_doc
+from patentscope.plans import curation as cur_job
+from patentscope.plans import dashboard as dash_job
+from patentscope.plans import reports as rep_job
 from patentscope.sources import extracts as ex
+from patentscope.sources import sinks
 
 
 def _raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -393,3 +400,47 @@ def company_coassignment_pairs(spark: SparkSession, data_dir: str, min_shared: i
 
 def inventor_collaboration_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return net.connected_components(inventor_links(spark, data_dir), "inventor_id")
+
+
+# --- jobs that write ----------------------------------------------------------
+
+OUTPUT_DIR_CONF = "spark.patentscope.outputDir"
+
+
+def output_root(spark: SparkSession, data_dir: str, job: str) -> str:
+    """Where a job over ``data_dir`` writes: ``spark.patentscope.outputDir``
+    when set, else the session's warehouse folder, then ``<data set>/<job>``.
+    Both are shared storage on a cluster."""
+    root = spark.conf.get(OUTPUT_DIR_CONF, None) or (spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+                                                     + "/patentscope")
+    return f"{root.rstrip('/')}/{os.path.basename(data_dir.rstrip('/'))}/{job}"
+
+
+def curate_patent_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curate and publish the four tables; (table_name, row_count)."""
+    return cur_job.curate_patent_tables(spark, data_dir, output_root(spark, data_dir, "curated"))
+
+
+def patent_analysis_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole batch run; (output, rows) of every output written."""
+    return rep_job.patent_analysis_reports(spark, data_dir, output_root(spark, data_dir, "reports"))
+
+
+def dashboard_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curate once, then write every dashboard dataset; the headline row."""
+    out = output_root(spark, data_dir, "dashboard")
+    run_id = sinks.new_run_id()
+    cur_job.curate_patent_tables(spark, data_dir, out, run_id=run_id, export_csv=False, publish=False)
+    run = sinks.run_dir(out, run_id)
+    return dash_job.dashboard_datasets(spark, cur_job.load_curated(spark, run), run)
+
+
+def summary_report(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The summary document's one row, computed lazily from the raw extracts."""
+    patents = _patents(spark, data_dir)
+    inventors, companies, bridge = _inventors(spark, data_dir), _companies(spark, data_dir), _bridge(spark, data_dir)
+    return summary_doc(rk.entity_totals(patents, inventors, companies),
+                       rk.top_k(rk.inventor_name_counts(bridge, inventors), "patent_count", "name", k),
+                       rk.top_k(rk.company_name_counts(bridge, companies), "patent_count", "name", k),
+                       rk.top_k(rk.country_counts(bridge, inventors), "patent_count", "country", k),
+                       tr.yearly_counts(patents, 2000, 2025))

@@ -104,7 +104,8 @@ SHARE_WITHIN_TOP_SQL = "WITH " + CURATED_TABLES_SQL + (
     f"SELECT name, patent_count, {_pct('patent_count', 's')} AS percentage FROM top, tot")
 POSITION_IN_TOP_SQL = _with(
     "SELECT CAST(row_number() OVER (ORDER BY patent_count DESC, name DESC) AS INTEGER) AS position, name, "
-    "patent_count FROM (SELECT * FROM name_counts ORDER BY patent_count DESC, name DESC LIMIT 10) t")
+    "patent_count FROM (SELECT * FROM name_counts ORDER BY patent_count DESC, name DESC LIMIT 10) t "
+    "ORDER BY position")
 
 
 def _top_vs_rest(counts: str, top_label: str, rest_label: str) -> str:
@@ -326,3 +327,20 @@ COMPANY_COASSIGNMENT_PAIRS_SQL = _with(
     "SELECT a.company_id AS company_id_a, b.company_id AS company_id_b, count(*) AS shared_patents "
     "FROM co_links a JOIN co_links b ON a.patent_id = b.patent_id AND a.company_id < b.company_id "
     "GROUP BY 1, 2")
+
+
+def _records(fields: str, source: str, order: str, limit: str = "") -> str:
+    return (f"(SELECT coalesce(list(struct_pack({fields}) ORDER BY {order}), []) "
+            f"FROM (SELECT * FROM {source} ORDER BY {order} {limit}) t)")
+
+
+SUMMARY_REPORT_SQL = _with(
+    "SELECT (SELECT count(*) FROM patents) AS total_patents, (SELECT count(*) FROM inventors) AS total_inventors, "
+    "(SELECT count(*) FROM companies) AS total_companies, "
+    + _records("name := name, patent_count := patent_count", "name_counts", "patent_count DESC, name DESC",
+               "LIMIT 10") + " AS top_inventors, "
+    + _records("name := name, patent_count := patent_count", "company_counts", "patent_count DESC, name DESC",
+               "LIMIT 10") + " AS top_companies, "
+    + _records("country := country, patent_count := patent_count", "country_counts",
+               "patent_count DESC, country DESC", "LIMIT 10") + " AS top_countries, "
+    + _records("year := year, patent_count := patent_count", "trend", "year") + " AS yearly_trends")

@@ -75,18 +75,23 @@ def inventor_full_name(raw_inventor: DataFrame):
     return fallback_label("Inventor_", F.col("inventor_id").cast("string"))
 
 
-def build_inventors(raw_inventor: DataFrame, raw_location: DataFrame | None) -> DataFrame:
-    """One row per inventor_id from its first mention: full name, and the
-    country of that mention's location ('Unknown' when the location is
-    missing, unmatched or has no country)."""
+def inventor_firsts(raw_inventor: DataFrame) -> DataFrame:
+    """(inventor_id, name, location_id) of every inventor's first mention."""
     has_loc = "location_id" in raw_inventor.columns
     base = raw_inventor.select(
         _text(raw_inventor, "inventor_id").alias("inventor_id"),
         inventor_full_name(raw_inventor).alias("name"),
         (_text(raw_inventor, "location_id") if has_loc else F.lit(None).cast("string")).alias("location_id"),
         SEQ)
-    first = first_by_key(base, ["inventor_id"], ["name", "location_id"])
-    lookup = location_country_lookup(raw_location) if has_loc else None
+    return first_by_key(base, ["inventor_id"], ["name", "location_id"])
+
+
+def build_inventors(raw_inventor: DataFrame, raw_location: DataFrame | None) -> DataFrame:
+    """One row per inventor_id from its first mention: full name, and the
+    country of that mention's location ('Unknown' when the location is
+    missing, unmatched or has no country)."""
+    first = inventor_firsts(raw_inventor)
+    lookup = location_country_lookup(raw_location) if "location_id" in raw_inventor.columns else None
     if lookup is None:
         return first.select("inventor_id", "name", F.lit(UNKNOWN).alias("country"))
     # Left join on the location; adaptive execution broadcasts the lookup when

@@ -344,3 +344,9 @@ SUMMARY_REPORT_SQL = _with(
     + _records("country := country, patent_count := patent_count", "country_counts",
                "patent_count DESC, country DESC", "LIMIT 10") + " AS top_countries, "
     + _records("year := year, patent_count := patent_count", "trend", "year") + " AS yearly_trends")
+
+CURATE_PATENT_TABLES_SQL = _with(
+    "SELECT 'patents' AS table_name, count(*) AS row_count FROM patents "
+    "UNION ALL SELECT 'inventors', count(*) FROM inventors "
+    "UNION ALL SELECT 'companies', count(*) FROM companies "
+    "UNION ALL SELECT 'patent_relationships', count(*) FROM rel")

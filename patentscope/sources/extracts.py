@@ -123,11 +123,12 @@ def read_optional(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
 
 @dataclass
 class RawExtracts:
-    """The six raw extracts of one data set; the technology ones may be absent."""
+    """The six raw extracts of one data set; the technology ones may be
+    absent (and, in a batch of new rows, any of them)."""
 
-    patent: DataFrame
-    inventor: DataFrame
-    assignee: DataFrame
+    patent: DataFrame | None
+    inventor: DataFrame | None
+    assignee: DataFrame | None
     location: DataFrame | None
     cpc: DataFrame | None
     wipo: DataFrame | None
@@ -152,3 +153,13 @@ def read_extracts(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> R
         cpc=read_optional(spark, extract_path(data_dir, CPC, fmt), fmt),
         wipo=read_optional(spark, extract_path(data_dir, WIPO, fmt), fmt),
     )
+
+
+def read_batch(spark: SparkSession, batch_dir: str, fmt: str = "parquet") -> RawExtracts:
+    """The extracts present in one batch folder of newly arrived rows; any of
+    them may be missing."""
+    def optional(name: str) -> DataFrame | None:
+        return read_optional(spark, extract_path(batch_dir, name, fmt), fmt)
+
+    return RawExtracts(patent=optional(PATENT), inventor=optional(INVENTOR), assignee=optional(ASSIGNEE),
+                       location=optional(LOCATION), cpc=optional(CPC), wipo=optional(WIPO))

@@ -25,7 +25,9 @@ from patentscope.operators.dedup import source_prefix as _prefix
 from patentscope.operators.reports import summary_report as summary_doc
 from patentscope.plans import curation as cur_job
 from patentscope.plans import dashboard as dash_job
+from patentscope.plans import field_classifier as clf
 from patentscope.plans import reports as rep_job
+from patentscope.session import checkpoint_dir
 from patentscope.sources import extracts as ex
 from patentscope.sources import sinks
 
@@ -444,3 +446,14 @@ def summary_report(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame
                        rk.top_k(rk.company_name_counts(bridge, companies), "patent_count", "name", k),
                        rk.top_k(rk.country_counts(bridge, inventors), "patent_count", "country", k),
                        tr.yearly_counts(patents, 2000, 2025))
+
+
+# --- technology-field classifier --------------------------------------------
+
+def wipo_field_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on the labelled field rows (hash-split train/test) and predict a
+    field for every patent; see ``held_out_accuracy`` for the evaluation."""
+    rows = clf.labelled_texts(_raw(spark, data_dir, ex.PATENT), _raw(spark, data_dir, ex.WIPO))
+    checkpoint_dir(spark)
+    rows = rows.checkpoint()
+    return clf.classify_fields(clf.train_field_classifier(rows), rows)

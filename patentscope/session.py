@@ -21,6 +21,9 @@ RECOMMENDED_CONF = {
 }
 
 
+LOCAL_DRIVER_MEMORY = "8g"
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "patentscope",
                   extra_conf: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the recommended settings.
@@ -32,6 +35,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
+    if master.startswith("local"):
+        # One JVM runs every task here; it only takes effect when this call
+        # starts the JVM.
+        builder = builder.config("spark.driver.memory", LOCAL_DRIVER_MEMORY)
     for key, value in {**RECOMMENDED_CONF, **(extra_conf or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

@@ -103,7 +103,7 @@ def build_inventors(raw_inventor: DataFrame, raw_location: DataFrame | None) ->
 def build_companies(raw_assignee: DataFrame) -> DataFrame:
     """One row per assignee id (as company_id) with its first-seen
     organisation name as stored, or 'Unknown'."""
-    name_col = first_present(raw_assignee, ["raw_assignee_organization", "disambig_assignee_organization"])
+    name_col = first_present(raw_assignee, ["disambig_assignee_organization", "raw_assignee_organization"])
     base = raw_assignee.select(_text(raw_assignee, "assignee_id").alias("company_id"),
                                (F.col(name_col) if name_col else F.lit(None).cast("string")).alias("name"), SEQ)
     first = first_by_key(base, ["company_id"], ["name"])

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from patentscope.operators import curation as cur
@@ -66,7 +67,7 @@ def write_curated(frames: dict[str, DataFrame], out: str) -> dict[str, str]:
     stored links, so its inputs are read back rather than recomputed."""
     paths = {}
     for table in LINK_TABLES + ("patents", "inventors", "companies"):
-        paths[table] = sinks.write_table(frames[table], f"{out}/{table}", PARTITIONING.get(table))
+        paths[table] = sinks.write_table(frames[table], f"{out}/{table}", PARTITIONING.get(table), "patent_id")
     spark = frames["patents"].sparkSession
     links = {t: spark.read.parquet(paths[t]) for t in LINK_TABLES}
     bridge = cur.build_relationships(links["inventor_links"], links["company_links"])
@@ -109,3 +110,44 @@ def curate_patent_tables(spark: SparkSession, in_dir: str, out_dir: str, fmt: st
             sinks.publish_table(spark, sinks.qualified(database, table), paths[table], PARTITIONING.get(table))
     counts = [(t, spark.read.parquet(paths[t]).count()) for t in ENTITY_TABLES]
     return sinks.write_manifest(spark, run.path, counts, "table_name", "row_count")
+
+
+# Column types of the CSV outputs of a curation or report run.
+CSV_SCHEMAS = {
+    "clean_patents": cur.PATENTS_SCHEMA,
+    "clean_inventors": cur.INVENTORS_SCHEMA,
+    "clean_companies": cur.COMPANIES_SCHEMA,
+    "top_inventors": "name string, patent_count long",
+    "top_companies": "name string, patent_count long",
+    "country_trends": "country string, patent_count long",
+    "join_results": "patent_id string, title string, inventor_name string, company_name string",
+    "cpc_analysis": "cpc_section string, count long",
+    "wipo_analysis": "wipo_field_title string, patent_count long",
+}
+
+
+def read_outputs(spark: SparkSession, run_path: str, names=None) -> dict[str, DataFrame]:
+    """The CSV outputs of a finished run, typed; outputs the run did not
+    write (an absent optional source) are left out."""
+    out = {}
+    for name in names or CSV_SCHEMAS:
+        try:
+            df = sinks.read_csv(spark, f"{run_path}/{name}", CSV_SCHEMAS[name])
+            df.inputFiles()
+        except AnalysisException:
+            continue
+        out[name] = df
+    return out
+
+
+def register_views(curated: cur.Curated, prefix: str = "") -> None:
+    """Make the four curated tables queryable by name in this session."""
+    curated.patents.createOrReplaceTempView(f"{prefix}patents")
+    curated.inventors.createOrReplaceTempView(f"{prefix}inventors")
+    curated.companies.createOrReplaceTempView(f"{prefix}companies")
+    curated.relationships.createOrReplaceTempView(f"{prefix}patent_relationships")
+
+
+def query_tables(spark: SparkSession, sql: str) -> DataFrame:
+    """Run SQL text over the published or registered curated tables."""
+    return spark.sql(sql)

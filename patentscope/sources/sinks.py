@@ -34,7 +34,9 @@ CSV_WRITE_OPTIONS = {
 }
 
 # Reading such files back: quoted fields may hold newlines, so files are read
-# whole rather than split.
+# whole rather than split.  An unquoted empty field is NULL and a quoted one
+# is '': the null marker only has to differ from '' for the reader to keep
+# them apart, and NUL never occurs in the text.
 CSV_READ_OPTIONS = {
     "header": "true",
     "sep": ",",
@@ -43,7 +45,7 @@ CSV_READ_OPTIONS = {
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
+    "nullValue": "\u0000",
     "emptyValue": "",
 }
 
@@ -58,11 +60,18 @@ def run_dir(out_dir: str, run_id: str) -> str:
     return f"{out_dir.rstrip('/')}/{run_id}"
 
 
-def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> str:
+def write_table(df: DataFrame, path: str, partition_by: str | None = None, cluster_by: str | None = None) -> str:
     """Write ``df`` as Parquet to a new folder ``path``; returns ``path``.
 
+    A partitioned table is first range-partitioned on (partition column,
+    ``cluster_by``): each task then holds a contiguous slice, so the write
+    makes about one file per task instead of one per task and partition
+    value, and no partition value has to fit in one task.
+
     ``errorifexists`` guards the never-delete rule: run folders are fresh, so
     an existing folder means two runs share an id."""
+    if partition_by:
+        df = df.repartitionByRange(*[c for c in (partition_by, cluster_by) if c])
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(partition_by)

@@ -54,8 +54,9 @@ def audit_foreign_keys(inv_links: DataFrame, co_links: DataFrame, patents: DataF
         .alias("patent_id"),
         F.coalesce(F.sum(F.col("m_orphan") * F.col("n")), F.lit(0)).cast("long").alias("inventor_id"),
         F.coalesce(F.sum(F.col("m") * F.col("n_orphan")), F.lit(0)).cast("long").alias("company_id"))
+    keys = ("patent_id", "inventor_id", "company_id")
     return totals.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("fk"), F.col(c).alias("orphan_rows")) for c in ("patent_id", "inventor_id", "company_id")
+        F.struct(F.lit(c).alias("fk"), F.col(c).alias("orphan_rows")) for c in keys
     ])).alias("r")).select("r.*")
 
 

@@ -36,26 +36,42 @@ def _text(df: DataFrame, name: str):
     return F.col(name).cast("string")
 
 
-def build_patents(raw: DataFrame) -> DataFrame:
-    """One row per patent_id from its first row: title ('Unknown' when null),
-    constant abstract, strict yyyy-MM-dd grant date and its year (0 when the
-    date is missing or invalid).
-
-    Without a title column the title is 'Patent <id>'; without a date column
-    the date is NULL and the year 2020."""
-    title_col = first_present(raw, ["patent_title", "title"])
+def _first_patent_rows(raw: DataFrame, with_title: bool) -> DataFrame:
+    """First row per patent_id with its title (when asked for) and the
+    derived ``filing_date`` and ``year``."""
+    title_col = first_present(raw, ["patent_title", "title"]) if with_title else None
     has_date = "patent_date" in raw.columns
     keep = [c for c in (title_col, "patent_date" if has_date else None) if c]
     base = raw.select(_text(raw, "patent_id").alias("patent_id"), *keep, SEQ)
     first = first_by_key(base, ["patent_id"], keep)
-    title = F.coalesce(F.col(title_col), F.lit(UNKNOWN)) if title_col else fallback_label("Patent ", F.col("patent_id"))
+    cols = [F.col("patent_id")]
+    if with_title:
+        title = (F.coalesce(F.col(title_col), F.lit(UNKNOWN)) if title_col
+                 else fallback_label("Patent ", F.col("patent_id")))
+        cols += [title.alias("title"), F.lit(ABSTRACT_PLACEHOLDER).alias("abstract")]
     if has_date:
         date = strict_iso_date(F.col("patent_date"))
         filing, year = iso_date_text(date), year_or_zero(date)
     else:
         filing, year = F.lit(None).cast("string"), F.lit(DEFAULT_YEAR).cast("int")
-    return first.select("patent_id", title.alias("title"), F.lit(ABSTRACT_PLACEHOLDER).alias("abstract"),
-                        filing.alias("filing_date"), year.alias("year"))
+    return first.select(*cols, filing.alias("filing_date"), year.alias("year"))
+
+
+def build_patents(raw: DataFrame) -> DataFrame:
+    """One row per patent_id from its first row: title ('Unknown' when null),
+    constant abstract, strict yyyy-MM-dd grant date and its year (0 when the
+    date is missing or invalid).
+
+    Without a title column the title is 'Patent <id>'; without a date column
+    the date is NULL and the year 2020."""
+    return _first_patent_rows(raw, with_title=True)
+
+
+def patent_dates(raw: DataFrame) -> DataFrame:
+    """(patent_id, filing_date, year) exactly as in ``build_patents``, without
+    carrying the titles through the first-row aggregation: what every yearly
+    count needs, at a fraction of the shuffle."""
+    return _first_patent_rows(raw, with_title=False)
 
 
 def location_country_lookup(raw_location: DataFrame | None) -> DataFrame | None:

@@ -57,6 +57,11 @@ def _patents(spark: SparkSession, data_dir: str) -> DataFrame:
     return cur.build_patents(_raw(spark, data_dir, ex.PATENT))
 
 
+def _patent_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curated patents without titles, for the queries that only need years."""
+    return cur.patent_dates(_raw(spark, data_dir, ex.PATENT))
+
+
 def _name_counts(spark, data_dir):
     return rk.inventor_name_counts(_bridge(spark, data_dir), _inventors(spark, data_dir))
 
@@ -201,11 +206,11 @@ def company_country_patents(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- trends ---------------------------------------------------------------
 
 def yearly_trends(spark: SparkSession, data_dir: str, after: int = 2000, through: int = 2025) -> DataFrame:
-    return tr.yearly_counts(_patents(spark, data_dir), after, through)
+    return tr.yearly_counts(_patent_dates(spark, data_dir), after, through)
 
 
 def yearly_series(spark: SparkSession, data_dir: str, after: int = 2000) -> DataFrame:
-    return tr.yearly_counts(_patents(spark, data_dir), after, None)
+    return tr.yearly_counts(_patent_dates(spark, data_dir), after, None)
 
 
 def cumulative_patents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,23 +230,25 @@ def recent_years(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
 
 
 def grants_per_issue_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tr.grants_per_issue_date(_patents(spark, data_dir))
+    return tr.grants_per_issue_date(_patent_dates(spark, data_dir))
 
 
 def country_yearly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tr.country_yearly_trends(_bridge(spark, data_dir), _inventors(spark, data_dir), _patents(spark, data_dir))
+    return tr.country_yearly_trends(_bridge(spark, data_dir), _inventors(spark, data_dir),
+                                    _patent_dates(spark, data_dir))
 
 
 def company_yearly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tr.company_yearly_trends(_bridge(spark, data_dir), _companies(spark, data_dir), _patents(spark, data_dir))
+    return tr.company_yearly_trends(_bridge(spark, data_dir), _companies(spark, data_dir),
+                                    _patent_dates(spark, data_dir))
 
 
 def team_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tr.team_size_distribution(_patents(spark, data_dir), inventor_links(spark, data_dir))
+    return tr.team_size_distribution(_patent_dates(spark, data_dir), inventor_links(spark, data_dir))
 
 
 def inventor_career_span(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tr.inventor_career_span(inventor_links(spark, data_dir), _patents(spark, data_dir))
+    return tr.inventor_career_span(inventor_links(spark, data_dir), _patent_dates(spark, data_dir))
 
 
 # --- technology -------------------------------------------------------------
@@ -255,7 +262,7 @@ def cpc_section_patent_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cpc_section_yearly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tech.cpc_section_yearly_trends(_raw(spark, data_dir, ex.CPC), _patents(spark, data_dir))
+    return tech.cpc_section_yearly_trends(_raw(spark, data_dir, ex.CPC), _patent_dates(spark, data_dir))
 
 
 def wipo_top_fields(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -314,7 +321,7 @@ def concentration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def entity_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rk.entity_totals(_patents(spark, data_dir), _inventors(spark, data_dir), _companies(spark, data_dir))
+    return rk.entity_totals(_patent_dates(spark, data_dir), _inventors(spark, data_dir), _companies(spark, data_dir))
 
 
 # --- approximate ------------------------------------------------------------
@@ -439,7 +446,7 @@ def dashboard_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summary_report(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The summary document's one row, computed lazily from the raw extracts."""
-    patents = _patents(spark, data_dir)
+    patents = _patent_dates(spark, data_dir)
     inventors, companies, bridge = _inventors(spark, data_dir), _companies(spark, data_dir), _bridge(spark, data_dir)
     return summary_doc(rk.entity_totals(patents, inventors, companies),
                        rk.top_k(rk.inventor_name_counts(bridge, inventors), "patent_count", "name", k),

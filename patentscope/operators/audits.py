@@ -137,3 +137,20 @@ def rule_counts(flagged: list[tuple[str, str, DataFrame]]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def inventor_relocations(raw_inventor: DataFrame, raw_location: DataFrame, inventors: DataFrame) -> DataFrame:
+    """Inventors whose mentions name locations in two or more known
+    countries, with the country curation keeps and the number of countries.
+
+    Mentions are reduced to distinct (inventor, location) before the lookup,
+    so a busy location is joined once per inventor, not once per mention."""
+    lookup = location_country_lookup(raw_location)
+    mentions = (raw_inventor.select(F.col("inventor_id").cast("string").alias("inventor_id"),
+                                    F.col("location_id").cast("string").alias("location_id"))
+                .dropna().distinct())
+    countries = (mentions.join(lookup, "location_id").where(F.col("country") != "Unknown")
+                 .groupBy("inventor_id").agg(F.count_distinct("country").alias("countries"))
+                 .where(F.col("countries") >= 2))
+    return countries.join(inventors.select("inventor_id", "country"), "inventor_id").select(
+        "inventor_id", "country", "countries")

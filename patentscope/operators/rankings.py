@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from patentscope.functions.columns import percent_half_up
 from patentscope.operators.curation import UNKNOWN, Bridge
+from patentscope.operators.dedup import first_by_key
+from patentscope.sources.extracts import SEQ
 
 
 def inventor_name_counts(bridge: Bridge, inventors: DataFrame, by: str = "name") -> DataFrame:
@@ -155,3 +157,14 @@ def patent_details(relationships: DataFrame, patents: DataFrame, inventors: Data
             .join(inventors.select("inventor_id", F.col("name").alias("inventor_name")), "inventor_id")
             .join(companies.select("company_id", F.col("name").alias("company_name")), "company_id")
             .select("patent_id", "title", "inventor_name", "company_name"))
+
+
+def owner_kind_counts(bridge: Bridge, raw_assignee: DataFrame) -> DataFrame:
+    """Per owner kind (``assignee_type`` of each assignee's first row; NULL
+    when unknown): companies with bridge patents and their distinct bridge
+    patents."""
+    kinds = first_by_key(raw_assignee.select(F.col("assignee_id").cast("string").alias("company_id"),
+                                             "assignee_type", SEQ), ["company_id"], ["assignee_type"])
+    rows = bridge.company_patents.join(kinds, "company_id")
+    return rows.groupBy("assignee_type").agg(F.count_distinct("company_id").alias("companies"),
+                                             F.count_distinct("patent_id").alias("patent_count"))

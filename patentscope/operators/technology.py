@@ -78,3 +78,16 @@ def top_companies_per_cpc_section(bridge: Bridge, companies: DataFrame, cpc: Dat
     rows = names.join(cpc_sections(cpc).distinct(), "patent_id")
     counts = rows.groupBy("cpc_section", "name").agg(F.count("*").alias("patent_count"))
     return top_within_groups(counts, "cpc_section", "name", "patent_count", k)
+
+
+def cpc_section_pairs(cpc: DataFrame) -> DataFrame:
+    """Patents classified in both of two sections, for every pair a < b.
+
+    Rows are first reduced to distinct (patent, section); a patent has at
+    most one row per section, so its pairs are bounded by the fixed number of
+    sections and the self-join cannot blow up."""
+    sections = cpc_sections(cpc).distinct()
+    a = sections.select("patent_id", F.col("cpc_section").alias("section_a"))
+    b = sections.select("patent_id", F.col("cpc_section").alias("section_b"))
+    pairs = a.join(b, "patent_id").where(F.col("section_a") < F.col("section_b"))
+    return pairs.groupBy("section_a", "section_b").agg(F.count("*").alias("patent_count"))

@@ -9,8 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from patentscope.functions.columns import percent_half_up, strict_iso_date, year_or_zero
 from patentscope.operators.curation import Bridge
+from patentscope.operators.dedup import first_by_key
 from patentscope.operators.rankings import inventor_countries
+from patentscope.sources.extracts import SEQ
 
 
 def dated_patents(patents: DataFrame) -> DataFrame:
@@ -91,3 +94,28 @@ def inventor_career_span(inv_links: DataFrame, patents: DataFrame) -> DataFrame:
     return rows.groupBy("inventor_id").agg(
         F.min("year").cast("int").alias("first_year"), F.max("year").cast("int").alias("last_year"),
         F.count("*").alias("patents"), F.count_distinct("year").alias("active_years"))
+
+
+def patent_type_yearly_counts(raw_patent: DataFrame) -> DataFrame:
+    """Patents per (patent type, grant year), type and date both from each
+    patent's first row; patents without a valid date are left out."""
+    firsts = first_patent_values(raw_patent, ["patent_type", "patent_date"])
+    year = year_or_zero(strict_iso_date(F.col("patent_date")))
+    return (firsts.select("patent_type", year.alias("year")).where(F.col("year") != 0)
+            .groupBy("patent_type", "year").agg(F.count("*").alias("patents")))
+
+
+def withdrawn_per_year(raw_patent: DataFrame) -> DataFrame:
+    """Per grant year: patents, how many of them are withdrawn (their first
+    row says so) and that share in percent, half up to two places."""
+    firsts = first_patent_values(raw_patent, ["patent_date", "withdrawn"])
+    year = year_or_zero(strict_iso_date(F.col("patent_date")))
+    per_year = (firsts.select(year.alias("year"), (F.col("withdrawn") == 1).alias("w")).where(F.col("year") != 0)
+                .groupBy("year").agg(F.count("*").alias("patents"), F.count_if("w").alias("withdrawn")))
+    return per_year.select("year", "patents", "withdrawn", percent_half_up("withdrawn", "patents").alias("percentage"))
+
+
+def first_patent_values(raw_patent: DataFrame, columns: list[str]) -> DataFrame:
+    """(patent_id, *columns) from each patent's first row."""
+    base = raw_patent.select(F.col("patent_id").cast("string").alias("patent_id"), *columns, SEQ)
+    return first_by_key(base, ["patent_id"], columns)

@@ -464,3 +464,26 @@ def wipo_field_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoint_dir(spark)
     rows = rows.checkpoint()
     return clf.classify_fields(clf.train_field_classifier(rows), rows)
+
+
+# --- further breakdowns -------------------------------------------------------
+
+def patent_type_yearly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tr.patent_type_yearly_counts(_raw(spark, data_dir, ex.PATENT))
+
+
+def withdrawn_patents_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tr.withdrawn_per_year(_raw(spark, data_dir, ex.PATENT))
+
+
+def assignee_type_patent_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rk.owner_kind_counts(_bridge(spark, data_dir), _raw(spark, data_dir, ex.ASSIGNEE))
+
+
+def cpc_section_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tech.cpc_section_pairs(_raw(spark, data_dir, ex.CPC))
+
+
+def inventor_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aud.inventor_relocations(_raw(spark, data_dir, ex.INVENTOR), _raw(spark, data_dir, ex.LOCATION),
+                                    _inventors(spark, data_dir))

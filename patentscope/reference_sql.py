@@ -350,3 +350,38 @@ CURATE_PATENT_TABLES_SQL = _with(
     "UNION ALL SELECT 'inventors', count(*) FROM inventors "
     "UNION ALL SELECT 'companies', count(*) FROM companies "
     "UNION ALL SELECT 'patent_relationships', count(*) FROM rel")
+
+_FIRST_PATENT_ROWS = (
+    "(SELECT patent_type, withdrawn, "
+    "CASE WHEN regexp_full_match(patent_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+    "THEN CAST(year(try_cast(patent_date AS DATE)) AS INTEGER) END AS y "
+    "FROM (SELECT *, row_number() OVER () AS _seq FROM g_patent) WHERE patent_id IS NOT NULL "
+    "QUALIFY row_number() OVER (PARTITION BY patent_id ORDER BY _seq) = 1) f")
+
+PATENT_TYPE_YEARLY_COUNTS_SQL = (
+    "SELECT patent_type, y AS year, count(*) AS patents FROM " + _FIRST_PATENT_ROWS +
+    " WHERE y IS NOT NULL AND y <> 0 GROUP BY patent_type, y")
+
+WITHDRAWN_PATENTS_PER_YEAR_SQL = (
+    "SELECT year, patents, withdrawn, " + _pct("withdrawn", "patents") + " AS percentage FROM ("
+    "SELECT y AS year, count(*) AS patents, count(*) FILTER (WHERE withdrawn = 1) AS withdrawn FROM "
+    + _FIRST_PATENT_ROWS + " WHERE y IS NOT NULL AND y <> 0 GROUP BY y) t")
+
+ASSIGNEE_TYPE_PATENT_COUNTS_SQL = _with(
+    ", kinds AS (SELECT assignee_id AS company_id, assignee_type FROM asg_raw WHERE assignee_id IS NOT NULL "
+    "QUALIFY row_number() OVER (PARTITION BY assignee_id ORDER BY _seq) = 1) "
+    "SELECT k.assignee_type, count(DISTINCT r.company_id) AS companies, count(DISTINCT r.patent_id) AS patent_count "
+    "FROM rel r JOIN kinds k ON r.company_id = k.company_id GROUP BY k.assignee_type")
+
+CPC_SECTION_PAIRS_SQL = (
+    "WITH s AS (SELECT DISTINCT patent_id, cpc_section FROM g_cpc_current WHERE cpc_section IS NOT NULL) "
+    "SELECT a.cpc_section AS section_a, b.cpc_section AS section_b, count(*) AS patent_count "
+    "FROM s a JOIN s b ON a.patent_id = b.patent_id AND a.cpc_section < b.cpc_section GROUP BY 1, 2")
+
+INVENTOR_RELOCATIONS_SQL = _with(
+    ", moves AS (SELECT m.inventor_id, count(DISTINCT l.country) AS countries "
+    "FROM (SELECT DISTINCT inventor_id, location_id FROM g_inventor_disambiguated "
+    "      WHERE inventor_id IS NOT NULL AND location_id IS NOT NULL) m "
+    "JOIN loc l ON m.location_id = l.location_id WHERE l.country <> 'Unknown' "
+    "GROUP BY m.inventor_id HAVING count(DISTINCT l.country) >= 2) "
+    "SELECT i.inventor_id, i.country, m.countries FROM moves m JOIN inventors i ON m.inventor_id = i.inventor_id")

@@ -23,6 +23,8 @@ NAMES = [
     "concentration_curve", "entity_totals", "capped_top_inventors", "patent_details", "audit_foreign_keys",
     "audit_primary_keys", "validate_raw_extracts", "inventor_name_conflicts", "location_country_conflicts",
     "coinventor_pairs", "company_coassignment_pairs", "summary_report",
+    "patent_type_yearly_counts", "withdrawn_patents_per_year", "assignee_type_patent_counts", "cpc_section_pairs",
+    "inventor_relocations",
 ]
 
 

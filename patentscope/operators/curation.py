@@ -127,17 +127,23 @@ def build_companies(raw_assignee: DataFrame) -> DataFrame:
 
 
 def inventor_links(raw_inventor: DataFrame) -> DataFrame:
-    """Distinct (patent_id, inventor_id) pairs with both ids present."""
-    return (raw_inventor.select(_text(raw_inventor, "patent_id").alias("patent_id"),
-                                _text(raw_inventor, "inventor_id").alias("inventor_id"))
-            .dropna(how="any").distinct())
+    """Distinct (patent_id, inventor_id) pairs with both ids present.
+
+    The pairs are hash-partitioned on patent_id before the dedup: that one
+    shuffle serves both the dedup and every later join of the links on
+    patent_id (the bridge, its semi-joins), which then need no shuffle of
+    their own."""
+    pairs = raw_inventor.select(_text(raw_inventor, "patent_id").alias("patent_id"),
+                                _text(raw_inventor, "inventor_id").alias("inventor_id")).dropna(how="any")
+    return pairs.repartition("patent_id").distinct()
 
 
 def company_links(raw_assignee: DataFrame) -> DataFrame:
-    """Distinct (patent_id, company_id) pairs with both ids present."""
-    return (raw_assignee.select(_text(raw_assignee, "patent_id").alias("patent_id"),
-                                _text(raw_assignee, "assignee_id").alias("company_id"))
-            .dropna(how="any").distinct())
+    """Distinct (patent_id, company_id) pairs with both ids present,
+    partitioned on patent_id like ``inventor_links``."""
+    pairs = raw_assignee.select(_text(raw_assignee, "patent_id").alias("patent_id"),
+                                _text(raw_assignee, "assignee_id").alias("company_id")).dropna(how="any")
+    return pairs.repartition("patent_id").distinct()
 
 
 def build_relationships(inv_links: DataFrame, co_links: DataFrame) -> DataFrame:

@@ -101,19 +101,20 @@ def box_stats(counts: DataFrame) -> DataFrame:
 
     Accepts per-entity counts or their frequency table."""
     freq = _frequencies(counts)
+    # The quartiles enter once, as a column, rather than as a subquery per use.
     qs = _quartiles(freq).select(F.struct("q1", "median", "q3").alias("s")).scalar()
-    q1, q3 = qs["q1"], qs["q3"]
+    framed = freq.select("value", "entities", qs.alias("_q"))
+    q1, q3 = F.col("_q.q1"), F.col("_q.q3")
     iqr = q3 - q1
     lo_fence, hi_fence = q1 - F.lit(1.5) * iqr, q3 + F.lit(1.5) * iqr
     x = F.col("value")
-    figures = freq.agg(
+    figures = framed.groupBy("_q").agg(
         F.min(F.when(x >= lo_fence, x)).cast("long").alias("lower_whisker"),
         F.max(F.when(x <= hi_fence, x)).cast("long").alias("upper_whisker"),
         F.coalesce(F.sum(F.when((x < lo_fence) | (x > hi_fence), F.col("entities"))), F.lit(0)).cast("long")
-        .alias("outliers"),
-        F.sum("entities").alias("_n"))
-    return figures.where(F.col("_n") > 0).select(
-        q1.cast("double").alias("q1"), qs["median"].cast("double").alias("median"),
+        .alias("outliers"))
+    return figures.select(
+        q1.cast("double").alias("q1"), F.col("_q.median").cast("double").alias("median"),
         q3.cast("double").alias("q3"), iqr.cast("double").alias("iqr"), "lower_whisker", "upper_whisker",
         "outliers")
 
@@ -130,28 +131,30 @@ def count_density(counts: DataFrame, points: int = 50) -> DataFrame:
     Accepts per-entity counts or their frequency table.
     """
     freq = _frequencies(counts)
-    m = freq.select(F.struct(
-        F.sum("entities").alias("n"), (F.sum(F.col("value") * F.col("entities")) / F.sum("entities")).alias("mean"),
-        F.min("value").alias("lo"), F.max("value").alias("hi"))).scalar()
-    n = m["n"]
-    quart = _quartiles(freq)
-    spread_stats = freq.agg(
-        F.sum(F.col("entities") * F.pow(F.col("value") - m["mean"], 2)).alias("ss")).select(F.struct(
-            F.when(n > 1, F.sqrt(F.col("ss") / (n - F.lit(1)))).alias("s"),
-            (quart.select(F.col("q3") - F.col("q1")).scalar()).alias("iqr"))).scalar()
-    s, iqr = spread_stats["s"], spread_stats["iqr"]
+    v, e = F.col("value"), F.col("entities")
+    # One scalar subquery for the first-pass statistics, attached once as a
+    # column; a second for the sum of squared deviations from the mean.
+    first = freq.agg(F.struct(
+        F.sum(e).alias("n"), (F.sum(v * e) / F.sum(e)).alias("mean"), F.min(v).alias("lo"), F.max(v).alias("hi"),
+        F.percentile(v, F.array(F.lit(0.25), F.lit(0.75)), e).alias("q")).alias("st")).scalar()
+    framed = freq.select("value", "entities", first.alias("_st"))
+    ss = framed.agg(F.sum(e * F.pow(v - F.col("_st.mean"), 2))).scalar()
+    n, lo, hi = F.col("_st.n"), F.col("_st.lo"), F.col("_st.hi")
+    s = F.when(n > 1, F.sqrt(F.col("_ss") / (n - F.lit(1))))
+    iqr = F.col("_st.q")[1] - F.col("_st.q")[0]
     spread = F.when(iqr > 0, F.least(s, iqr / F.lit(1.349))).otherwise(s)
     h = F.when(s.isNull() | (s == 0), F.lit(1.0)).otherwise(F.lit(1.059) * spread * F.pow(n, F.lit(-0.2)))
-    start = m["lo"] - F.lit(2) * h
-    step = (m["hi"] - m["lo"] + F.lit(4) * h) / F.lit(points - 1)
-    norm = F.lit(1.0) / (n * h * F.lit(math.sqrt(2 * math.pi)))
-    # Scalars become columns first: higher-order functions take no subqueries.
-    framed = freq.select("value", "entities", start.alias("_start"), step.alias("_step"), h.alias("_h"),
-                         norm.alias("_norm"))
+    with_h = framed.select("value", "entities", "_st", ss.alias("_ss")).select(
+        "value", "entities", "_st", h.alias("_h"))
+    start = lo - F.lit(2) * F.col("_h")
+    step = (hi - lo + F.lit(4) * F.col("_h")) / F.lit(points - 1)
+    norm = F.lit(1.0) / (n * F.col("_h") * F.lit(math.sqrt(2 * math.pi)))
+    params = with_h.select("value", "entities", "_h", start.alias("_start"), step.alias("_step"),
+                           norm.alias("_norm"))
     grid = F.sequence(F.lit(0), F.lit(points - 1))
     contrib = F.transform(grid, lambda j: F.col("entities") * F.exp(
         -F.pow(((F.col("_start") + j * F.col("_step")) - F.col("value")) / F.col("_h"), 2) / F.lit(2.0)))
-    per_point = framed.select(F.posexplode(contrib).alias("point", "c"), "_start", "_step", "_norm")
+    per_point = params.select(F.posexplode(contrib).alias("point", "c"), "_start", "_step", "_norm")
     return (per_point.groupBy("point", "_start", "_step", "_norm").agg(F.sum("c").alias("c"))
             .select(F.col("point").cast("int"), (F.col("_start") + F.col("point") * F.col("_step")).alias("x"),
                     (F.col("c") * F.col("_norm")).alias("density"))

@@ -385,3 +385,35 @@ INVENTOR_RELOCATIONS_SQL = _with(
     "JOIN loc l ON m.location_id = l.location_id WHERE l.country <> 'Unknown' "
     "GROUP BY m.inventor_id HAVING count(DISTINCT l.country) >= 2) "
     "SELECT i.inventor_id, i.country, m.countries FROM moves m JOIN inventors i ON m.inventor_id = i.inventor_id")
+
+COMPANY_COUNT_DENSITY_SQL = _with(
+    ", x AS (SELECT CAST(patent_count AS DOUBLE) AS v FROM company_counts), "
+    "st AS (SELECT count(*) AS n, min(v) AS lo, max(v) AS hi, stddev_samp(v) AS s, "
+    "       quantile_cont(v, 0.75) - quantile_cont(v, 0.25) AS iqr FROM x), "
+    "bw AS (SELECT *, CASE WHEN s IS NULL OR s = 0 THEN 1.0 "
+    "       ELSE 1.059 * (CASE WHEN iqr > 0 THEN least(s, iqr / 1.349) ELSE s END) * pow(n, -0.2) END AS h "
+    "       FROM st WHERE n > 0), "
+    "grid AS (SELECT CAST(j AS INTEGER) AS point, lo - 2 * h + j * ((hi - lo + 4 * h) / 49) AS gx, h, n "
+    "         FROM bw, range(50) t(j)) "
+    "SELECT point, gx AS x, sum(exp(-pow((gx - v) / h, 2) / 2)) / (n * h * sqrt(2 * pi())) AS density "
+    "FROM grid, x GROUP BY point, gx, h, n ORDER BY point")
+
+PATENT_ANALYSIS_REPORTS_SQL = _with(
+    ", details AS (SELECT count(*) AS n FROM rel r JOIN patents p ON r.patent_id = p.patent_id "
+    "              JOIN inventors i ON r.inventor_id = i.inventor_id JOIN companies c ON r.company_id = c.company_id) "
+    "SELECT 'clean_patents' AS output, (SELECT count(*) FROM patents) AS rows "
+    "UNION ALL SELECT 'clean_inventors', (SELECT count(*) FROM inventors) "
+    "UNION ALL SELECT 'clean_companies', (SELECT count(*) FROM companies) "
+    "UNION ALL SELECT 'top_inventors', least(10, (SELECT count(*) FROM name_counts)) "
+    "UNION ALL SELECT 'top_companies', least(10, (SELECT count(*) FROM company_counts)) "
+    "UNION ALL SELECT 'country_trends', least(10, (SELECT count(*) FROM country_counts)) "
+    "UNION ALL SELECT 'join_results', least(10, (SELECT n FROM details)) "
+    "UNION ALL SELECT 'cpc_analysis', (SELECT count(DISTINCT cpc_section) FROM g_cpc_current) "
+    "UNION ALL SELECT 'wipo_analysis', least(10, (SELECT count(DISTINCT wipo_field_title) FROM g_wipo_technology)) "
+    "UNION ALL SELECT 'patent_report', 1")
+
+DASHBOARD_DATASETS_SQL = _with(
+    ", growth AS (SELECT year, (patent_count / lag(patent_count) OVER (ORDER BY year) - 1) * 100 AS g FROM series) "
+    "SELECT (SELECT count(*) FROM patents) AS total_patents, (SELECT count(*) FROM inventors) AS total_inventors, "
+    "(SELECT count(*) FROM companies) AS total_companies, (SELECT count(*) FROM country_counts) AS countries, "
+    "(SELECT coalesce(g, 0.0) FROM growth ORDER BY year DESC LIMIT 1) AS latest_growth")

@@ -27,6 +27,7 @@ from patentscope.plans import curation as cur_job
 from patentscope.plans import dashboard as dash_job
 from patentscope.plans import field_classifier as clf
 from patentscope.plans import reports as rep_job
+from patentscope.plans import validation as val_job
 from patentscope.session import checkpoint_dir
 from patentscope.sources import extracts as ex
 from patentscope.sources import sinks
@@ -382,9 +383,8 @@ def audit_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_raw_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    flagged = aud.flag_raw_rows(_raw(spark, data_dir, ex.PATENT), _raw(spark, data_dir, ex.INVENTOR),
-                                _raw(spark, data_dir, ex.ASSIGNEE), _location(spark, data_dir))
-    return aud.rule_counts(flagged)
+    """Quarantine the offending raw rows; rows per (source, rule)."""
+    return val_job.validate_raw_extracts(spark, data_dir, output_root(spark, data_dir, "validation"))
 
 
 def inventor_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,12 +8,16 @@ import os
 
 import pytest
 
+from patentscope.queries import OUTPUT_DIR_CONF
 from patentscope.session import build_session
 
 
 @pytest.fixture(scope="session")
-def spark():
-    return build_session("local[4]", shuffle_partitions=4)
+def spark(tmp_path_factory):
+    session = build_session("local[4]", shuffle_partitions=4)
+    # Queries that write put their run folders here instead of the warehouse.
+    session.conf.set(OUTPUT_DIR_CONF, str(tmp_path_factory.mktemp("outputs")))
+    return session
 
 
 @pytest.fixture(scope="session")

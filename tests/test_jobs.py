@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from patentscope import queries as q
-from patentscope.plans import curation, dashboard, reports
+from patentscope.plans import curation, dashboard, reports, validation
 from patentscope.sources import extracts as ex
 from tests.compare import sorted_repr
 
@@ -122,3 +122,15 @@ def test_dashboard_headline_and_datasets(spark, small_dir, tmp_path):
             "headline"} <= written
     hist = spark.read.parquet(f"{out}/r1/dashboard/inventor_count_histogram")
     assert rows(hist) == rows(q.inventor_count_histogram(spark, small_dir))
+
+
+def test_validation_quarantines_offending_rows(spark, odd_input, tmp_path):
+    out = str(tmp_path / "validation")
+    counts = {(r["source"], r["rule"]): r["rows"]
+              for r in validation.validate_raw_extracts(spark, odd_input, out, run_id="v1").collect()}
+    assert counts[("g_patent", "bad_date")] == 1
+    assert counts[("g_inventor_disambiguated", "null_inventor_id")] == 0
+    quarantine = spark.read.parquet(f"{out}/v1/quarantine")
+    bad = quarantine.where("rule = 'bad_date'").first()
+    assert json.loads(bad["row"])["patent_date"] == "2020-13-01"
+    assert quarantine.count() == sum(counts.values())

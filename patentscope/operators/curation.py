@@ -116,12 +116,20 @@ def build_inventors(raw_inventor: DataFrame, raw_location: DataFrame | None) ->
     return joined.select("inventor_id", "name", F.coalesce("country", F.lit(UNKNOWN)).alias("country"))
 
 
-def build_companies(raw_assignee: DataFrame) -> DataFrame:
+def build_companies(raw_assignee: DataFrame, positional_fallback: bool = False) -> DataFrame:
     """One row per assignee id (as company_id) with its first-seen
-    organisation name as stored, or 'Unknown'."""
+    organisation name as stored, or 'Unknown'.
+
+    The name comes from ``disambig_assignee_organization``, else
+    ``raw_assignee_organization``.  Without either, names are 'Unknown' --
+    unless ``positional_fallback`` asks for the extract's second column, as
+    some older extracts were read."""
     name_col = first_present(raw_assignee, ["disambig_assignee_organization", "raw_assignee_organization"])
-    base = raw_assignee.select(_text(raw_assignee, "assignee_id").alias("company_id"),
-                               (F.col(name_col) if name_col else F.lit(None).cast("string")).alias("name"), SEQ)
+    if name_col is None and positional_fallback:
+        data_cols = [c for c in raw_assignee.columns if c != SEQ]
+        name_col = data_cols[1] if len(data_cols) > 1 else None
+    name = F.col(name_col).cast("string") if name_col else F.lit(None).cast("string")
+    base = raw_assignee.select(_text(raw_assignee, "assignee_id").alias("company_id"), name.alias("name"), SEQ)
     first = first_by_key(base, ["company_id"], ["name"])
     return first.select("company_id", F.coalesce("name", F.lit(UNKNOWN)).alias("name"))
 

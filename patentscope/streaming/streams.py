@@ -29,12 +29,12 @@ ASSIGNEE_SCHEMA = StructType([StructField("company_id", StringType()), StructFie
 CPC_SCHEMA = StructType([StructField("cpc_section", StringType()), StructField("count", LongType())])
 
 
-def read_appended(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def read_appended(spark: SparkSession, folder: str, files_per_batch: int | None = None,
+                  schema: StructType | str | None = None) -> DataFrame:
     """A stream over the Parquet files appended to ``folder``, with the
-    source position columns ``_file`` and ``_row``.  The schema is taken from
-    the files already present."""
-    schema = spark.read.parquet(folder).schema
-    reader = spark.readStream.schema(schema)
+    source position columns ``_file`` and ``_row``.  Without ``schema`` it is
+    taken from the files already present."""
+    reader = spark.readStream.schema(schema or spark.read.parquet(folder).schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder).select("*", F.col("_metadata.file_path").alias("_file"),

@@ -60,18 +60,18 @@ def run_dir(out_dir: str, run_id: str) -> str:
     return f"{out_dir.rstrip('/')}/{run_id}"
 
 
-def write_table(df: DataFrame, path: str, partition_by: str | None = None, cluster_by: str | None = None) -> str:
+def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> str:
     """Write ``df`` as Parquet to a new folder ``path``; returns ``path``.
 
-    A partitioned table is first range-partitioned on (partition column,
-    ``cluster_by``): each task then holds a contiguous slice, so the write
-    makes about one file per task instead of one per task and partition
-    value, and no partition value has to fit in one task.
+    A partitioned table is first rebalanced on its partition column: rows of
+    one value go to the same tasks, so the write makes few files per value
+    instead of one per task and value, while adaptive execution splits a
+    value too large for one task and merges small ones.
 
     ``errorifexists`` guards the never-delete rule: run folders are fresh, so
     an existing folder means two runs share an id."""
     if partition_by:
-        df = df.repartitionByRange(*[c for c in (partition_by, cluster_by) if c])
+        df = df.hint("rebalance", partition_by)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(partition_by)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patentscope.operators.curation import Bridge
-from patentscope.operators.rankings import inventor_countries, top_k
+from patentscope.operators.rankings import inventor_countries, inventor_pairs_with, top_k
 
 # Sketch precision.  rsd 0.01 means 2**14 registers (about 12 KB per group);
 # below about 2.5 * 2**14 distinct values HyperLogLog++ switches to linear
@@ -58,7 +58,6 @@ def approx_top_names(bridge: Bridge, inventors: DataFrame, k: int = 10, rsd: flo
     bounds = named.groupBy("name").agg(F.max("n").alias("lower"), F.sum("n").alias("upper"))
     kth_lower = (bounds.orderBy(F.desc("lower")).limit(k).agg(F.min("lower").alias("v"))).scalar()
     candidates = bounds.where(F.col("upper") >= F.lit(slack) * kth_lower).select("name")
-    pairs = bridge.inventor_patents.join(inventors.select("inventor_id", "name"), "inventor_id").join(
-        candidates, "name", "left_semi")
+    pairs = inventor_pairs_with(bridge, inventors, ["name"]).join(candidates, "name", "left_semi")
     counts = pairs.groupBy("name").agg(F.approx_count_distinct("patent_id", rsd).alias("patent_count"))
     return top_k(counts, "patent_count", "name", k)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from patentscope.functions.columns import strict_iso_date
 from patentscope.operators.curation import inventor_full_name, location_country_lookup
 from patentscope.operators.dedup import first_by_key
+from patentscope.operators.skew import key_load, salted_join
 from patentscope.sources.extracts import SEQ
 
 
@@ -43,9 +44,11 @@ def audit_foreign_keys(inv_links: DataFrame, co_links: DataFrame, patents: DataF
     orphan rows are counted from per-patent link counts without forming the
     bridge: sum(m * n) over orphan patents, and sum(orphan inventors * n) and
     sum(m * orphan companies) over all patents."""
-    inv = (inv_links.join(inventors.select("inventor_id", F.lit(True).alias("_known")), "inventor_id", "left")
+    inv = (salted_join(inv_links, inventors.select("inventor_id", F.lit(True).alias("_known")), "inventor_id",
+                       key_load(inv_links, "inventor_id"), ["patent_id"], "left")
            .groupBy("patent_id").agg(F.count("*").alias("m"), F.count_if(F.col("_known").isNull()).alias("m_orphan")))
-    co = (co_links.join(companies.select("company_id", F.lit(True).alias("_known")), "company_id", "left")
+    co = (salted_join(co_links, companies.select("company_id", F.lit(True).alias("_known")), "company_id",
+                      key_load(co_links, "company_id"), ["patent_id"], "left")
           .groupBy("patent_id").agg(F.count("*").alias("n"), F.count_if(F.col("_known").isNull()).alias("n_orphan")))
     per_patent = inv.join(co, "patent_id").join(
         patents.select("patent_id", F.lit(True).alias("_patent")), "patent_id", "left")
@@ -149,7 +152,8 @@ def inventor_relocations(raw_inventor: DataFrame, raw_location: DataFrame, inven
     mentions = (raw_inventor.select(F.col("inventor_id").cast("string").alias("inventor_id"),
                                     F.col("location_id").cast("string").alias("location_id"))
                 .dropna().distinct())
-    countries = (mentions.join(lookup, "location_id").where(F.col("country") != "Unknown")
+    located = salted_join(mentions, lookup, "location_id", key_load(mentions, "location_id"), ["inventor_id"])
+    countries = (located.where(F.col("country") != "Unknown")
                  .groupBy("inventor_id").agg(F.count_distinct("country").alias("countries"))
                  .where(F.col("countries") >= 2))
     return countries.join(inventors.select("inventor_id", "country"), "inventor_id").select(

@@ -20,6 +20,7 @@ from patentscope.functions.columns import (
     year_or_zero,
 )
 from patentscope.operators.dedup import first_by_key
+from patentscope.operators.skew import key_load, salted_join
 from patentscope.sources.extracts import SEQ
 
 UNKNOWN = "Unknown"
@@ -110,9 +111,9 @@ def build_inventors(raw_inventor: DataFrame, raw_location: DataFrame | None) ->
     lookup = location_country_lookup(raw_location) if "location_id" in raw_inventor.columns else None
     if lookup is None:
         return first.select("inventor_id", "name", F.lit(UNKNOWN).alias("country"))
-    # Left join on the location; adaptive execution broadcasts the lookup when
-    # its measured size is small and splits a hot location otherwise.
-    joined = first.join(lookup, "location_id", "left")
+    # Left join on the location; a metropolitan location holding a large
+    # share of the inventors is split across tasks.
+    joined = salted_join(first, lookup, "location_id", key_load(first, "location_id"), ["inventor_id"], "left")
     return joined.select("inventor_id", "name", F.coalesce("country", F.lit(UNKNOWN)).alias("country"))
 
 

@@ -18,29 +18,46 @@ from pyspark.sql import functions as F
 from patentscope.functions.columns import percent_half_up
 from patentscope.operators.curation import UNKNOWN, Bridge
 from patentscope.operators.dedup import first_by_key
+from patentscope.operators.skew import key_load, salted_join
 from patentscope.sources.extracts import SEQ
 
 
+def inventor_pairs_with(bridge: Bridge, inventors: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Bridge (patent_id, inventor_id) pairs with ``columns`` of the
+    inventor attached; a prolific inventor's pairs are split across tasks."""
+    pairs = bridge.inventor_patents
+    return salted_join(pairs, inventors.select("inventor_id", *columns), "inventor_id",
+                       key_load(pairs, "inventor_id"), ["patent_id"])
+
+
+def company_pairs_with(bridge: Bridge, companies: DataFrame, columns: Sequence[str] = ("name",)) -> DataFrame:
+    """Bridge (patent_id, company_id) pairs with ``columns`` of the company
+    attached; a large company's pairs are split across tasks."""
+    pairs = bridge.company_patents
+    return salted_join(pairs, companies.select("company_id", *columns), "company_id",
+                       key_load(pairs, "company_id"), ["patent_id"])
+
+
 def inventor_name_counts(bridge: Bridge, inventors: DataFrame, by: str = "name") -> DataFrame:
     """Distinct bridge patents per inventor ``name`` (namesakes merge) or per
     ``inventor_id`` (``by='id'``)."""
     pairs = bridge.inventor_patents
     if by == "id":
         return pairs.groupBy("inventor_id").agg(F.count_distinct("patent_id").alias("patent_count"))
-    named = pairs.join(inventors.select("inventor_id", "name"), "inventor_id")
+    named = inventor_pairs_with(bridge, inventors, ["name"])
     return named.groupBy("name").agg(F.count_distinct("patent_id").alias("patent_count"))
 
 
 def company_name_counts(bridge: Bridge, companies: DataFrame) -> DataFrame:
     """Distinct bridge patents per company name; 'Unknown' is a name too."""
-    named = bridge.company_patents.join(companies.select("company_id", "name"), "company_id")
+    named = company_pairs_with(bridge, companies)
     return named.groupBy("name").agg(F.count_distinct("patent_id").alias("patent_count"))
 
 
 def inventor_countries(bridge: Bridge, inventors: DataFrame) -> DataFrame:
     """(patent_id, country) for bridge inventors with a known country."""
     known = inventors.where(F.col("country") != UNKNOWN).select("inventor_id", "country")
-    return bridge.inventor_patents.join(known, "inventor_id").select("patent_id", "country")
+    return inventor_pairs_with(bridge, known, ["country"]).select("patent_id", "country")
 
 
 def country_counts(bridge: Bridge, inventors: DataFrame) -> DataFrame:
@@ -151,12 +168,14 @@ def entity_totals(patents: DataFrame, inventors: DataFrame, companies: DataFrame
 def patent_details(relationships: DataFrame, patents: DataFrame, inventors: DataFrame,
                    companies: DataFrame) -> DataFrame:
     """Every bridge row whose patent is curated, with the patent title and
-    the inventor and company names.  Bridge rows start the join order."""
-    return (relationships
-            .join(patents.select("patent_id", "title"), "patent_id")
-            .join(inventors.select("inventor_id", F.col("name").alias("inventor_name")), "inventor_id")
-            .join(companies.select("company_id", F.col("name").alias("company_name")), "company_id")
-            .select("patent_id", "title", "inventor_name", "company_name"))
+    the inventor and company names.  Bridge rows start the join order; the
+    rows of a prolific inventor or a large company are split across tasks."""
+    rows = relationships.join(patents.select("patent_id", "title"), "patent_id")
+    rows = salted_join(rows, inventors.select("inventor_id", F.col("name").alias("inventor_name")), "inventor_id",
+                       key_load(relationships, "inventor_id"), ["patent_id", "company_id"])
+    rows = salted_join(rows, companies.select("company_id", F.col("name").alias("company_name")), "company_id",
+                       key_load(relationships, "company_id"), ["patent_id", "inventor_id"])
+    return rows.select("patent_id", "title", "inventor_name", "company_name")
 
 
 def owner_kind_counts(bridge: Bridge, raw_assignee: DataFrame) -> DataFrame:
@@ -165,6 +184,6 @@ def owner_kind_counts(bridge: Bridge, raw_assignee: DataFrame) -> DataFrame:
     patents."""
     kinds = first_by_key(raw_assignee.select(F.col("assignee_id").cast("string").alias("company_id"),
                                              "assignee_type", SEQ), ["company_id"], ["assignee_type"])
-    rows = bridge.company_patents.join(kinds, "company_id")
+    rows = company_pairs_with(bridge, kinds, ["assignee_type"])
     return rows.groupBy("assignee_type").agg(F.count_distinct("company_id").alias("companies"),
                                              F.count_distinct("patent_id").alias("patent_count"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patentscope.operators.curation import Bridge
-from patentscope.operators.rankings import inventor_countries, top_k, top_within_groups
+from patentscope.operators.rankings import company_pairs_with, inventor_countries, top_k, top_within_groups
 from patentscope.operators.trends import dated_patents
 
 
@@ -73,8 +73,7 @@ def country_cpc_matrix(bridge: Bridge, inventors: DataFrame, cpc: DataFrame) ->
 
 def top_companies_per_cpc_section(bridge: Bridge, companies: DataFrame, cpc: DataFrame, k: int = 5) -> DataFrame:
     """The k company names with the most distinct patents in every section."""
-    names = (bridge.company_patents.join(companies.select("company_id", "name"), "company_id")
-             .select("patent_id", "name").distinct())
+    names = company_pairs_with(bridge, companies).select("patent_id", "name").distinct()
     rows = names.join(cpc_sections(cpc).distinct(), "patent_id")
     counts = rows.groupBy("cpc_section", "name").agg(F.count("*").alias("patent_count"))
     return top_within_groups(counts, "cpc_section", "name", "patent_count", k)

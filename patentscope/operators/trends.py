@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from patentscope.functions.columns import percent_half_up, strict_iso_date, year_or_zero
 from patentscope.operators.curation import Bridge
 from patentscope.operators.dedup import first_by_key
-from patentscope.operators.rankings import inventor_countries
+from patentscope.operators.rankings import company_pairs_with, inventor_countries
 from patentscope.sources.extracts import SEQ
 
 
@@ -73,7 +73,7 @@ def country_yearly_trends(bridge: Bridge, inventors: DataFrame, patents: DataFra
 
 def company_yearly_trends(bridge: Bridge, companies: DataFrame, patents: DataFrame) -> DataFrame:
     """Distinct patents per (company name, grant year)."""
-    named = bridge.company_patents.join(companies.select("company_id", "name"), "company_id")
+    named = company_pairs_with(bridge, companies)
     rows = named.select("patent_id", "name").join(dated_patents(patents), "patent_id")
     return (rows.groupBy("name", "year").agg(F.count_distinct("patent_id").alias("patent_count"))
             .select("name", F.col("year").cast("int"), "patent_count"))

@@ -180,15 +180,14 @@ def leaders(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_inventors_per_country(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     bridge, inventors = _bridge(spark, data_dir), _inventors(spark, data_dir)
     known = inventors.where(inventors.country != cur.UNKNOWN)
-    rows = bridge.inventor_patents.join(known, "inventor_id")
+    rows = rk.inventor_pairs_with(bridge, known, ["country", "name"])
     counts = rows.groupBy("country", "name").agg(F.count_distinct("patent_id").alias("patent_count"))
     return rk.top_within_groups(counts, "country", "name", "patent_count", k)
 
 
 def company_inventor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     bridge, companies = _bridge(spark, data_dir), _companies(spark, data_dir)
-    names = bridge.company_patents.join(companies.select("company_id", "name"), "company_id").select(
-        "patent_id", "name").distinct()
+    names = rk.company_pairs_with(bridge, companies).select("patent_id", "name").distinct()
     per_inventor = (names.join(bridge.inventor_patents, "patent_id").select("name", "inventor_id").distinct()
                     .groupBy("name").agg(F.count("*").alias("inventors")))
     patents = rk.company_name_counts(bridge, companies)
@@ -197,7 +196,7 @@ def company_inventor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def company_country_patents(spark: SparkSession, data_dir: str) -> DataFrame:
     bridge, companies = _bridge(spark, data_dir), _companies(spark, data_dir)
-    names = bridge.company_patents.join(companies.select("company_id", "name"), "company_id").select(
+    names = rk.company_pairs_with(bridge, companies).select(
         "patent_id", F.col("name").alias("company_name")).distinct()
     countries = rk.inventor_countries(bridge, _inventors(spark, data_dir)).distinct()
     rows = names.join(countries, "patent_id")

@@ -417,3 +417,13 @@ DASHBOARD_DATASETS_SQL = _with(
     "SELECT (SELECT count(*) FROM patents) AS total_patents, (SELECT count(*) FROM inventors) AS total_inventors, "
     "(SELECT count(*) FROM companies) AS total_companies, (SELECT count(*) FROM country_counts) AS countries, "
     "(SELECT coalesce(g, 0.0) FROM growth ORDER BY year DESC LIMIT 1) AS latest_growth")
+
+# Components as reachability: every inventor reaches itself and, step by step,
+# everyone sharing a patent with someone it reaches.
+INVENTOR_COLLABORATION_COMPONENTS_SQL = """
+WITH RECURSIVE links AS (SELECT DISTINCT patent_id, inventor_id FROM g_inventor_disambiguated
+                         WHERE patent_id IS NOT NULL AND inventor_id IS NOT NULL),
+edges AS (SELECT DISTINCT a.inventor_id AS x, b.inventor_id AS y FROM links a JOIN links b ON a.patent_id = b.patent_id),
+reach(x, y) AS (SELECT x, y FROM edges UNION SELECT r.x, e.y FROM reach r JOIN edges e ON r.y = e.x)
+SELECT x AS inventor_id, min(y) AS component_id, count(*) AS component_size FROM reach GROUP BY x
+"""

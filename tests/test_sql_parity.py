@@ -24,7 +24,7 @@ NAMES = [
     "audit_primary_keys", "validate_raw_extracts", "inventor_name_conflicts", "location_country_conflicts",
     "coinventor_pairs", "company_coassignment_pairs", "summary_report",
     "patent_type_yearly_counts", "withdrawn_patents_per_year", "assignee_type_patent_counts", "cpc_section_pairs",
-    "inventor_relocations", "company_count_density",
+    "inventor_relocations", "company_count_density", "inventor_collaboration_components",
 ]
 
 

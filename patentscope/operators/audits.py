@@ -152,7 +152,8 @@ def inventor_relocations(raw_inventor: DataFrame, raw_location: DataFrame, inven
     mentions = (raw_inventor.select(F.col("inventor_id").cast("string").alias("inventor_id"),
                                     F.col("location_id").cast("string").alias("location_id"))
                 .dropna().distinct())
-    located = salted_join(mentions, lookup, "location_id", key_load(mentions, "location_id"), ["inventor_id"])
+    load = key_load(raw_inventor.select(F.col("location_id").cast("string").alias("location_id")), "location_id")
+    located = salted_join(mentions, lookup, "location_id", load, ["inventor_id"])
     countries = (located.where(F.col("country") != "Unknown")
                  .groupBy("inventor_id").agg(F.count_distinct("country").alias("countries"))
                  .where(F.col("countries") >= 2))

@@ -113,7 +113,8 @@ def build_inventors(raw_inventor: DataFrame, raw_location: DataFrame | None) ->
         return first.select("inventor_id", "name", F.lit(UNKNOWN).alias("country"))
     # Left join on the location; a metropolitan location holding a large
     # share of the inventors is split across tasks.
-    joined = salted_join(first, lookup, "location_id", key_load(first, "location_id"), ["inventor_id"], "left")
+    load = key_load(raw_inventor.select(_text(raw_inventor, "location_id").alias("location_id")), "location_id")
+    joined = salted_join(first, lookup, "location_id", load, ["inventor_id"], "left")
     return joined.select("inventor_id", "name", F.coalesce("country", F.lit(UNKNOWN)).alias("country"))
 
 
@@ -180,13 +181,24 @@ class Bridge:
     inventor_patents: DataFrame  # (patent_id, inventor_id), distinct
     company_patents: DataFrame  # (patent_id, company_id), distinct
     rows: DataFrame  # (patent_id, inventor_id, company_id)
+    # Rows per inventor and per company on a cheap source (see operators.skew);
+    # None means: count them on the pairs themselves.
+    inventor_load: DataFrame | None = None
+    company_load: DataFrame | None = None
 
     @classmethod
-    def from_links(cls, inv_links: DataFrame, co_links: DataFrame) -> Bridge:
+    def from_links(cls, inv_links: DataFrame, co_links: DataFrame, raw_inventor: DataFrame | None = None,
+                   raw_assignee: DataFrame | None = None) -> Bridge:
+        """The bridge of two link tables; with the raw extracts, the load of
+        every inventor and company is counted on them (one scan each)."""
         return cls(
             inventor_patents=inv_links.join(co_links.select("patent_id"), "patent_id", "left_semi"),
             company_patents=co_links.join(inv_links.select("patent_id"), "patent_id", "left_semi"),
             rows=build_relationships(inv_links, co_links),
+            inventor_load=(key_load(raw_inventor.select(_text(raw_inventor, "inventor_id").alias("inventor_id")),
+                                    "inventor_id") if raw_inventor is not None else None),
+            company_load=(key_load(raw_assignee.select(_text(raw_assignee, "assignee_id").alias("company_id")),
+                                   "company_id") if raw_assignee is not None else None),
         )
 
     @classmethod

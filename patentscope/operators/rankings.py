@@ -26,16 +26,16 @@ def inventor_pairs_with(bridge: Bridge, inventors: DataFrame, columns: Sequence[
     """Bridge (patent_id, inventor_id) pairs with ``columns`` of the
     inventor attached; a prolific inventor's pairs are split across tasks."""
     pairs = bridge.inventor_patents
-    return salted_join(pairs, inventors.select("inventor_id", *columns), "inventor_id",
-                       key_load(pairs, "inventor_id"), ["patent_id"])
+    load = bridge.inventor_load if bridge.inventor_load is not None else key_load(pairs, "inventor_id")
+    return salted_join(pairs, inventors.select("inventor_id", *columns), "inventor_id", load, ["patent_id"])
 
 
 def company_pairs_with(bridge: Bridge, companies: DataFrame, columns: Sequence[str] = ("name",)) -> DataFrame:
     """Bridge (patent_id, company_id) pairs with ``columns`` of the company
     attached; a large company's pairs are split across tasks."""
     pairs = bridge.company_patents
-    return salted_join(pairs, companies.select("company_id", *columns), "company_id",
-                       key_load(pairs, "company_id"), ["patent_id"])
+    load = bridge.company_load if bridge.company_load is not None else key_load(pairs, "company_id")
+    return salted_join(pairs, companies.select("company_id", *columns), "company_id", load, ["patent_id"])
 
 
 def inventor_name_counts(bridge: Bridge, inventors: DataFrame, by: str = "name") -> DataFrame:
@@ -165,16 +165,18 @@ def entity_totals(patents: DataFrame, inventors: DataFrame, companies: DataFrame
                                  companies.select(F.count("*")).scalar().alias("total_companies"))
 
 
-def patent_details(relationships: DataFrame, patents: DataFrame, inventors: DataFrame,
-                   companies: DataFrame) -> DataFrame:
+def patent_details(relationships: DataFrame, patents: DataFrame, inventors: DataFrame, companies: DataFrame,
+                   inventor_load: DataFrame | None = None, company_load: DataFrame | None = None) -> DataFrame:
     """Every bridge row whose patent is curated, with the patent title and
     the inventor and company names.  Bridge rows start the join order; the
     rows of a prolific inventor or a large company are split across tasks."""
     rows = relationships.join(patents.select("patent_id", "title"), "patent_id")
     rows = salted_join(rows, inventors.select("inventor_id", F.col("name").alias("inventor_name")), "inventor_id",
-                       key_load(relationships, "inventor_id"), ["patent_id", "company_id"])
+                       inventor_load if inventor_load is not None else key_load(relationships, "inventor_id"),
+                       ["patent_id", "company_id"])
     rows = salted_join(rows, companies.select("company_id", F.col("name").alias("company_name")), "company_id",
-                       key_load(relationships, "company_id"), ["patent_id", "inventor_id"])
+                       company_load if company_load is not None else key_load(relationships, "company_id"),
+                       ["patent_id", "inventor_id"])
     return rows.select("patent_id", "title", "inventor_name", "company_name")
 
 

@@ -8,13 +8,16 @@ a partition only when both join inputs are plain shuffles; here the smaller
 side is usually the output of a per-key aggregation, so the split is done
 explicitly:
 
-1. ``key_load`` counts rows per key on a cheap source and keeps the keys
-   heavy enough to need splitting -- at most ``MAX_HOT_KEYS`` of them, so
-   the list has a proven size bound and may be broadcast;
-2. ``salted_join`` gives each row of a hot key on the large side one of
-   ``ceil(rows / rows_per_salt)`` salts (from a hash of a spreading column),
-   replicates only the hot keys' rows of the small side once per salt, and
-   joins on (key, salt).  Cold keys get salt 0 and join as before.
+1. ``key_load`` counts rows per key on a cheap source -- usually the raw
+   extract, a scan with a map-side partial count -- and keeps the keys heavy
+   enough to need splitting: at most ``MAX_HOT_KEYS`` of them, so the list
+   has a proven size bound;
+2. ``salted_join`` fetches that short list while the plan is built.  With no
+   hot key it is a plain join.  Otherwise each row of a hot key on the large
+   side gets one of ``ceil(rows / rows_per_salt)`` salts (from a hash of a
+   spreading column), only the hot keys' rows of the small side are
+   replicated once per salt, and the join is on (key, salt); cold keys get
+   salt 0 and join as before.  The hot list is broadcast.
 
 The result is exactly the plain join; only the distribution of work changes.
 """
@@ -57,7 +60,10 @@ def salted_join(big: DataFrame, small: DataFrame, key: str, load: DataFrame, spr
 
     ``spread`` names columns of ``big`` that vary within a key (their hash
     picks the salt).  ``how`` is 'inner' or 'left'."""
-    hot = F.broadcast(load)
+    hot_rows = load.collect()
+    if not hot_rows:
+        return big.join(small, key, how)
+    hot = F.broadcast(big.sparkSession.createDataFrame(hot_rows, load.schema))
     salt = F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(
         F.pmod(F.xxhash64(*[F.col(c) for c in spread]), F.col("_salts")))
     big_salted = big.join(hot, key, "left").withColumn("_salt", salt.cast("int")).drop("_salts")

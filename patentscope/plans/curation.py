@@ -20,6 +20,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from patentscope.operators import curation as cur
+from patentscope.operators.skew import key_load
 from patentscope.sources import extracts as ex
 from patentscope.sources import sinks
 
@@ -83,6 +84,9 @@ def load_curated(spark: SparkSession, run_path: str) -> cur.Curated:
     inv_links, co_links = read("inventor_links"), read("company_links")
     bridge = cur.Bridge.from_links(inv_links, co_links)
     bridge.rows = read("patent_relationships")
+    # Hot inventors and companies are counted on the stored links (a scan).
+    bridge.inventor_load = key_load(inv_links, "inventor_id")
+    bridge.company_load = key_load(co_links, "company_id")
     return cur.Curated(patents=read("patents"), inventors=read("inventors"), companies=read("companies"),
                        bridge=bridge, inventor_links=inv_links, company_links=co_links)
 

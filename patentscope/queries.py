@@ -42,8 +42,8 @@ def _location(spark: SparkSession, data_dir: str) -> DataFrame | None:
 
 
 def _bridge(spark: SparkSession, data_dir: str) -> cur.Bridge:
-    return cur.Bridge.from_links(cur.inventor_links(_raw(spark, data_dir, ex.INVENTOR)),
-                                 cur.company_links(_raw(spark, data_dir, ex.ASSIGNEE)))
+    inventor, assignee = _raw(spark, data_dir, ex.INVENTOR), _raw(spark, data_dir, ex.ASSIGNEE)
+    return cur.Bridge.from_links(cur.inventor_links(inventor), cur.company_links(assignee), inventor, assignee)
 
 
 def _inventors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -357,8 +357,9 @@ def capped_top_inventors(spark: SparkSession, data_dir: str, k: int = 10, invent
 # --- details and audits -----------------------------------------------------
 
 def patent_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rk.patent_details(_bridge(spark, data_dir).rows, _patents(spark, data_dir), _inventors(spark, data_dir),
-                             _companies(spark, data_dir))
+    bridge = _bridge(spark, data_dir)
+    return rk.patent_details(bridge.rows, _patents(spark, data_dir), _inventors(spark, data_dir),
+                             _companies(spark, data_dir), bridge.inventor_load, bridge.company_load)
 
 
 def patent_details_preview(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:

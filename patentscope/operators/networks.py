@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patentscope.operators.skew import key_load, salted_join
 from patentscope.session import checkpoint_dir
 
 # Patents with more members than this are "heavy": their pairs are not
@@ -64,9 +65,13 @@ def connected_components(links: DataFrame, member: str, max_iterations: int = 10
     spark = links.sparkSession
     checkpoint_dir(spark)
     edges = links.select("patent_id", F.col(member).alias("m")).distinct().checkpoint()
+    # Members on very many patents are split across tasks in every round;
+    # the bounded list of them is found once.
+    load = key_load(edges, "m").checkpoint()
     labels = edges.select("m").distinct().select("m", F.col("m").alias("label"))
     for _ in range(max_iterations):
-        patent_label = edges.join(labels, "m").groupBy("patent_id").agg(F.min("label").alias("pl"))
+        patent_label = salted_join(edges, labels, "m", load, ["patent_id"]).groupBy("patent_id").agg(
+            F.min("label").alias("pl"))
         spread = edges.join(patent_label, "patent_id").groupBy("m").agg(F.min("pl").alias("label"))
         jump = spread.alias("s").join(spread.select(F.col("m").alias("label"), F.col("label").alias("ll")),
                                       "label", "left")

@@ -119,3 +119,13 @@ def test_approx_quartiles_rank_bounds(spark, sf_dir):
     for p, got in ((0.25, row["q1"]), (0.5, row["median"]), (0.75, row["q3"])):
         ranks = [i + 1 for i, v in enumerate(values) if v == got]
         assert any(abs(r - p * n) <= 0.01 * n + 1 for r in ranks)
+
+
+def test_components_with_hot_members_split(spark, links_df):
+    """The same answer when every member on more than two patents is salted."""
+    spark.conf.set("spark.patentscope.skew.rowsPerSalt", "2")
+    try:
+        got = {tuple(r) for r in net.connected_components(links_df, "member").collect()}
+    finally:
+        spark.conf.unset("spark.patentscope.skew.rowsPerSalt")
+    assert got == brute_components(invented_links())

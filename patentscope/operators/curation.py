@@ -124,8 +124,8 @@ def build_companies(raw_assignee: DataFrame, positional_fallback: bool = False)
 
     The name comes from ``disambig_assignee_organization``, else
     ``raw_assignee_organization``.  Without either, names are 'Unknown' --
-    unless ``positional_fallback`` asks for the extract's second column, as
-    some older extracts were read."""
+    unless ``positional_fallback`` asks for the extract's second column, for
+    extracts whose name column carries another header."""
     name_col = first_present(raw_assignee, ["disambig_assignee_organization", "raw_assignee_organization"])
     if name_col is None and positional_fallback:
         data_cols = [c for c in raw_assignee.columns if c != SEQ]

@@ -97,7 +97,8 @@ def classify_fields(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 def held_out_accuracy(predictions: DataFrame) -> DataFrame:
     """One row: held-out patents, primary-field accuracy, any-field accuracy
-    and the share of the most common primary field (the trivial baseline)."""
+    and the share of the most common primary field (what always predicting
+    that field would score)."""
     test = predictions.where(F.col("split") == "test")
     majority = (predictions.where(F.col("split") == "train").groupBy("label").count()
                 .agg(F.max("count").alias("m"), F.sum("count").alias("n"))

@@ -345,8 +345,9 @@ def approx_top_inventors(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
 
 def capped_top_inventors(spark: SparkSession, data_dir: str, k: int = 10, inventor_rows: int = 100_000,
                          assignee_rows: int = 50_000) -> DataFrame:
-    """Top inventor names over the first 100,000 inventor rows and 50,000
-    assignee rows, the prefixes an earlier capped run read."""
+    """Top inventor names over only the first 100,000 inventor rows and
+    50,000 assignee rows, for comparisons with figures computed from
+    extracts capped that way."""
     inv = _prefix(_raw(spark, data_dir, ex.INVENTOR), inventor_rows, keep_order=True)
     asg = _prefix(_raw(spark, data_dir, ex.ASSIGNEE), assignee_rows, keep_order=True)
     bridge = cur.Bridge.from_links(cur.inventor_links(inv), cur.company_links(asg))

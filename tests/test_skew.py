@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from patentscope import queries as q
-from patentscope import reference_sql as sql
+from patentscope import expected_sql as sql
 from patentscope.sources import extracts as ex
 from tests.compare import assert_same_multiset, duck_over, norm, rows_of
 

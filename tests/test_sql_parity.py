@@ -5,7 +5,7 @@ and on the one full of nulls, repeats and repeated keys."""
 import pytest
 
 from patentscope import queries as q
-from patentscope import reference_sql as sql
+from patentscope import expected_sql as sql
 from tests.compare import assert_same_multiset, duck_over, norm, rows_of
 
 NAMES = [

@@ -23,6 +23,7 @@ def append_file(folder, name, columns, arrival):
 
 
 def patents(ids, dates):
+    """Made-up patent rows for the test."""
     return {"patent_id": ids, "patent_date": dates, "patent_type": ["utility"] * len(ids)}
 
 

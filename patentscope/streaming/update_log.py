@@ -9,6 +9,10 @@ again: every batch lands exactly once, and nothing is ever deleted.
 The current result is the newest row of every key (for running totals) or
 the sum of all deltas of a key (for counters fed with increments).  Both are
 ordinary distributed aggregations over the log, pruned to the needed columns.
+``compact`` folds the batches up to a point into one snapshot (written next
+to the log, never replacing it); readers then combine the newest snapshot
+with the later batches only, so reading stays proportional to the keys, not
+to the history.
 """
 
 from __future__ import annotations
@@ -44,20 +48,60 @@ class UpdateLog:
             return
         df.select(*self.schema.fieldNames()).write.mode("append").parquet(self._batch_path(batch_id))
 
-    def log(self, spark: SparkSession) -> DataFrame:
-        """Every logged row with its ``batch_id``."""
-        full = StructType(self.schema.fields + [StructField("batch_id", LongType())])
+    def _read(self, spark: SparkSession, path: str, partition: str) -> DataFrame:
+        full = StructType(self.schema.fields + [StructField(partition, LongType())])
         try:
-            return spark.read.schema(full).parquet(self.path)
+            return spark.read.schema(full).parquet(path)
         except AnalysisException:
             return spark.createDataFrame([], full)
 
-    def latest(self, spark: SparkSession) -> DataFrame:
-        """The newest row of every key: the current value of running totals."""
+    @property
+    def snapshots_path(self) -> str:
+        return f"{self.path}_compacted"
+
+    def _snapshot_upto(self, spark: SparkSession) -> int | None:
+        """The last batch covered by the newest snapshot, if any."""
+        return self._read(spark, self.snapshots_path, "upto").agg(F.max("upto")).first()[0]
+
+    def log(self, spark: SparkSession) -> DataFrame:
+        """The rows to aggregate, each with a ``batch_id``: the newest
+        snapshot (tagged with the last batch it covers) and every later batch."""
+        rows = self._read(spark, self.path, "batch_id")
+        upto = self._snapshot_upto(spark)
+        if upto is None:
+            return rows
+        snapshot = self._read(spark, self.snapshots_path, "upto").where(F.col("upto") == upto)
+        return snapshot.withColumnRenamed("upto", "batch_id").unionByName(rows.where(F.col("batch_id") > upto))
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
         values = [c for c in self.schema.fieldNames() if c not in self.keys]
-        newest = self.log(spark).groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
+        newest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
         return newest.select(*self.keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
+    def _summed(self, rows: DataFrame, value: str) -> DataFrame:
+        return rows.groupBy(*self.keys).agg(F.sum(value).cast("long").alias(value))
+
+    def latest(self, spark: SparkSession) -> DataFrame:
+        """The newest row of every key: the current value of running totals."""
+        return self._newest(self.log(spark))
+
     def summed(self, spark: SparkSession, value: str) -> DataFrame:
         """The sum of every key's deltas: the current value of counters."""
-        return self.log(spark).groupBy(*self.keys).agg(F.sum(value).cast("long").alias(value))
+        return self._summed(self.log(spark), value)
+
+    def compact(self, spark: SparkSession, upto: int, summed_value: str | None = None) -> None:
+        """Store the result over batches up to ``upto`` -- newest rows, or
+        sums of ``summed_value`` -- as a snapshot.  Batches committed later
+        are not included; an existing snapshot for ``upto`` is kept."""
+        folder = f"{self.snapshots_path}/upto={upto}"
+        try:
+            if spark.read.schema(self.schema).parquet(folder).inputFiles():
+                return
+        except AnalysisException:
+            pass
+        rows = self.log(spark).where(F.col("batch_id") <= upto)
+        current = self._summed(rows, summed_value) if summed_value else self._newest(rows)
+        current.select(*self.schema.fieldNames()).write.mode("append").parquet(folder)
+
+    def last_batch(self, spark: SparkSession) -> int | None:
+        return self._read(spark, self.path, "batch_id").agg(F.max("batch_id")).first()[0]

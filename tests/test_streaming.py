@@ -81,3 +81,24 @@ def test_replayed_batch_is_written_once(spark, tmp_path):
     log.write_batch(spark.createDataFrame([("G", 5)], streams.CPC_SCHEMA), 1)
     assert log.log(spark).count() == 3
     assert sorted(tuple(r) for r in log.latest(spark).collect()) == [("G", 5), ("H", 1)]
+
+
+def test_compacted_log_reads_the_same(spark, tmp_path):
+    log = UpdateLog(str(tmp_path / "log"), ["year"], streams.YEARLY_SCHEMA)
+    for batch_id, rows in enumerate([[(2019, 2), (2020, 1)], [(2019, 1)], [(2021, 4)]]):
+        log.write_batch(spark.createDataFrame(rows, streams.YEARLY_SCHEMA), batch_id)
+    before = sorted(tuple(r) for r in log.summed(spark, "patent_count").collect())
+    log.compact(spark, log.last_batch(spark), summed_value="patent_count")
+    log.write_batch(spark.createDataFrame([(2020, 5)], streams.YEARLY_SCHEMA), 3)
+    after = sorted(tuple(r) for r in log.summed(spark, "patent_count").collect())
+    assert before == [(2019, 3), (2020, 1), (2021, 4)]
+    assert after == [(2019, 3), (2020, 6), (2021, 4)]
+
+
+def test_compacted_latest_values(spark, tmp_path):
+    log = UpdateLog(str(tmp_path / "log"), ["cpc_section"], streams.CPC_SCHEMA)
+    log.write_batch(spark.createDataFrame([("G", 2), ("H", 1)], streams.CPC_SCHEMA), 0)
+    log.write_batch(spark.createDataFrame([("G", 5)], streams.CPC_SCHEMA), 1)
+    log.write_batch(spark.createDataFrame([("H", 3)], streams.CPC_SCHEMA), 2)
+    log.compact(spark, 1)
+    assert sorted(tuple(r) for r in log.latest(spark).collect()) == [("G", 5), ("H", 3)]

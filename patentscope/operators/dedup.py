@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from patentscope.sources.extracts import FILE_SHIFT, SEQ
+from patentscope.sources.extracts import (
+    ASSIGNEE, CPC, FILE_SHIFT, INVENTOR, LOCATION, PATENT, SEQ, WIPO, RawExtracts,
+)
 
 
 def first_by_key(df: DataFrame, keys: Sequence[str], columns: Sequence[str], order: str = SEQ) -> DataFrame:
@@ -50,3 +52,18 @@ def source_prefix(df: DataFrame, n: int, keep_order: bool = False) -> DataFrame:
     # No boundary file means fewer than n rows in total: keep everything.
     cut = F.coalesce(cut_row.scalar(), F.lit(None).cast("long"))
     return df.where(cut.isNull() | (F.col(SEQ) < cut)).select(*data_cols)
+
+
+def capped(raw: RawExtracts, caps: dict[str, int] | None) -> RawExtracts:
+    """``raw`` with the extracts named in ``caps`` cut to their first n rows
+    in source order (for reproducing figures computed from capped extracts).
+    No caps, no change."""
+    if not caps:
+        return raw
+
+    def cut(name: str, df: DataFrame | None) -> DataFrame | None:
+        return source_prefix(df, caps[name], keep_order=True) if df is not None and name in caps else df
+
+    return RawExtracts(patent=cut(PATENT, raw.patent), inventor=cut(INVENTOR, raw.inventor),
+                       assignee=cut(ASSIGNEE, raw.assignee), location=cut(LOCATION, raw.location),
+                       cpc=cut(CPC, raw.cpc), wipo=cut(WIPO, raw.wipo))

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patentscope.operators import curation as cur
 from patentscope.operators.skew import key_load
+from patentscope.operators.dedup import capped
 from patentscope.sources import extracts as ex
 from patentscope.sources import sinks
 
@@ -93,16 +94,18 @@ def load_curated(spark: SparkSession, run_path: str) -> cur.Curated:
 
 def curate_patent_tables(spark: SparkSession, in_dir: str, out_dir: str, fmt: str = "parquet",
                          database: str | None = None, run_id: str | None = None, export_csv: bool = True,
-                         publish: bool = True) -> DataFrame:
+                         publish: bool = True, caps: dict[str, int] | None = None) -> DataFrame:
     """Run curation from the raw extracts in ``in_dir`` into a new run folder
     under ``out_dir``; returns (table_name, row_count) of the four tables.
 
     With ``publish`` the catalog tables ``[database.]patents`` ... are
     repointed at the new folders.  Re-running on the same input gives the
-    same tables in a new folder."""
+    same tables in a new folder.  ``caps`` (extract name -> rows) cuts
+    extracts to their first rows in source order; by default all rows are
+    read."""
     run_id = run_id or sinks.new_run_id()
     run = CurationRun(sinks.run_dir(out_dir, run_id), run_id)
-    raw = ex.read_extracts(spark, in_dir, fmt)
+    raw = capped(ex.read_extracts(spark, in_dir, fmt), caps)
     paths = write_curated(curated_frames(raw), run.path)
     if export_csv:
         for table, export in CSV_EXPORTS.items():

@@ -20,6 +20,7 @@ from patentscope.operators.curation import Curated
 from patentscope.operators.reports import summary_report
 from patentscope.plans.curation import curate_patent_tables, load_curated
 from patentscope.session import checkpoint_dir
+from patentscope.operators.dedup import capped
 from patentscope.sources import extracts as ex
 from patentscope.sources import sinks
 
@@ -65,17 +66,18 @@ def _sort_columns(name: str) -> list:
 
 
 def patent_analysis_reports(spark: SparkSession, in_dir: str, out_dir: str, fmt: str = "parquet",
-                            database: str | None = None, run_id: str | None = None, k: int = 10) -> DataFrame:
+                            database: str | None = None, run_id: str | None = None, k: int = 10,
+                            caps: dict[str, int] | None = None) -> DataFrame:
     """Run the whole batch analysis of the raw extracts in ``in_dir`` into a
     new run folder under ``out_dir``.  Returns (output, rows) for every
     output written; a missing optional technology source (or its column)
-    drops that output."""
+    drops that output.  ``caps`` as in ``curate_patent_tables``."""
     run_id = run_id or sinks.new_run_id()
     out = sinks.run_dir(out_dir, run_id)
-    tables = curate_patent_tables(spark, in_dir, out_dir, fmt, database, run_id, export_csv=True)
+    tables = curate_patent_tables(spark, in_dir, out_dir, fmt, database, run_id, export_csv=True, caps=caps)
     table_rows = {r["table_name"]: r["row_count"] for r in tables.collect()}
     curated = load_curated(spark, out)
-    raw = ex.read_extracts(spark, in_dir, fmt)
+    raw = capped(ex.read_extracts(spark, in_dir, fmt), caps)
     checkpoint_dir(spark)
     results = {name: df.checkpoint() for name, df in {**ranking_results(curated, k),
                                                        **technology_results(raw, k)}.items()}

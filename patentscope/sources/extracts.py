@@ -163,3 +163,4 @@ def read_batch(spark: SparkSession, batch_dir: str, fmt: str = "parquet") -> Raw
 
     return RawExtracts(patent=optional(PATENT), inventor=optional(INVENTOR), assignee=optional(ASSIGNEE),
                        location=optional(LOCATION), cpc=optional(CPC), wipo=optional(WIPO))
+

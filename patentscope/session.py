@@ -50,14 +50,17 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    Reads the setting from the session.  Only when it is unset (a local test
-    session) a fresh private folder is created and registered.
-    """
+    Reads the setting from the session.  Only a local session without one
+    (tests, a laptop) gets a fresh private folder; on a cluster a
+    machine-local folder would not survive the loss of an executor, so the
+    setting is required there."""
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
         configured = tempfile.mkdtemp(prefix="patentscope-ckpt-")
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir()

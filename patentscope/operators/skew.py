@@ -20,10 +20,14 @@ explicitly:
    salt 0 and join as before.  The hot list is broadcast.
 
 The result is exactly the plain join; only the distribution of work changes.
+That is also why the fetched hot lists may be remembered for the session,
+keyed by the load's plan: a stale list can only make the split less even,
+never the answer different.
 """
 
 from __future__ import annotations
 
+from collections import OrderedDict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -37,6 +41,9 @@ ROWS_PER_SALT_CONF = "spark.patentscope.skew.rowsPerSalt"
 DEFAULT_ROWS_PER_SALT = 1_000_000
 # Replication cap of one hot key's small-side rows.
 MAX_SALTS = 4_096
+# Hot lists remembered per session (each at most MAX_HOT_KEYS short rows).
+_HOT_LISTS: OrderedDict = OrderedDict()
+_HOT_LISTS_KEPT = 64
 
 
 def rows_per_salt(df: DataFrame) -> int:
@@ -54,13 +61,27 @@ def key_load(rows: DataFrame, key: str, per_salt: int | None = None, max_hot: in
     return heavy.select(key, salts.alias("_salts"))
 
 
+def hot_list(load: DataFrame) -> list:
+    """The rows of ``load`` (at most ``MAX_HOT_KEYS``), fetched once per
+    session and load plan."""
+    key = (id(load.sparkSession), load.semanticHash())
+    if key in _HOT_LISTS:
+        _HOT_LISTS.move_to_end(key)
+        return _HOT_LISTS[key]
+    rows = load.collect()
+    _HOT_LISTS[key] = rows
+    if len(_HOT_LISTS) > _HOT_LISTS_KEPT:
+        _HOT_LISTS.popitem(last=False)
+    return rows
+
+
 def salted_join(big: DataFrame, small: DataFrame, key: str, load: DataFrame, spread: Sequence[str],
                 how: str = "inner") -> DataFrame:
     """``big.join(small, key, how)`` with the hot keys of ``load`` split.
 
     ``spread`` names columns of ``big`` that vary within a key (their hash
     picks the salt).  ``how`` is 'inner' or 'left'."""
-    hot_rows = load.collect()
+    hot_rows = hot_list(load)
     if not hot_rows:
         return big.join(small, key, how)
     hot = F.broadcast(big.sparkSession.createDataFrame(hot_rows, load.schema))

@@ -78,61 +78,75 @@ def _country_counts(spark, data_dir):
 # --- curation -------------------------------------------------------------
 
 def build_patents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per patent: first-seen title, fixed abstract, strict grant date and its year."""
     return _patents(spark, data_dir)
 
 
 def build_inventors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per inventor: full name and country of the first mention."""
     return _inventors(spark, data_dir)
 
 
 def build_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per assignee: its first-seen organisation name, or 'Unknown'."""
     return _companies(spark, data_dir)
 
 
 def inventor_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (patent_id, inventor_id) pairs of the raw mentions."""
     return cur.inventor_links(_raw(spark, data_dir, ex.INVENTOR))
 
 
 def company_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (patent_id, company_id) pairs of the raw assignee rows."""
     return cur.company_links(_raw(spark, data_dir, ex.ASSIGNEE))
 
 
 def build_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bridge: every inventor of a patent paired with every company of it."""
     return _bridge(spark, data_dir).rows
 
 
 def build_relationships_outer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bridge plus patents with only inventors or only companies, the other side NULL."""
     return cur.build_relationships_outer(cur.inventor_links(_raw(spark, data_dir, ex.INVENTOR)),
                                          cur.company_links(_raw(spark, data_dir, ex.ASSIGNEE)))
 
 
 def location_country_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first-listed country of every location id."""
     return cur.location_country_lookup(_location(spark, data_dir))
 
 
 def source_prefix(spark: SparkSession, data_dir: str, n: int = 100_000) -> DataFrame:
+    """The first n raw patent rows in source order, every column as stored."""
     return _prefix(_raw(spark, data_dir, ex.PATENT), n)
 
 
 # --- rankings -------------------------------------------------------------
 
 def inventor_name_patent_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct bridge patents per inventor name (namesakes merge), every name."""
     return _name_counts(spark, data_dir)
 
 
 def company_name_patent_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct bridge patents per company name, every name."""
     return _company_counts(spark, data_dir)
 
 
 def country_patent_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct bridge patents per known inventor country, every country."""
     return _country_counts(spark, data_dir)
 
 
 def top_inventors(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k inventor names with the most distinct bridge patents."""
     return rk.top_k(_name_counts(spark, data_dir), "patent_count", "name", k)
 
 
 def top_inventors_by_id(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k individual inventors (by id, namesakes apart) with the most bridge patents."""
     counts = rk.inventor_name_counts(_bridge(spark, data_dir), None, by="id")
     top = rk.top_k(counts, "patent_count", "inventor_id", k)
     named = top.join(_inventors(spark, data_dir).select("inventor_id", "name"), "inventor_id")
@@ -140,44 +154,54 @@ def top_inventors_by_id(spark: SparkSession, data_dir: str, k: int = 10) -> Data
 
 
 def top_companies(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k company names with the most distinct bridge patents."""
     return rk.top_k(_company_counts(spark, data_dir), "patent_count", "name", k)
 
 
 def top_countries(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k inventor countries with the most distinct bridge patents."""
     return rk.top_k(_country_counts(spark, data_dir), "patent_count", "country", k)
 
 
 def inventor_share(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Top inventor names with their share of the counts summed over all names."""
     return rk.share_of_all(_name_counts(spark, data_dir), "name", k)
 
 
 def inventor_rank(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Top inventor names with their rank by count, gaps after ties."""
     return rk.rank_with_gaps(_name_counts(spark, data_dir), "name", k)
 
 
 def share_within_top(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Top ten inventor names with their share of the top ten's own total."""
     return rk.share_within_top(_name_counts(spark, data_dir), "name", k)
 
 
 def position_in_top(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Top ten inventor names numbered 1 to 10 in ranking order."""
     return rk.position_in_top(_name_counts(spark, data_dir), "name", k)
 
 
 def top_vs_rest_inventors(spark: SparkSession, data_dir: str, head: int = 5) -> DataFrame:
+    """Patents of the five leading inventor names against all other names."""
     return rk.top_vs_rest(_name_counts(spark, data_dir), "name", head, "Top 5 Inventors", "All Other Inventors")
 
 
 def top_vs_rest_companies(spark: SparkSession, data_dir: str, head: int = 5) -> DataFrame:
+    """Patents of the five leading company names against all other names."""
     return rk.top_vs_rest(_company_counts(spark, data_dir), "name", head, "Top 5 Companies", "All Other Companies")
 
 
 def leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leading inventor name, company name and country, one row each."""
     return rk.leaders([("inventor", _name_counts(spark, data_dir), "name"),
                        ("company", _company_counts(spark, data_dir), "name"),
                        ("country", _country_counts(spark, data_dir), "country")])
 
 
 def top_inventors_per_country(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The k leading inventor names within every known inventor country."""
     bridge, inventors = _bridge(spark, data_dir), _inventors(spark, data_dir)
     known = inventors.where(inventors.country != cur.UNKNOWN)
     rows = rk.inventor_pairs_with(bridge, known, ["country", "name"])
@@ -186,6 +210,7 @@ def top_inventors_per_country(spark: SparkSession, data_dir: str, k: int = 5) ->
 
 
 def company_inventor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct inventors and distinct patents of every company name in the bridge."""
     bridge, companies = _bridge(spark, data_dir), _companies(spark, data_dir)
     names = rk.company_pairs_with(bridge, companies).select("patent_id", "name").distinct()
     per_inventor = (names.join(bridge.inventor_patents, "patent_id").select("name", "inventor_id").distinct()
@@ -195,6 +220,7 @@ def company_inventor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def company_country_patents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct bridge patents per company name and inventor country."""
     bridge, companies = _bridge(spark, data_dir), _companies(spark, data_dir)
     names = rk.company_pairs_with(bridge, companies).select(
         "patent_id", F.col("name").alias("company_name")).distinct()
@@ -206,82 +232,101 @@ def company_country_patents(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- trends ---------------------------------------------------------------
 
 def yearly_trends(spark: SparkSession, data_dir: str, after: int = 2000, through: int = 2025) -> DataFrame:
+    """Patents granted per year, after ``after`` through ``through``."""
     return tr.yearly_counts(_patent_dates(spark, data_dir), after, through)
 
 
 def yearly_series(spark: SparkSession, data_dir: str, after: int = 2000) -> DataFrame:
+    """Patents granted per year after ``after``, no upper bound."""
     return tr.yearly_counts(_patent_dates(spark, data_dir), after, None)
 
 
 def cumulative_patents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running total of patents per year after 2000."""
     return tr.cumulative_patents(yearly_series(spark, data_dir))
 
 
 def yoy_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percent change in patents from each listed year to the next."""
     return tr.yoy_growth(yearly_series(spark, data_dir))
 
 
 def latest_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The growth figure of the latest listed year."""
     return tr.latest_growth(yearly_series(spark, data_dir))
 
 
 def recent_years(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The last n years of the 2001-2025 trend, oldest first."""
     return tr.recent_years(yearly_trends(spark, data_dir), n)
 
 
 def grants_per_issue_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patents per valid grant date: the weekly issue calendar."""
     return tr.grants_per_issue_date(_patent_dates(spark, data_dir))
 
 
 def country_yearly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct patents per known inventor country and grant year."""
     return tr.country_yearly_trends(_bridge(spark, data_dir), _inventors(spark, data_dir),
                                     _patent_dates(spark, data_dir))
 
 
 def company_yearly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct patents per company name and grant year."""
     return tr.company_yearly_trends(_bridge(spark, data_dir), _companies(spark, data_dir),
                                     _patent_dates(spark, data_dir))
 
 
 def team_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patents per grant year and number of distinct inventors."""
     return tr.team_size_distribution(_patent_dates(spark, data_dir), inventor_links(spark, data_dir))
 
 
 def inventor_career_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last grant year, patents and active years of every inventor."""
     return tr.inventor_career_span(inventor_links(spark, data_dir), _patent_dates(spark, data_dir))
 
 
 # --- technology -------------------------------------------------------------
 
 def cpc_section_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classification rows per CPC section (rows, not patents)."""
     return tech.cpc_section_counts(_raw(spark, data_dir, ex.CPC))
 
 
 def cpc_section_patent_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct patents per CPC section."""
     return tech.cpc_section_patent_counts(_raw(spark, data_dir, ex.CPC))
 
 
 def cpc_section_yearly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct patents per CPC section and grant year."""
     return tech.cpc_section_yearly_trends(_raw(spark, data_dir, ex.CPC), _patent_dates(spark, data_dir))
 
 
 def wipo_top_fields(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k technology fields with the most classification rows."""
     return tech.wipo_top_fields(_raw(spark, data_dir, ex.WIPO), k)
 
 
 def wipo_field_patent_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct patents per technology field, every field."""
     return tech.wipo_field_patent_counts(_raw(spark, data_dir, ex.WIPO))
 
 
 def wipo_sector_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct patents and classification rows per technology sector."""
     return tech.wipo_sector_counts(_raw(spark, data_dir, ex.WIPO))
 
 
 def country_cpc_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct patents per known inventor country and CPC section."""
     return tech.country_cpc_matrix(_bridge(spark, data_dir), _inventors(spark, data_dir), _raw(spark, data_dir, ex.CPC))
 
 
 def top_companies_per_cpc_section(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The k leading company names within every CPC section."""
     return tech.top_companies_per_cpc_section(_bridge(spark, data_dir), _companies(spark, data_dir),
                                               _raw(spark, data_dir, ex.CPC), k)
 
@@ -289,57 +334,70 @@ def top_companies_per_cpc_section(spark: SparkSession, data_dir: str, k: int = 5
 # --- distributions ----------------------------------------------------------
 
 def country_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of known inventor countries with bridge patents."""
     return dist.distinct_count(_country_counts(spark, data_dir), "countries")
 
 
 def country_intensity(spark: SparkSession, data_dir: str, k: int = 30) -> DataFrame:
+    """Leading countries with their counts scaled to 0..1 by the largest."""
     return dist.country_intensity(_country_counts(spark, data_dir), k)
 
 
 def country_share(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """Leading countries with their share of the leading countries' total."""
     return dist.country_share(_country_counts(spark, data_dir), k)
 
 
 def country_rollup(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Leading countries as leaves under one summing root, for a hierarchy chart."""
     return dist.country_rollup(_country_counts(spark, data_dir), k)
 
 
 def inventor_count_histogram(spark: SparkSession, data_dir: str, max_bins: int = 20) -> DataFrame:
+    """Inventor names per equal-width bin of their patent counts."""
     return dist.count_histogram(dist.materialized_frequencies(_name_counts(spark, data_dir)), max_bins)
 
 
 def inventor_count_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartiles, whiskers and outliers of patents per inventor name."""
     return dist.box_stats(dist.materialized_frequencies(_name_counts(spark, data_dir)))
 
 
 def company_count_density(spark: SparkSession, data_dir: str, points: int = 50) -> DataFrame:
+    """Kernel density of patents per company name on an even grid."""
     return dist.count_density(dist.materialized_frequencies(_company_counts(spark, data_dir)), points)
 
 
 def concentration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cumulative share of all counts held by inventor names, smallest first."""
     return dist.concentration_curve(dist.materialized_frequencies(_name_counts(spark, data_dir)))
 
 
 def entity_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of the curated patents, inventors and companies."""
     return rk.entity_totals(_patent_dates(spark, data_dir), _inventors(spark, data_dir), _companies(spark, data_dir))
 
 
 # --- approximate ------------------------------------------------------------
 
 def approx_entity_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct patents, inventors, companies and locations (sketches)."""
     return apx.approx_entity_totals(_raw(spark, data_dir, ex.PATENT), _raw(spark, data_dir, ex.INVENTOR),
                                     _raw(spark, data_dir, ex.ASSIGNEE), _raw(spark, data_dir, ex.LOCATION))
 
 
 def approx_country_patent_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct bridge patents per known inventor country."""
     return apx.approx_country_counts(_bridge(spark, data_dir), _inventors(spark, data_dir))
 
 
 def approx_inventor_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartiles of patents per inventor name."""
     return dist.approx_quartiles(_name_counts(spark, data_dir))
 
 
 def approx_top_inventors(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Leading inventor names by approximate distinct patents."""
     return apx.approx_top_names(_bridge(spark, data_dir), _inventors(spark, data_dir), k)
 
 
@@ -358,16 +416,19 @@ def capped_top_inventors(spark: SparkSession, data_dir: str, k: int = 10, invent
 # --- details and audits -----------------------------------------------------
 
 def patent_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bridge row of a curated patent with its title and both names."""
     bridge = _bridge(spark, data_dir)
     return rk.patent_details(bridge.rows, _patents(spark, data_dir), _inventors(spark, data_dir),
                              _companies(spark, data_dir), bridge.inventor_load, bridge.company_load)
 
 
 def patent_details_preview(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Any n rows of ``patent_details``."""
     return patent_details(spark, data_dir).limit(n)
 
 
 def audit_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bridge rows whose patent, inventor or company is not curated, per key."""
     inv = _raw(spark, data_dir, ex.INVENTOR)
     asg = _raw(spark, data_dir, ex.ASSIGNEE)
     return aud.audit_foreign_keys(cur.inventor_links(inv), cur.company_links(asg), _patents(spark, data_dir),
@@ -375,6 +436,7 @@ def audit_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null and repeated keys in the raw sources of every curated table."""
     return aud.audit_primary_keys([
         ("patents", _raw(spark, data_dir, ex.PATENT), "patent_id"),
         ("inventors", _raw(spark, data_dir, ex.INVENTOR), "inventor_id"),
@@ -389,26 +451,31 @@ def validate_raw_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inventor_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inventors whose mentions spell the full name in several ways."""
     return aud.inventor_name_conflicts(_raw(spark, data_dir, ex.INVENTOR))
 
 
 def location_country_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Locations listed with several countries, and the one kept."""
     return aud.location_country_conflicts(_raw(spark, data_dir, ex.LOCATION))
 
 
 # --- networks ---------------------------------------------------------------
 
 def coinventor_pairs(spark: SparkSession, data_dir: str, min_shared: int = 2) -> DataFrame:
+    """Pairs of inventors sharing at least ``min_shared`` patents."""
     pairs = net.shared_pairs(inventor_links(spark, data_dir), "inventor_id", min_shared)
     return pairs.select(F.col("a").alias("inventor_id_a"), F.col("b").alias("inventor_id_b"), "shared_patents")
 
 
 def company_coassignment_pairs(spark: SparkSession, data_dir: str, min_shared: int = 1) -> DataFrame:
+    """Pairs of companies owning patents together."""
     pairs = net.shared_pairs(company_links(spark, data_dir), "company_id", min_shared)
     return pairs.select(F.col("a").alias("company_id_a"), F.col("b").alias("company_id_b"), "shared_patents")
 
 
 def inventor_collaboration_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected networks of inventors linked through shared patents."""
     return net.connected_components(inventor_links(spark, data_dir), "inventor_id")
 
 
@@ -470,21 +537,26 @@ def wipo_field_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- further breakdowns -------------------------------------------------------
 
 def patent_type_yearly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patents per patent type and grant year."""
     return tr.patent_type_yearly_counts(_raw(spark, data_dir, ex.PATENT))
 
 
 def withdrawn_patents_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Withdrawn patents per grant year and their share."""
     return tr.withdrawn_per_year(_raw(spark, data_dir, ex.PATENT))
 
 
 def assignee_type_patent_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies and distinct bridge patents per owner kind."""
     return rk.owner_kind_counts(_bridge(spark, data_dir), _raw(spark, data_dir, ex.ASSIGNEE))
 
 
 def cpc_section_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patents classified in both of two CPC sections, per pair."""
     return tech.cpc_section_pairs(_raw(spark, data_dir, ex.CPC))
 
 
 def inventor_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inventors whose mentions name locations in several countries."""
     return aud.inventor_relocations(_raw(spark, data_dir, ex.INVENTOR), _raw(spark, data_dir, ex.LOCATION),
                                     _inventors(spark, data_dir))

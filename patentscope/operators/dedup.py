@@ -42,7 +42,7 @@ def source_prefix(df: DataFrame, n: int, keep_order: bool = False) -> DataFrame:
     """
     data_cols = df.columns if keep_order else [c for c in df.columns if c != SEQ]
     if dict(df.dtypes)[SEQ] != "bigint":
-        return df.orderBy(SEQ).limit(n).select(*data_cols)
+        return _text_prefix(df, n, data_cols)
     per_file = df.groupBy(F.shiftright(F.col(SEQ), FILE_SHIFT).alias("file_rank")).agg(F.count("*").alias("rows"))
     before = F.coalesce(F.sum("rows").over(Window.orderBy("file_rank").rowsBetween(Window.unboundedPreceding, -1)),
                         F.lit(0))
@@ -54,6 +54,25 @@ def source_prefix(df: DataFrame, n: int, keep_order: bool = False) -> DataFrame:
     return df.where(cut.isNull() | (F.col(SEQ) < cut)).select(*data_cols)
 
 
+def _text_prefix(df: DataFrame, n: int, data_cols: list[str]) -> DataFrame:
+    """``source_prefix`` for text sources, whose position is (file rank,
+    split start, position in the task).  Rows of one split are read by one
+    task in order, so their positions are consecutive: per-split counts and
+    first positions (one row per split) locate the split holding row n and
+    the position in it, and the prefix is again a plain filter."""
+    seq = F.col(SEQ)
+    splits = df.groupBy(seq["_file_rank"].alias("f"), seq["_block"].alias("b")).agg(
+        F.count("*").alias("rows"), F.min(seq["_pos"]).alias("p0"))
+    before = F.coalesce(F.sum("rows").over(Window.orderBy("f", "b").rowsBetween(Window.unboundedPreceding, -1)),
+                        F.lit(0))
+    bounds = splits.select("f", "b", "rows", "p0", before.alias("before"))
+    cut_row = bounds.where((F.col("before") < n) & (F.col("before") + F.col("rows") >= n)).select(
+        F.struct(F.col("f").alias("_file_rank"), F.col("b").alias("_block"),
+                 (F.col("p0") + (F.lit(n) - F.col("before"))).alias("_pos")).alias("cut"))
+    cut = cut_row.scalar()
+    return df.where(cut.isNull() | (seq < cut)).select(*data_cols)
+
+
 def capped(raw: RawExtracts, caps: dict[str, int] | None) -> RawExtracts:
     """``raw`` with the extracts named in ``caps`` cut to their first n rows
     in source order (for reproducing figures computed from capped extracts).

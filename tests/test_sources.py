@@ -5,6 +5,7 @@ order, and the optional sources."""
 import pytest
 
 from patentscope.operators import curation as cur
+from patentscope.operators.dedup import source_prefix
 from patentscope.sources import extracts as ex
 
 # Invented rows.  The second title holds a quoted tab, doubled quotes and a
@@ -55,3 +56,17 @@ def test_optional_sources_and_positional_names(spark, tsv_dir):
     assert {tuple(r) for r in cur.build_companies(assignees).collect()} == {("a1", "Unknown")}
     # The second column of this extract happens to be the id itself.
     assert {tuple(r) for r in cur.build_companies(assignees, positional_fallback=True).collect()} == {("a1", "a1")}
+
+
+@pytest.mark.parametrize("n", [1, 4, 7, 50])
+def test_tsv_prefix_is_the_first_rows_across_files(spark, tmp_path, n):
+    folder = tmp_path / f"{ex.PATENT}.tsv"
+    folder.mkdir()
+    # Invented rows spread over three files; path order b < c < d.
+    files = {"c.tsv": ["c1", "c2", "c3"], "b.tsv": ["b1", "b2"], "d.tsv": ["d1", "d2", "d3", "d4"]}
+    for name, ids in files.items():
+        (folder / name).write_text("patent_id\tpatent_title\n" + "".join(f"{i}\tT\n" for i in ids), encoding="utf-8")
+    raw = ex.read_one(spark, str(tmp_path), ex.PATENT, "tsv")
+    got = sorted(r["patent_id"] for r in source_prefix(raw.repartition(3), n).collect())
+    everything = ["b1", "b2", "c1", "c2", "c3", "d1", "d2", "d3", "d4"]
+    assert got == sorted(everything[:n])

@@ -37,8 +37,8 @@ def source_prefix(df: DataFrame, n: int, keep_order: bool = False) -> DataFrame:
     With a Parquet ``_seq`` (file rank in the high bits, row position in the
     low bits) the prefix is a plain filter ``_seq < cut``: per-file row counts
     (one row per file) locate the file holding row ``n`` and the position in
-    it, and no row is funnelled through a single task.  Other sources fall
-    back to an ordered limit.  ``keep_order`` keeps the ``_seq`` column.
+    it, and no row is funnelled through a single task.  Text sources are cut
+    the same way per file split.  ``keep_order`` keeps the ``_seq`` column.
     """
     data_cols = df.columns if keep_order else [c for c in df.columns if c != SEQ]
     if dict(df.dtypes)[SEQ] != "bigint":

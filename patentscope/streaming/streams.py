@@ -63,10 +63,20 @@ def _first_row_year(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSta
         for _ in batches:
             pass
         return
-    rows = pd.concat(list(batches), ignore_index=True)
-    first = rows.sort_values(["_file", "_row"], kind="stable").iloc[0]
+    # The rows arrive in chunks; only the earliest row so far is kept, so a
+    # patent with very many rows never sits in memory at once.
+    best = None
+    for chunk in batches:
+        if chunk.empty:
+            continue
+        row = chunk.sort_values(["_file", "_row"], kind="stable").iloc[0]
+        candidate = (row["_file"], int(row["_row"]), int(row["year"]))
+        if best is None or candidate[:2] < best[:2]:
+            best = candidate
+    if best is None:
+        return
     state.update((True,))
-    yield pd.DataFrame({"patent_id": [key[0]], "year": [int(first["year"])]})
+    yield pd.DataFrame({"patent_id": [key[0]], "year": [best[2]]})
 
 
 def first_patent_years(patent_stream: DataFrame) -> DataFrame:

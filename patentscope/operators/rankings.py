@@ -189,3 +189,41 @@ def owner_kind_counts(bridge: Bridge, raw_assignee: DataFrame) -> DataFrame:
     rows = company_pairs_with(bridge, kinds, ["assignee_type"])
     return rows.groupBy("assignee_type").agg(F.count_distinct("company_id").alias("companies"),
                                              F.count_distinct("patent_id").alias("patent_count"))
+
+
+
+BRIDGE_SCHEMA = "patent_id string, inventor_id string, company_id string"
+DETAILS_SCHEMA = "patent_id string, title string, inventor_name string, company_name string"
+
+
+def details_preview(relationships: DataFrame, patents: DataFrame, inventors: DataFrame, companies: DataFrame,
+                    n: int = 10, max_candidates: int = 100_000) -> DataFrame:
+    """Any ``min(n, N)`` rows of ``patent_details`` (N its row count)
+    without joining the whole bridge.
+
+    A few bridge rows are fetched (``limit`` reads only the splits it needs)
+    and joined to titles and names; the lookups are restricted to the fetched
+    ids by broadcast semi-joins (at most ``max_candidates`` ids, so the
+    broadcast is bounded).
+    When too few rows survive, four times as many are fetched; beyond
+    ``max_candidates`` the full join is cut instead, so no more than that many
+    rows ever reach the driver."""
+    spark = relationships.sparkSession
+
+    def only(df: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+        return df.join(F.broadcast(ids.select(key).distinct()), key, "left_semi")
+
+    wanted = 4 * n
+    while wanted <= max_candidates:
+        rows = relationships.select("patent_id", "inventor_id", "company_id").limit(wanted).collect()
+        candidates = spark.createDataFrame(rows, BRIDGE_SCHEMA)
+        titles = only(patents, candidates, "patent_id").select("patent_id", "title")
+        names = only(inventors, candidates, "inventor_id").select("inventor_id", F.col("name").alias("inventor_name"))
+        owners = only(companies, candidates, "company_id").select("company_id", F.col("name").alias("company_name"))
+        details = (candidates.join(titles, "patent_id").join(names, "inventor_id").join(owners, "company_id")
+                   .select("patent_id", "title", "inventor_name", "company_name"))
+        kept = details.limit(n).collect()
+        if len(kept) >= n or len(rows) < wanted:
+            return spark.createDataFrame(kept, DETAILS_SCHEMA)
+        wanted *= 4
+    return patent_details(relationships, patents, inventors, companies).limit(n)

@@ -40,7 +40,6 @@ def dashboard_frames(curated: Curated, counts: dict[str, DataFrame], k: int = DA
     names, companies, countries, series = (counts[c] for c in ("names", "companies", "countries", "series"))
     name_freq = dist.count_frequencies(names)
     company_freq = dist.count_frequencies(companies)
-    details = rk.patent_details(curated.relationships, curated.patents, curated.inventors, curated.companies)
     return {
         "top_inventors": rk.top_k(names, "patent_count", "name", k),
         "top_companies": rk.top_k(companies, "patent_count", "name", k),
@@ -59,7 +58,8 @@ def dashboard_frames(curated: Curated, counts: dict[str, DataFrame], k: int = DA
         "concentration_curve": dist.concentration_curve(name_freq),
         "share_within_top": rk.share_within_top(names, "name", 10),
         "position_in_top": rk.position_in_top(names, "name", 10),
-        "patent_details_preview": details.limit(10),
+        "patent_details_preview": rk.details_preview(curated.relationships, curated.patents, curated.inventors,
+                                                     curated.companies, 10),
     }
 
 

@@ -31,12 +31,12 @@ def ranking_results(curated: Curated, k: int = 10) -> dict[str, DataFrame]:
     name_counts = rk.inventor_name_counts(curated.bridge, curated.inventors)
     company_counts = rk.company_name_counts(curated.bridge, curated.companies)
     country_counts = rk.country_counts(curated.bridge, curated.inventors)
-    details = rk.patent_details(curated.relationships, curated.patents, curated.inventors, curated.companies)
     return {
         "top_inventors": rk.top_k(name_counts, "patent_count", "name", k),
         "top_companies": rk.top_k(company_counts, "patent_count", "name", k),
         "country_trends": rk.top_k(country_counts, "patent_count", "country", k),
-        "join_results": details.limit(10),
+        "join_results": rk.details_preview(curated.relationships, curated.patents, curated.inventors,
+                                           curated.companies, 10),
         "yearly_trends": tr.yearly_counts(curated.patents, 2000, 2025),
     }
 

@@ -424,7 +424,8 @@ def patent_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def patent_details_preview(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Any n rows of ``patent_details``."""
-    return patent_details(spark, data_dir).limit(n)
+    return rk.details_preview(_bridge(spark, data_dir).rows, _patents(spark, data_dir), _inventors(spark, data_dir),
+                              _companies(spark, data_dir), n)
 
 
 def audit_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:

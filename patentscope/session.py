@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for.  Adaptive execution re-plans joins at run
 # time (broadcasting a side only once its measured size is known), coalesces
@@ -64,3 +65,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
         configured = tempfile.mkdtemp(prefix="patentscope-ckpt-")
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir()
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and read back from the shared checkpoint folder,
+    so a lost executor costs neither the rows nor their lineage.
+
+    Written as Parquet rather than with ``DataFrame.checkpoint``: a checkpoint
+    carries along the orderings and constraints Spark derived for its columns,
+    and in a loop that joins each round's table with the next these multiply
+    until planning takes longer than the work.  A table read back also has
+    known sizes, so small ones are broadcast."""
+    path = f"{checkpoint_dir(df.sparkSession)}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -37,8 +37,8 @@ CLOSED, LETTERS, NUMBERS, OTHERS, BLANKS, JOINED, ONE_LEFT, TWO_LEFT = range(8)
 STATES = 8
 # White space other than the plain space, as Unicode defines it.
 WHITE = [*range(9, 14), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
-CHARS_AT_ONCE = 1 << 20
-CACHED_PIECES = 1_000_000
+CHARS_AT_ONCE = 1 << 19
+CACHED_PIECES = 200_000
 LONG_PIECE = 100
 NO_PAIR = 1 << 40
 

@@ -1,39 +1,42 @@
 """Approximate counts for very large inputs.
 
-``approx_count_distinct`` (HyperLogLog++) keeps a fixed-size sketch per
-group instead of a set of ids, and merges sketches map-side.  The relative
-standard deviation ``rsd`` sets the sketch size (about 2**(2 log2(1.106 /
-rsd)) six-bit registers per group).
+A HyperLogLog sketch of bounded size per group takes the place of a set of ids,
+and sketches merge map-side.  Totals and leading names use sketches with 2**17
+registers, whose error stays well below one percent; the many country groups use
+smaller ones, set by their relative standard deviation ``rsd``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patentscope.operators.curation import Bridge
 from patentscope.operators.rankings import inventor_countries, inventor_pairs_with, top_k
 
-# Sketch precision.  rsd 0.01 means 2**14 registers (about 12 KB per group);
+SKETCH_BITS = 17
+# Precision of the country groups.  rsd 0.01 means 2**14 registers (about 12 KB per group);
 # below about 2.5 * 2**14 distinct values HyperLogLog++ switches to linear
 # counting, which is nearly exact.  Smaller rsd values make Spark generate an
 # aggregation buffer of thousands of fields and cost more than they save.
-TOTALS_RSD = 0.01
 GROUP_RSD = 0.01
 
 
-def approx_distinct_ids(raw: DataFrame, key: str, alias: str, rsd: float = TOTALS_RSD) -> DataFrame:
-    return raw.agg(F.approx_count_distinct(F.col(key).cast("string"), rsd).alias(alias))
+def _distinct(value: Column) -> Column:
+    return F.hll_sketch_estimate(F.hll_sketch_agg(value, F.lit(SKETCH_BITS)))
 
 
-def approx_entity_totals(patent: DataFrame, inventor: DataFrame, assignee: DataFrame, location: DataFrame,
-                         rsd: float = TOTALS_RSD) -> DataFrame:
+def approx_distinct_ids(raw: DataFrame, key: str, alias: str) -> DataFrame:
+    return raw.agg(_distinct(F.col(key).cast("string")).alias(alias))
+
+
+def approx_entity_totals(patent: DataFrame, inventor: DataFrame, assignee: DataFrame, location: DataFrame) -> DataFrame:
     """Approximate distinct patents, inventors, companies and locations, one
     row; each total is a one-sketch scalar subquery over its extract."""
     parts = [(patent, "patent_id", "patents"), (inventor, "inventor_id", "inventors"),
              (assignee, "assignee_id", "companies"), (location, "location_id", "locations")]
     spark = patent.sparkSession
-    return spark.range(1).select(*[approx_distinct_ids(raw, key, alias, rsd).scalar().alias(alias)
+    return spark.range(1).select(*[approx_distinct_ids(raw, key, alias).scalar().alias(alias)
                                    for raw, key, alias in parts])
 
 
@@ -43,7 +46,7 @@ def approx_country_counts(bridge: Bridge, inventors: DataFrame, rsd: float = GRO
             .agg(F.approx_count_distinct("patent_id", rsd).alias("patent_count")))
 
 
-def approx_top_names(bridge: Bridge, inventors: DataFrame, k: int = 10, rsd: float = GROUP_RSD,
+def approx_top_names(bridge: Bridge, inventors: DataFrame, k: int = 10,
                      slack: float = 0.9) -> DataFrame:
     """Leading inventor names by approximate distinct patents.
 
@@ -59,5 +62,5 @@ def approx_top_names(bridge: Bridge, inventors: DataFrame, k: int = 10, rsd: flo
     kth_lower = (bounds.orderBy(F.desc("lower")).limit(k).agg(F.min("lower").alias("v"))).scalar()
     candidates = bounds.where(F.col("upper") >= F.lit(slack) * kth_lower).select("name")
     pairs = inventor_pairs_with(bridge, inventors, ["name"]).join(candidates, "name", "left_semi")
-    counts = pairs.groupBy("name").agg(F.approx_count_distinct("patent_id", rsd).alias("patent_count"))
+    counts = pairs.groupBy("name").agg(_distinct(F.col("patent_id")).alias("patent_count"))
     return top_k(counts, "patent_count", "name", k)

@@ -114,7 +114,10 @@ def build_inventors(raw_inventor: DataFrame, raw_location: DataFrame | None) ->
     # Left join on the location; a metropolitan location holding a large
     # share of the inventors is split across tasks.
     load = key_load(raw_inventor.select(_text(raw_inventor, "location_id").alias("location_id")), "location_id")
-    joined = salted_join(first, lookup, "location_id", load, ["inventor_id"], "left")
+    # Inventors without a location match none; a key of their own keeps them
+    # from meeting in one task.
+    spread = first.withColumn("location_id", F.coalesce("location_id", F.concat(F.lit("\0"), "inventor_id")))
+    joined = salted_join(spread, lookup, "location_id", load, ["inventor_id"], "left")
     return joined.select("inventor_id", "name", F.coalesce("country", F.lit(UNKNOWN)).alias("country"))
 
 

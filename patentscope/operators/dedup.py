@@ -7,9 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from patentscope.sources.extracts import (
-    ASSIGNEE, CPC, FILE_SHIFT, INVENTOR, LOCATION, PATENT, SEQ, WIPO, RawExtracts,
-)
+from patentscope.sources.extracts import FILE_SHIFT, SEQ
 
 
 def first_by_key(df: DataFrame, keys: Sequence[str], columns: Sequence[str], order: str = SEQ) -> DataFrame:
@@ -41,6 +39,8 @@ def source_prefix(df: DataFrame, n: int, keep_order: bool = False) -> DataFrame:
     the same way per file split.  ``keep_order`` keeps the ``_seq`` column.
     """
     data_cols = df.columns if keep_order else [c for c in df.columns if c != SEQ]
+    if n < 1:
+        return df.select(*data_cols).limit(0)
     if dict(df.dtypes)[SEQ] != "bigint":
         return _text_prefix(df, n, data_cols)
     per_file = df.groupBy(F.shiftright(F.col(SEQ), FILE_SHIFT).alias("file_rank")).agg(F.count("*").alias("rows"))
@@ -71,18 +71,3 @@ def _text_prefix(df: DataFrame, n: int, data_cols: list[str]) -> DataFrame:
                  (F.col("p0") + (F.lit(n) - F.col("before"))).alias("_pos")).alias("cut"))
     cut = cut_row.scalar()
     return df.where(cut.isNull() | (seq < cut)).select(*data_cols)
-
-
-def capped(raw: RawExtracts, caps: dict[str, int] | None) -> RawExtracts:
-    """``raw`` with the extracts named in ``caps`` cut to their first n rows
-    in source order (for reproducing figures computed from capped extracts).
-    No caps, no change."""
-    if not caps:
-        return raw
-
-    def cut(name: str, df: DataFrame | None) -> DataFrame | None:
-        return source_prefix(df, caps[name], keep_order=True) if df is not None and name in caps else df
-
-    return RawExtracts(patent=cut(PATENT, raw.patent), inventor=cut(INVENTOR, raw.inventor),
-                       assignee=cut(ASSIGNEE, raw.assignee), location=cut(LOCATION, raw.location),
-                       cpc=cut(CPC, raw.cpc), wipo=cut(WIPO, raw.wipo))

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patentscope.operators.skew import key_load, salted_join
-from patentscope.session import checkpoint_dir
+from patentscope.operators.components import component_labels
+from patentscope.session import checkpointed
 
 # Patents with more members than this are "heavy": their pairs are not
 # enumerated wholesale, only those that are also linked through another
@@ -54,35 +54,16 @@ def shared_pairs(links: DataFrame, member: str, min_shared: int = 2, heavy: int
     return both.select("a", "b", total.alias("shared_patents")).where(F.col("shared_patents") >= min_shared)
 
 
-def connected_components(links: DataFrame, member: str, max_iterations: int = 100) -> DataFrame:
+def connected_components(links: DataFrame, member: str) -> DataFrame:
     """Connected components of members joined through shared patents.
 
-    Min-label propagation over the bipartite member-patent graph with one
-    pointer-jumping step per round (a member adopts its label's label), so
-    long chains converge in far fewer rounds than their length.  Each round
-    is checkpointed to the cluster's checkpoint folder to cut lineage.
-    Returns (member, component_id = smallest member id, component_size)."""
-    spark = links.sparkSession
-    checkpoint_dir(spark)
-    edges = links.select("patent_id", F.col(member).alias("m")).distinct().checkpoint()
-    # Members on very many patents are split across tasks in every round;
-    # the bounded list of them is found once.
-    load = key_load(edges, "m").checkpoint()
-    labels = edges.select("m").distinct().select("m", F.col("m").alias("label"))
-    for _ in range(max_iterations):
-        patent_label = salted_join(edges, labels, "m", load, ["patent_id"]).groupBy("patent_id").agg(
-            F.min("label").alias("pl"))
-        spread = edges.join(patent_label, "patent_id").groupBy("m").agg(F.min("pl").alias("label"))
-        jump = spread.alias("s").join(spread.select(F.col("m").alias("label"), F.col("label").alias("ll")),
-                                      "label", "left")
-        new_labels = jump.select("m", F.least("label", F.coalesce("ll", "label")).alias("label")).checkpoint()
-        changed = new_labels.join(labels.withColumnRenamed("label", "old"), "m").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = new_labels
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_iterations} rounds")
-    sizes = labels.groupBy("label").agg(F.count("*").alias("component_size"))
-    return labels.join(sizes, "label").select(F.col("m").alias(member), F.col("label").alias("component_id"),
-                                              "component_size")
+    Each patent links its members to its smallest one, so a patent adds one edge
+    per member and not one per pair; see ``components`` for the search.  Returns
+    (member, component_id = smallest member id, component_size)."""
+    pairs = checkpointed(links.select("patent_id", F.col(member).alias("m")).distinct())
+    smallest = checkpointed(pairs.groupBy("patent_id").agg(F.min("m").alias("first")))
+    labels = component_labels(pairs.join(smallest, "patent_id").select("m", "first"))
+    alone = pairs.select(F.col("m").alias("node")).distinct().join(labels, "node", "left")
+    found = checkpointed(alone.select("node", F.coalesce("component", "node").alias("component_id")))
+    sizes = checkpointed(found.groupBy("component_id").agg(F.count("*").alias("component_size")))
+    return found.join(sizes, "component_id").select(F.col("node").alias(member), "component_id", "component_size")

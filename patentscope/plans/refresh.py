@@ -20,19 +20,19 @@ A batch is merged once its commit marker (``commits/batch=<n>``) is
 written, which is its last step.  Readers see only committed batches, so the
 tables stay consistent while a batch is being merged.  A stopped run is
 simply run again: the unfinished batch is redone, skipping the tables whose
-rows for it were already committed, and computing new rows only against
-earlier batches -- so nothing is lost or repeated.  After the last batch the
+rows for it were finished (see ``sources.batches``), and computing new rows only
+against earlier batches -- so nothing is lost or repeated.  After the last batch the
 tables equal a full curation of all rows.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patentscope.operators import curation as cur
 from patentscope.sources import extracts as ex
+from patentscope.sources.batches import BatchTable, read_written
 
 STATE_SCHEMAS = {
     "patents": cur.PATENTS_SCHEMA,
@@ -61,18 +61,14 @@ class RefreshState:
 
     def committed(self) -> list[tuple[int, str]]:
         """(batch number, source) of every merged batch, in order."""
-        try:
-            rows = self.spark.read.schema("source string, batch int").parquet(self._path(COMMITS)).collect()
-        except AnalysisException:
-            return []
+        rows = read_written(self.spark, self._path(COMMITS), "source string, batch int").collect()
         return sorted((r["batch"], r["source"]) for r in rows)
 
+    def _stored(self, name: str) -> BatchTable:
+        return BatchTable(self._path(name), STATE_SCHEMAS[name], "batch")
+
     def _all(self, name: str) -> DataFrame:
-        schema = STATE_SCHEMAS[name] + ", batch int"
-        try:
-            return self.spark.read.schema(schema).parquet(self._path(name))
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
+        return self._stored(name).read(self.spark)
 
     def table(self, name: str, before: int | None = None) -> DataFrame:
         """A state table over committed batches (or batches below ``before``).
@@ -84,20 +80,11 @@ class RefreshState:
         """The rows one batch added to ``name``."""
         return self._all(name).where(F.col("batch") == batch).drop("batch")
 
-    def _written(self, name: str, batch: int) -> bool:
-        try:
-            folder = f"{self._path(name)}/batch={batch}"
-            return len(self.spark.read.schema(STATE_SCHEMAS[name]).parquet(folder).inputFiles()) > 0
-        except AnalysisException:
-            return False
-
     def append(self, name: str, batch: int, rows: DataFrame) -> None:
-        """Add this batch's new rows of ``name`` unless they are already
-        committed (a redone batch)."""
-        if self._written(name, batch):
-            return
+        """Add this batch's new rows of ``name`` unless an earlier run of the
+        batch finished writing them."""
         cols = [c.split()[0] for c in STATE_SCHEMAS[name].split(", ")]
-        rows.select(*cols).write.mode("append").parquet(f"{self._path(name)}/batch={batch}")
+        self._stored(name).write(rows.select(*cols), batch)
 
     def commit(self, batch: int, source: str) -> None:
         marker = self.spark.createDataFrame([(source,)], "source string")

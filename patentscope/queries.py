@@ -28,7 +28,7 @@ from patentscope.plans import dashboard as dash_job
 from patentscope.plans import field_classifier as clf
 from patentscope.plans import reports as rep_job
 from patentscope.plans import validation as val_job
-from patentscope.session import checkpoint_dir
+from patentscope.session import checkpoint_dir, checkpointed
 from patentscope.sources import extracts as ex
 from patentscope.sources import sinks
 
@@ -50,6 +50,12 @@ def _inventors(spark: SparkSession, data_dir: str) -> DataFrame:
     return cur.build_inventors(_raw(spark, data_dir, ex.INVENTOR), _location(spark, data_dir))
 
 
+def _inventor_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curated inventors without countries, for the queries that need none: they
+    read no locations."""
+    return cur.inventor_firsts(_raw(spark, data_dir, ex.INVENTOR)).select("inventor_id", "name")
+
+
 def _companies(spark: SparkSession, data_dir: str) -> DataFrame:
     return cur.build_companies(_raw(spark, data_dir, ex.ASSIGNEE))
 
@@ -64,7 +70,7 @@ def _patent_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _name_counts(spark, data_dir):
-    return rk.inventor_name_counts(_bridge(spark, data_dir), _inventors(spark, data_dir))
+    return rk.inventor_name_counts(_bridge(spark, data_dir), _inventor_names(spark, data_dir))
 
 
 def _company_counts(spark, data_dir):
@@ -149,7 +155,7 @@ def top_inventors_by_id(spark: SparkSession, data_dir: str, k: int = 10) -> Data
     """The k individual inventors (by id, namesakes apart) with the most bridge patents."""
     counts = rk.inventor_name_counts(_bridge(spark, data_dir), None, by="id")
     top = rk.top_k(counts, "patent_count", "inventor_id", k)
-    named = top.join(_inventors(spark, data_dir).select("inventor_id", "name"), "inventor_id")
+    named = top.join(_inventor_names(spark, data_dir), "inventor_id")
     return rk.top_k(named.select("inventor_id", "name", "patent_count"), "patent_count", "inventor_id", k)
 
 
@@ -375,7 +381,7 @@ def concentration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entity_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of the curated patents, inventors and companies."""
-    return rk.entity_totals(_patent_dates(spark, data_dir), _inventors(spark, data_dir), _companies(spark, data_dir))
+    return rk.entity_totals(_patent_dates(spark, data_dir), _inventor_names(spark, data_dir), _companies(spark, data_dir))
 
 
 # --- approximate ------------------------------------------------------------
@@ -398,7 +404,7 @@ def approx_inventor_count_quantiles(spark: SparkSession, data_dir: str) -> DataF
 
 def approx_top_inventors(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Leading inventor names by approximate distinct patents."""
-    return apx.approx_top_names(_bridge(spark, data_dir), _inventors(spark, data_dir), k)
+    return apx.approx_top_names(_bridge(spark, data_dir), _inventor_names(spark, data_dir), k)
 
 
 def capped_top_inventors(spark: SparkSession, data_dir: str, k: int = 10, inventor_rows: int = 100_000,
@@ -409,8 +415,7 @@ def capped_top_inventors(spark: SparkSession, data_dir: str, k: int = 10, invent
     inv = _prefix(_raw(spark, data_dir, ex.INVENTOR), inventor_rows, keep_order=True)
     asg = _prefix(_raw(spark, data_dir, ex.ASSIGNEE), assignee_rows, keep_order=True)
     bridge = cur.Bridge.from_links(cur.inventor_links(inv), cur.company_links(asg))
-    inventors = cur.build_inventors(inv, _location(spark, data_dir))
-    return rk.top_k(rk.inventor_name_counts(bridge, inventors), "patent_count", "name", k)
+    return rk.top_k(rk.inventor_name_counts(bridge, cur.inventor_firsts(inv)), "patent_count", "name", k)
 
 
 # --- details and audits -----------------------------------------------------
@@ -514,14 +519,18 @@ def dashboard_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def summary_report(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """The summary document's one row, computed lazily from the raw extracts."""
+    """The summary's one row, also written as a JSON document to a new run folder."""
     patents = _patent_dates(spark, data_dir)
     inventors, companies, bridge = _inventors(spark, data_dir), _companies(spark, data_dir), _bridge(spark, data_dir)
-    return summary_doc(rk.entity_totals(patents, inventors, companies),
-                       rk.top_k(rk.inventor_name_counts(bridge, inventors), "patent_count", "name", k),
-                       rk.top_k(rk.company_name_counts(bridge, companies), "patent_count", "name", k),
-                       rk.top_k(rk.country_counts(bridge, inventors), "patent_count", "country", k),
-                       tr.yearly_counts(patents, 2000, 2025))
+    report = summary_doc(rk.entity_totals(patents, inventors, companies),
+                         rk.top_k(rk.inventor_name_counts(bridge, inventors), "patent_count", "name", k),
+                         rk.top_k(rk.company_name_counts(bridge, companies), "patent_count", "name", k),
+                         rk.top_k(rk.country_counts(bridge, inventors), "patent_count", "country", k),
+                         tr.yearly_counts(patents, 2000, 2025))
+    report = checkpointed(report)
+    run = sinks.run_dir(output_root(spark, data_dir, "summary"), sinks.new_run_id())
+    sinks.write_json_document(report, f"{run}/patent_report")
+    return report
 
 
 # --- technology-field classifier --------------------------------------------

@@ -122,11 +122,12 @@ def stream_yearly_grants(spark: SparkSession, source: str, out: str, files_per_b
 
 def assignee_patent_counts(assignee_stream: DataFrame) -> DataFrame:
     """Running distinct-patent counts per assignee: distinct pairs are kept
-    in state, so repeats count once however far apart they arrive."""
-    pairs = assignee_stream.where(F.col("assignee_id").isNotNull() & F.col("patent_id").isNotNull()).select(
+    in state, so repeats count once however far apart they arrive.  An assignee
+    whose rows all lack a patent has a count of 0."""
+    pairs = assignee_stream.where(F.col("assignee_id").isNotNull()).select(
         F.col("assignee_id").cast("string").alias("company_id"), F.col("patent_id").cast("string").alias("patent_id"))
     return pairs.dropDuplicates(["company_id", "patent_id"]).groupBy("company_id").agg(
-        F.count("*").alias("patent_count"))
+        F.count("patent_id").alias("patent_count"))
 
 
 def stream_assignee_patent_counts(spark: SparkSession, source: str, out: str, files_per_batch: int | None = None,

@@ -2,9 +2,9 @@
 
 Each micro-batch's changed rows are appended under ``<path>/batch_id=<n>``.
 Structured Streaming replays an unfinished batch with the same id and the
-same rows after a restart, so a batch whose rows are already committed is
-skipped and an interrupted one (whose files were never committed) is written
-again: every batch lands exactly once, and nothing is ever deleted.
+same rows after a restart, so a finished batch is skipped and an interrupted
+one is written again: every batch lands exactly once (see ``sources.batches``),
+and nothing is ever deleted.
 
 The current result is the newest row of every key (for running totals) or
 the sum of all deltas of a key (for counters fed with increments).  Both are
@@ -19,10 +19,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
+
+from patentscope.sources.batches import BatchTable
 
 
 class UpdateLog:
@@ -33,27 +34,16 @@ class UpdateLog:
         self.keys = list(keys)
         self.schema = schema
 
-    def _batch_path(self, batch_id: int) -> str:
-        return f"{self.path}/batch_id={batch_id}"
-
-    def _committed(self, spark: SparkSession, batch_id: int) -> bool:
-        try:
-            return len(spark.read.schema(self.schema).parquet(self._batch_path(batch_id)).inputFiles()) > 0
-        except AnalysisException:
-            return False
+    def _stored(self, path: str, number: str) -> BatchTable:
+        schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in self.schema)
+        return BatchTable(path, schema, number)
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         """``foreachBatch`` target: append this batch's rows once."""
-        if self._committed(df.sparkSession, batch_id):
-            return
-        df.select(*self.schema.fieldNames()).write.mode("append").parquet(self._batch_path(batch_id))
+        self._stored(self.path, "batch_id").write(df.select(*self.schema.fieldNames()), batch_id)
 
     def _read(self, spark: SparkSession, path: str, partition: str) -> DataFrame:
-        full = StructType(self.schema.fields + [StructField(partition, LongType())])
-        try:
-            return spark.read.schema(full).parquet(path)
-        except AnalysisException:
-            return spark.createDataFrame([], full)
+        return self._stored(path, partition).read(spark)
 
     @property
     def snapshots_path(self) -> str:
@@ -93,15 +83,11 @@ class UpdateLog:
         """Store the result over batches up to ``upto`` -- newest rows, or
         sums of ``summed_value`` -- as a snapshot.  Batches committed later
         are not included; an existing snapshot for ``upto`` is kept."""
-        folder = f"{self.snapshots_path}/upto={upto}"
-        try:
-            if spark.read.schema(self.schema).parquet(folder).inputFiles():
-                return
-        except AnalysisException:
-            pass
+        if self._stored(self.snapshots_path, "upto").has(spark, upto):
+            return
         rows = self.log(spark).where(F.col("batch_id") <= upto)
         current = self._summed(rows, summed_value) if summed_value else self._newest(rows)
-        current.select(*self.schema.fieldNames()).write.mode("append").parquet(folder)
+        self._stored(self.snapshots_path, "upto").write(current.select(*self.schema.fieldNames()), upto)
 
     def last_batch(self, spark: SparkSession) -> int | None:
         return self._read(spark, self.path, "batch_id").agg(F.max("batch_id")).first()[0]

@@ -134,12 +134,3 @@ def test_validation_quarantines_offending_rows(spark, odd_input, tmp_path):
     bad = quarantine.where("rule = 'bad_date'").first()
     assert json.loads(bad["row"])["patent_date"] == "2020-13-01"
     assert quarantine.count() == sum(counts.values())
-
-
-def test_caps_cut_extracts_to_their_first_rows(spark, small_dir, tmp_path):
-    caps = {ex.PATENT: 50, ex.INVENTOR: 100, ex.ASSIGNEE: 40}
-    counts = {r["table_name"]: r["row_count"] for r in curation.curate_patent_tables(
-        spark, small_dir, str(tmp_path / "capped"), publish=False, export_csv=False, caps=caps).collect()}
-    prefix = q.source_prefix(spark, small_dir, 50)
-    assert counts["patents"] == prefix.select("patent_id").distinct().count()
-    assert counts["patents"] < q.build_patents(spark, small_dir).count()

@@ -21,6 +21,7 @@ def invented_links(seed=3):
     links += [("big", f"m{i}") for i in range(0, 40, 2)]
     links += [("big2", f"m{i}") for i in range(0, 20, 2)]
     links += [(f"chain{i}", f"c{i}") for i in range(30)] + [(f"chain{i}", f"c{i + 1}") for i in range(30)]
+    links += [(f"far{i}", f"d{150 - i:03}") for i in range(150)] + [(f"far{i}", f"d{149 - i:03}") for i in range(150)]
     links += [("solo", "z1"), ("solo", "z1")]
     return links
 

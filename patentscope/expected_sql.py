@@ -427,3 +427,117 @@ edges AS (SELECT DISTINCT a.inventor_id AS x, b.inventor_id AS y FROM links a JO
 reach(x, y) AS (SELECT x, y FROM edges UNION SELECT r.x, e.y FROM reach r JOIN edges e ON r.y = e.x)
 SELECT x AS inventor_id, min(y) AS component_id, count(*) AS component_size FROM reach GROUP BY x
 """
+
+LOAD_PUBLISHED_OUTPUTS_SQL = _with(
+    "SELECT 'clean_patents' AS dataset, (SELECT count(*) FROM patents) AS rows "
+    "UNION ALL SELECT 'clean_inventors', (SELECT count(*) FROM inventors) "
+    "UNION ALL SELECT 'clean_companies', (SELECT count(*) FROM companies) "
+    "UNION ALL SELECT 'top_inventors', least(10, (SELECT count(*) FROM name_counts)) "
+    "UNION ALL SELECT 'top_companies', least(10, (SELECT count(*) FROM company_counts)) "
+    "UNION ALL SELECT 'country_trends', least(10, (SELECT count(*) FROM country_counts)) "
+    "UNION ALL SELECT 'yearly', (SELECT count(*) FROM series)")
+
+CLAIMS_DISTRIBUTION_SQL = """
+WITH f AS (SELECT patent_type, num_claims FROM (SELECT *, row_number() OVER () AS s FROM g_patent) WHERE patent_id IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY patent_id ORDER BY s) = 1),
+q AS (SELECT patent_type, quantile_cont(CAST(num_claims AS DOUBLE), [0.25, 0.5, 0.75]) AS q FROM f GROUP BY patent_type)
+SELECT f.patent_type, num_claims, count(*) AS patents, any_value(q[1]) AS q1, any_value(q[2]) AS median, any_value(q[3]) AS q3
+FROM f JOIN q ON f.patent_type IS NOT DISTINCT FROM q.patent_type GROUP BY ALL"""
+
+_CHANGES = ", ".join(f"CASE WHEN a.{c} IS DISTINCT FROM z.{c} THEN '{c}' END" for c in (
+    "num_claims", "patent_abstract", "patent_date", "patent_title", "patent_type", "wipo_kind", "withdrawn"))
+PATENT_CORRECTIONS_SQL = f"""
+WITH r AS (SELECT *, row_number() OVER () AS s FROM g_patent),
+ends AS (SELECT patent_id, min(s) AS first, max(s) AS last FROM r WHERE patent_id IS NOT NULL GROUP BY patent_id),
+t AS (SELECT e.patent_id, list_filter([{_CHANGES}], lambda c: c IS NOT NULL) AS changed, z.patent_title AS latest_title,
+             z.patent_date AS latest_date, z.withdrawn AS latest_withdrawn
+      FROM ends e JOIN r a ON a.s = e.first JOIN r z ON z.s = e.last)
+SELECT * FROM t WHERE len(changed) > 0"""
+
+EMERGING_TITLE_WORDS_SQL = _with(r"""
+, t AS (SELECT p.year > 2020 AS recent, list_distinct(list_transform(
+          regexp_extract_all(f.patent_title, '[\p{L}\p{M}\p{N}]+'), lambda w: lower(w))) AS words
+        FROM patents p JOIN (SELECT * FROM pat_raw QUALIFY row_number() OVER (PARTITION BY patent_id ORDER BY _seq) = 1) f
+          ON p.patent_id = f.patent_id WHERE f.patent_title IS NOT NULL AND p.year BETWEEN 2016 AND 2025),
+n AS (SELECT count(*) FILTER (WHERE recent) AS r, count(*) FILTER (WHERE NOT recent) AS e FROM t),
+w AS (SELECT word, count(*) FILTER (WHERE recent) AS recent_patents, count(*) FILTER (WHERE NOT recent) AS earlier_patents
+      FROM (SELECT recent, unnest(words) AS word FROM t) GROUP BY word)
+SELECT w.*, CASE WHEN earlier_patents = 0 THEN NULL WHEN recent_patents = 0 THEN 0.0
+            ELSE (recent_patents / r) / (earlier_patents / e) END AS growth FROM w, n""")
+
+INVENTOR_GENDER_SHARE_PER_YEAR_SQL = _with(f"""
+, g AS (SELECT p.year, CASE WHEN gender_code IN ('M', 'F') THEN gender_code ELSE 'unknown' END AS gender, count(*) AS mentions
+        FROM (SELECT DISTINCT * FROM g_inventor_disambiguated) i JOIN patents p ON i.patent_id = p.patent_id
+        WHERE p.year <> 0 GROUP BY ALL),
+y AS (SELECT year, CAST(sum(mentions) AS BIGINT) AS n FROM g GROUP BY year)
+SELECT g.*, {_pct("mentions", "n")} AS percentage FROM g JOIN y ON g.year = y.year""")
+
+INVENTOR_FIRST_PATENT_COHORTS_SQL = _with("""
+, y AS (SELECT l.inventor_id, min(p.year) AS a, max(p.year) AS z FROM inv_links l JOIN patents p ON l.patent_id = p.patent_id
+        WHERE p.year <> 0 GROUP BY l.inventor_id)
+SELECT a AS first_year, count(*) AS inventors, count(*) FILTER (WHERE z > a) AS patented_again FROM y GROUP BY a""")
+
+INVENTOR_COMPANY_MOVES_SQL = _with("""
+, s AS (SELECT r.inventor_id, r.company_id, min(p.filing_date) AS start FROM rel r JOIN patents p ON r.patent_id = p.patent_id
+        WHERE p.filing_date IS NOT NULL GROUP BY ALL)
+SELECT a.company_id AS from_company_id, b.company_id AS to_company_id, f.name AS from_name, t.name AS to_name,
+       count(DISTINCT a.inventor_id) AS inventors
+FROM s a JOIN s b ON a.inventor_id = b.inventor_id AND b.start > a.start
+JOIN companies f ON f.company_id = a.company_id JOIN companies t ON t.company_id = b.company_id
+WHERE NOT EXISTS (SELECT 1 FROM s c WHERE c.inventor_id = a.inventor_id AND c.start > a.start AND c.start < b.start)
+GROUP BY ALL""")
+
+COMPANY_PROFILES_SQL = _with("""
+, years AS (SELECT company_id, count(DISTINCT l.patent_id) AS patents, min(year) FILTER (WHERE year <> 0) AS a,
+                   max(year) FILTER (WHERE year <> 0) AS z
+            FROM co_links l LEFT JOIN patents p ON l.patent_id = p.patent_id GROUP BY company_id),
+people AS (SELECT company_id, count(DISTINCT inventor_id) AS n FROM rel GROUP BY company_id),
+sections AS (SELECT company_id, cpc_section AS v FROM co_links l JOIN g_cpc_current c ON l.patent_id = c.patent_id
+             WHERE cpc_section IS NOT NULL GROUP BY company_id, cpc_section
+             QUALIFY row_number() OVER (PARTITION BY company_id ORDER BY count(DISTINCT l.patent_id) DESC, cpc_section) = 1),
+places AS (SELECT company_id, country AS v FROM rel r JOIN inventors i ON r.inventor_id = i.inventor_id
+           WHERE country <> 'Unknown' GROUP BY company_id, country
+           QUALIFY row_number() OVER (PARTITION BY company_id ORDER BY count(DISTINCT patent_id) DESC, country) = 1),
+owners AS (SELECT a.company_id, count(DISTINCT b.company_id) AS n FROM co_links a JOIN co_links b
+           ON a.patent_id = b.patent_id AND a.company_id <> b.company_id GROUP BY a.company_id)
+SELECT c.company_id, c.name, coalesce(years.patents, 0) AS patents, coalesce(people.n, 0) AS inventors, years.a AS first_year,
+       years.z AS last_year, sections.v AS main_section, places.v AS main_country, coalesce(owners.n, 0) AS co_owners
+FROM companies c LEFT JOIN years USING (company_id) LEFT JOIN people USING (company_id) LEFT JOIN sections USING (company_id)
+LEFT JOIN places USING (company_id) LEFT JOIN owners USING (company_id)""")
+
+TECHNOLOGY_LANDSCAPE_SQL = _with("""
+, f AS (SELECT DISTINCT wipo_field_title AS t, patent_id FROM g_wipo_technology WHERE wipo_field_title IS NOT NULL),
+n AS (SELECT t, count(f.patent_id) AS patents, count(*) FILTER (WHERE year BETWEEN 2021 AND 2025) AS recent,
+             count(*) FILTER (WHERE year BETWEEN 2016 AND 2020) AS earlier
+      FROM f LEFT JOIN patents p ON f.patent_id = p.patent_id GROUP BY t),
+c AS (SELECT t, company_id AS v, count(*) AS n FROM f JOIN co_links l ON f.patent_id = l.patent_id GROUP BY ALL),
+cs AS (SELECT t, count(*) AS companies, sum(n * n) / pow(sum(n), 2) AS concentration FROM c GROUP BY t),
+k AS (SELECT t, country AS v, count(DISTINCT f.patent_id) AS n FROM f JOIN inv_links l ON f.patent_id = l.patent_id
+      JOIN inventors i ON l.inventor_id = i.inventor_id WHERE country <> 'Unknown' GROUP BY ALL),
+c1 AS (SELECT * FROM c QUALIFY row_number() OVER (PARTITION BY t ORDER BY n DESC, v) = 1),
+k1 AS (SELECT * FROM k QUALIFY row_number() OVER (PARTITION BY t ORDER BY n DESC, v) = 1)
+SELECT n.t AS wipo_field_title, patents, recent AS recent_patents, earlier AS earlier_patents, coalesce(companies, 0) AS companies,
+       c1.v AS leading_company_id, coalesce(c1.n, 0) AS leading_company_patents, concentration, k1.v AS leading_country,
+       coalesce(k1.n, 0) AS leading_country_patents
+FROM n LEFT JOIN cs ON cs.t = n.t LEFT JOIN c1 ON c1.t = n.t LEFT JOIN k1 ON k1.t = n.t""")
+
+PATENT_HOTSPOTS_SQL = """
+WITH l AS (SELECT location_id, latitude, longitude FROM (SELECT *, row_number() OVER () AS s FROM g_location_disambiguated)
+           QUALIFY row_number() OVER (PARTITION BY location_id ORDER BY s) = 1)
+SELECT CAST(floor(latitude) AS INTEGER) AS cell_latitude, CAST(floor(longitude) AS INTEGER) AS cell_longitude,
+       count(DISTINCT patent_id) AS patents, count(DISTINCT inventor_id) AS inventors
+FROM g_inventor_disambiguated i JOIN l ON i.location_id = l.location_id
+WHERE patent_id IS NOT NULL AND inventor_id IS NOT NULL AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+GROUP BY ALL"""
+
+ASSIGNEE_COUNTRY_PATENT_COUNTS_SQL = _with("""
+, o AS (SELECT assignee_id, location_id FROM asg_raw WHERE assignee_id IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY assignee_id ORDER BY _seq) = 1)
+SELECT l.country, count(DISTINCT c.patent_id) AS patent_count FROM co_links c JOIN o ON c.company_id = o.assignee_id
+JOIN loc l ON o.location_id = l.location_id WHERE l.country <> 'Unknown' GROUP BY l.country""")
+
+COUNTRY_COLLABORATION_PAIRS_SQL = _with("""
+, c AS (SELECT DISTINCT r.patent_id, i.country FROM rel r JOIN inventors i ON r.inventor_id = i.inventor_id
+        WHERE i.country <> 'Unknown')
+SELECT a.country AS country_a, b.country AS country_b, count(*) AS shared_patents
+FROM c a JOIN c b ON a.patent_id = b.patent_id AND a.country < b.country GROUP BY ALL""")

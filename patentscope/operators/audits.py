@@ -159,3 +159,19 @@ def inventor_relocations(raw_inventor: DataFrame, raw_location: DataFrame, inven
                  .where(F.col("countries") >= 2))
     return countries.join(inventors.select("inventor_id", "country"), "inventor_id").select(
         "inventor_id", "country", "countries")
+
+
+def patent_corrections(raw_patent: DataFrame) -> DataFrame:
+    """Patents whose last row differs from the first, which curation keeps: the
+    names of the changed columns (``filename`` aside) and the latest title, date
+    and withdrawal.
+
+    Abstracts are compared by digest, so that they stay out of the shuffle."""
+    columns = sorted(c for c in raw_patent.columns if c not in ("patent_id", "filename", SEQ))
+    values = F.struct(*[F.sha2("patent_abstract", 256).alias(c) if c == "patent_abstract" else F.col(c) for c in columns])
+    ends = raw_patent.where(F.col("patent_id").isNotNull()).groupBy(F.col("patent_id").cast("string").alias("patent_id")).agg(
+        F.min_by(values, SEQ).alias("first"), F.max_by(values, SEQ).alias("last"))
+    changed = F.array_compact(F.array(*[F.when(~F.col(f"first.{c}").eqNullSafe(F.col(f"last.{c}")), F.lit(c)) for c in columns]))
+    return ends.select("patent_id", changed.alias("changed"), F.col("last.patent_title").alias("latest_title"),
+                       F.col("last.patent_date").alias("latest_date"), F.col("last.withdrawn").alias("latest_withdrawn")).where(
+        F.size("changed") > 0)

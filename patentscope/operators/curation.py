@@ -107,18 +107,25 @@ def build_inventors(raw_inventor: DataFrame, raw_location: DataFrame | None) ->
     """One row per inventor_id from its first mention: full name, and the
     country of that mention's location ('Unknown' when the location is
     missing, unmatched or has no country)."""
-    first = inventor_firsts(raw_inventor)
-    lookup = location_country_lookup(raw_location) if "location_id" in raw_inventor.columns else None
+    located = with_country(inventor_firsts(raw_inventor), "inventor_id", raw_inventor, raw_location)
+    return located.select("inventor_id", "name", "country")
+
+
+def with_country(firsts: DataFrame, key: str, raw: DataFrame, raw_location: DataFrame | None) -> DataFrame:
+    """``firsts`` (key, location_id, ...) with the ``country`` of the location in
+    place of its id, 'Unknown' where there is none.
+
+    A metropolitan location holding a large share of the rows, counted on
+    ``raw``, is split across tasks."""
+    lookup = location_country_lookup(raw_location) if "location_id" in raw.columns else None
     if lookup is None:
-        return first.select("inventor_id", "name", F.lit(UNKNOWN).alias("country"))
-    # Left join on the location; a metropolitan location holding a large
-    # share of the inventors is split across tasks.
-    load = key_load(raw_inventor.select(_text(raw_inventor, "location_id").alias("location_id")), "location_id")
-    # Inventors without a location match none; a key of their own keeps them
-    # from meeting in one task.
-    spread = first.withColumn("location_id", F.coalesce("location_id", F.concat(F.lit("\0"), "inventor_id")))
-    joined = salted_join(spread, lookup, "location_id", load, ["inventor_id"], "left")
-    return joined.select("inventor_id", "name", F.coalesce("country", F.lit(UNKNOWN)).alias("country"))
+        return firsts.drop("location_id").withColumn("country", F.lit(UNKNOWN))
+    load = key_load(raw.select(_text(raw, "location_id").alias("location_id")), "location_id")
+    # Rows without a location match none; a key of their own keeps them from
+    # meeting in one task.
+    spread = firsts.withColumn("location_id", F.coalesce("location_id", F.concat(F.lit("\0"), key)))
+    joined = salted_join(spread, lookup, "location_id", load, [key], "left")
+    return joined.withColumn("country", F.coalesce("country", F.lit(UNKNOWN))).drop("location_id")
 
 
 def build_companies(raw_assignee: DataFrame, positional_fallback: bool = False) -> DataFrame:
@@ -139,6 +146,14 @@ def build_companies(raw_assignee: DataFrame, positional_fallback: bool = False)
     return first.select("company_id", F.coalesce("name", F.lit(UNKNOWN)).alias("name"))
 
 
+def with_id(raw: DataFrame, name: str) -> DataFrame:
+    """``raw`` with its id column called ``name``: without such a header, the
+    first column is the id."""
+    if name in raw.columns:
+        return raw
+    return raw.withColumnRenamed(next(c for c in raw.columns if c != SEQ), name)
+
+
 def inventor_links(raw_inventor: DataFrame) -> DataFrame:
     """Distinct (patent_id, inventor_id) pairs with both ids present.
 
@@ -166,6 +181,12 @@ def build_relationships(inv_links: DataFrame, co_links: DataFrame) -> DataFrame:
     return inv_links.join(co_links, "patent_id").select("patent_id", "inventor_id", "company_id")
 
 
+def company_relationships(co_links: DataFrame) -> DataFrame:
+    """The bridge when inventor mentions name no patents: the company links, with
+    inventor_id NULL."""
+    return co_links.select("patent_id", F.lit(None).cast("string").alias("inventor_id"), "company_id")
+
+
 def build_relationships_outer(inv_links: DataFrame, co_links: DataFrame) -> DataFrame:
     """The bridge plus one-sided patents, with the missing side NULL."""
     return inv_links.join(co_links, "patent_id", "full_outer").select("patent_id", "inventor_id", "company_id")
@@ -231,13 +252,18 @@ class Curated:
 
 
 def curate(patent: DataFrame, inventor: DataFrame, assignee: DataFrame, location: DataFrame | None) -> Curated:
-    """All four curated tables from the raw extracts (lazy)."""
-    inv_l, co_l = inventor_links(inventor), company_links(assignee)
+    """All four curated tables from the raw extracts (lazy).
+
+    Without patent ids among the inventor mentions there are no inventor links,
+    and the bridge holds the company links alone."""
+    inventor, assignee = with_id(inventor, "inventor_id"), with_id(assignee, "assignee_id")
+    co_l = company_links(assignee)
+    inv_l = inventor_links(inventor) if "patent_id" in inventor.columns else None
     return Curated(
         patents=build_patents(patent),
         inventors=build_inventors(inventor, location),
         companies=build_companies(assignee),
-        bridge=Bridge.from_links(inv_l, co_l),
+        bridge=Bridge.from_table(company_relationships(co_l)) if inv_l is None else Bridge.from_links(inv_l, co_l),
         inventor_links=inv_l,
         company_links=co_l,
     )

@@ -184,3 +184,15 @@ def approx_quartiles(counts: DataFrame, accuracy: int = 10_000) -> DataFrame:
     return counts.agg(q.alias("q"), F.count("*").alias("n")).where(F.col("n") > 0).select(
         F.col("q")[0].cast("double").alias("q1"), F.col("q")[1].cast("double").alias("median"),
         F.col("q")[2].cast("double").alias("q3"))
+
+
+def claims_distribution(first_rows: DataFrame) -> DataFrame:
+    """Patents per (patent_type, num_claims) of ``first_rows``, with the type's
+    quartiles on each row.
+
+    The quartiles are taken over the counts, one row per number of claims."""
+    counts = first_rows.groupBy("patent_type", "num_claims").agg(F.count("*").alias("patents"))
+    quartiles = F.percentile("num_claims", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("patents"))
+    rows = counts.withColumn("q", quartiles.over(Window.partitionBy("patent_type")))
+    return rows.select("patent_type", "num_claims", "patents", *[
+        F.col("q")[i].alias(name) for i, name in enumerate(("q1", "median", "q3"))])

@@ -119,3 +119,41 @@ def first_patent_values(raw_patent: DataFrame, columns: list[str]) -> DataFrame:
     """(patent_id, *columns) from each patent's first row."""
     base = raw_patent.select(F.col("patent_id").cast("string").alias("patent_id"), *columns, SEQ)
     return first_by_key(base, ["patent_id"], columns)
+
+
+def gender_share_per_year(raw_inventor: DataFrame, patents: DataFrame) -> DataFrame:
+    """Inventor mentions per grant year and gender ('M', 'F' or 'unknown') with
+    their percentage of the year; exact repeats of a row count once.
+
+    Rows are partitioned on patent_id once, for both the dedup and the join."""
+    columns = [c for c in raw_inventor.columns if c != SEQ]
+    mentions = (raw_inventor.where(F.col("patent_id").isNotNull()).select(*columns).repartition("patent_id").distinct()
+                .join(dated_patents(patents), "patent_id"))
+    gender = F.when(F.col("gender_code").isin("M", "F"), F.col("gender_code")).otherwise("unknown")
+    counts = mentions.groupBy(F.col("year").cast("int").alias("year"), gender.alias("gender")).agg(
+        F.count("*").alias("mentions"))
+    totals = counts.withColumn("_total", F.sum("mentions").over(Window.partitionBy("year")))
+    return totals.select("year", "gender", "mentions", percent_half_up("mentions", "_total").alias("percentage"))
+
+
+def first_patent_cohorts(career_spans: DataFrame) -> DataFrame:
+    """Inventors per year of their first patent, and how many of them patented
+    again in a later year."""
+    return career_spans.groupBy("first_year").agg(
+        F.count("*").alias("inventors"), F.count_if(F.col("last_year") > F.col("first_year")).alias("patented_again"))
+
+
+def emerging_title_words(raw_patent: DataFrame) -> DataFrame:
+    """Every word of the titles of 2016-2025 with the patents that use it in the
+    last five of those years and in the five before, and the growth of its share."""
+    firsts = first_patent_values(raw_patent, ["patent_title", "patent_date"]).where(F.col("patent_title").isNotNull())
+    year = year_or_zero(strict_iso_date(F.col("patent_date")))
+    titles = firsts.select("patent_title", year.alias("year")).where(F.col("year").between(2016, 2025)).select(
+        "patent_title", (F.col("year") > 2020).alias("recent"))
+    found = F.regexp_extract_all("patent_title", F.lit(r"[\p{L}\p{M}\p{N}]+"), F.lit(0))
+    counts = titles.select("recent", F.explode(F.array_distinct(F.transform(found, F.lower))).alias("word")).groupBy(
+        "word").agg(F.count_if("recent").alias("recent_patents"), F.count_if(~F.col("recent")).alias("earlier_patents"))
+    sizes = titles.agg(F.struct(F.count_if("recent").alias("recent"), F.count_if(~F.col("recent")).alias("earlier"))).scalar()
+    growth = (F.col("recent_patents") / F.col("_n.recent")) / (F.col("earlier_patents") / F.col("_n.earlier"))
+    return counts.withColumn("_n", sizes).select("word", "recent_patents", "earlier_patents", F.when(
+        F.col("earlier_patents") > 0, F.when(F.col("recent_patents") == 0, 0.0).otherwise(growth)).alias("growth"))

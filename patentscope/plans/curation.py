@@ -68,10 +68,13 @@ def write_curated(frames: dict[str, DataFrame], out: str) -> dict[str, str]:
     stored links, so its inputs are read back rather than recomputed."""
     paths = {}
     for table in LINK_TABLES + ("patents", "inventors", "companies"):
+        if frames[table] is None:
+            continue
         paths[table] = sinks.write_table(frames[table], f"{out}/{table}", PARTITIONING.get(table))
     spark = frames["patents"].sparkSession
-    links = {t: spark.read.parquet(paths[t]) for t in LINK_TABLES}
-    bridge = cur.build_relationships(links["inventor_links"], links["company_links"])
+    links = {t: spark.read.parquet(paths[t]) for t in LINK_TABLES if t in paths}
+    bridge = (cur.build_relationships(links["inventor_links"], links["company_links"]) if "inventor_links" in links
+              else cur.company_relationships(links["company_links"]))
     paths["patent_relationships"] = sinks.write_table(bridge, f"{out}/patent_relationships")
     return paths
 
@@ -81,7 +84,15 @@ def load_curated(spark: SparkSession, run_path: str) -> cur.Curated:
     def read(table: str) -> DataFrame:
         return spark.read.schema(SCHEMAS[table]).parquet(f"{run_path}/{table}")
 
-    inv_links, co_links = read("inventor_links"), read("company_links")
+    co_links = read("company_links")
+    try:
+        inv_links = read("inventor_links")
+    except AnalysisException as err:
+        if not ex.is_missing_path(err):
+            raise
+        # The inventor extract named no patents.
+        return cur.Curated(patents=read("patents"), inventors=read("inventors"), companies=read("companies"),
+                           bridge=cur.Bridge.from_table(read("patent_relationships")), company_links=co_links)
     bridge = cur.Bridge.from_links(inv_links, co_links)
     bridge.rows = read("patent_relationships")
     # Hot inventors and companies are counted on the stored links (a scan).
@@ -138,7 +149,9 @@ def read_outputs(spark: SparkSession, run_path: str, names=None) -> dict[str, Da
         try:
             df = sinks.read_csv(spark, f"{run_path}/{name}", CSV_SCHEMAS[name])
             df.inputFiles()
-        except AnalysisException:
+        except AnalysisException as err:
+            if not ex.is_missing_path(err):
+                raise
             continue
         out[name] = df
     return out

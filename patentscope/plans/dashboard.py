@@ -79,9 +79,12 @@ def headline(curated: Curated, counts: dict[str, DataFrame]) -> DataFrame:
 
 def dashboard_datasets(spark: SparkSession, curated: Curated, out: str, k: int = DASHBOARD_TOP_K) -> DataFrame:
     """Write every dataset under ``out/dashboard`` and the headline row as
-    ``out/dashboard/headline``; returns the headline read back."""
+    ``out/dashboard/headline``; returns the headline read back.
+
+    The manifest comes last, so ``sinks.latest_run(spark, out_dir, "dashboard")``
+    finds finished dashboards only."""
     counts = shared_counts(curated)
-    for name, df in dashboard_frames(curated, counts, k).items():
-        sinks.write_table(df, f"{out}/dashboard/{name}")
-    path = sinks.write_table(headline(curated, counts), f"{out}/dashboard/headline")
-    return spark.read.parquet(path)
+    frames = {**dashboard_frames(curated, counts, k), "headline": headline(curated, counts)}
+    paths = {name: sinks.write_table(df, f"{out}/dashboard/{name}") for name, df in frames.items()}
+    sinks.write_manifest(spark, f"{out}/dashboard", [(name, spark.read.parquet(path).count()) for name, path in paths.items()])
+    return spark.read.parquet(paths["headline"])

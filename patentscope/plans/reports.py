@@ -18,7 +18,7 @@ from patentscope.operators import technology as tech
 from patentscope.operators import trends as tr
 from patentscope.operators.curation import Curated
 from patentscope.operators.reports import summary_report
-from patentscope.plans.curation import curate_patent_tables, load_curated
+from patentscope.plans.curation import curate_patent_tables, load_curated, read_outputs
 from patentscope.session import checkpoint_dir
 from patentscope.sources import extracts as ex
 from patentscope.sources import sinks
@@ -93,3 +93,22 @@ def patent_analysis_reports(spark: SparkSession, in_dir: str, out_dir: str, fmt:
     sinks.write_json_document(report, f"{out}/patent_report")
     counts.append(("patent_report", 1))
     return sinks.write_manifest(spark, f"{out}/reports", counts)
+
+
+PUBLISHED = ("clean_patents", "clean_inventors", "clean_companies", "top_inventors", "top_companies", "country_trends")
+
+
+def published_datasets(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
+    """The tables and rankings of the latest complete batch run below
+    ``out_dir``, with the ``yearly`` series of its patents: all from one run."""
+    found = read_outputs(spark, sinks.latest_run(spark, out_dir, "reports"), PUBLISHED)
+    return {**found, "yearly": tr.yearly_counts(found["clean_patents"], 2000, None)}
+
+
+def published_sizes(spark: SparkSession, out_dir: str) -> DataFrame:
+    """(dataset, rows) of ``published_datasets``."""
+    sizes = None
+    for name, df in published_datasets(spark, out_dir).items():
+        size = df.agg(F.lit(name).alias("dataset"), F.count("*").alias("rows"))
+        sizes = size if sizes is None else sizes.unionByName(size)
+    return sizes

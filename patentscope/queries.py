@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from patentscope.operators import approx as apx
 from patentscope.operators import audits as aud
+from patentscope.operators import companies as com
 from patentscope.operators import curation as cur
 from patentscope.operators import distributions as dist
 from patentscope.operators import networks as net
+from patentscope.operators import places as plc
 from patentscope.operators import rankings as rk
 from patentscope.operators import technology as tech
 from patentscope.operators import trends as tr
@@ -509,6 +511,14 @@ def patent_analysis_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep_job.patent_analysis_reports(spark, data_dir, output_root(spark, data_dir, "reports"))
 
 
+def load_published_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the batch analysis, then open what the latest complete run published,
+    as a dashboard does when it starts; (dataset, rows) as read back."""
+    out = output_root(spark, data_dir, "reports")
+    rep_job.patent_analysis_reports(spark, data_dir, out)
+    return rep_job.published_sizes(spark, out)
+
+
 def dashboard_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curate once, then write every dashboard dataset; the headline row."""
     out = output_root(spark, data_dir, "dashboard")
@@ -570,3 +580,61 @@ def inventor_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inventors whose mentions name locations in several countries."""
     return aud.inventor_relocations(_raw(spark, data_dir, ex.INVENTOR), _raw(spark, data_dir, ex.LOCATION),
                                     _inventors(spark, data_dir))
+
+
+def claims_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patents per type and number of claims, with the type's quartiles."""
+    return dist.claims_distribution(tr.first_patent_values(_raw(spark, data_dir, ex.PATENT), ["patent_type", "num_claims"]))
+
+
+def patent_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patents that later rows correct, and what changed."""
+    return aud.patent_corrections(_raw(spark, data_dir, ex.PATENT))
+
+
+def emerging_title_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of recent patent titles and how much ground they gain."""
+    return tr.emerging_title_words(_raw(spark, data_dir, ex.PATENT))
+
+
+def inventor_gender_share_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inventor mentions per grant year and gender, with their share."""
+    return tr.gender_share_per_year(_raw(spark, data_dir, ex.INVENTOR), _patent_dates(spark, data_dir))
+
+
+def inventor_first_patent_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inventors per year of their first patent, and those who patented again."""
+    return tr.first_patent_cohorts(inventor_career_span(spark, data_dir))
+
+
+def inventor_company_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inventors who went from one company to another, per pair of companies."""
+    return com.inventor_company_moves(_bridge(spark, data_dir), _patent_dates(spark, data_dir), _companies(spark, data_dir))
+
+
+def company_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size, years, inventors, main technology and country, and co-owners of every company."""
+    return com.company_profiles(_companies(spark, data_dir), company_links(spark, data_dir), _bridge(spark, data_dir),
+                                _patent_dates(spark, data_dir), _inventors(spark, data_dir), _raw(spark, data_dir, ex.CPC))
+
+
+def technology_landscape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size, growth, leaders and concentration of every technology field."""
+    return com.technology_landscape(_raw(spark, data_dir, ex.WIPO), _patent_dates(spark, data_dir), company_links(spark, data_dir),
+                                    inventor_links(spark, data_dir), _inventors(spark, data_dir))
+
+
+def patent_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patents and inventors per one-degree map cell."""
+    return plc.patent_hotspots(_raw(spark, data_dir, ex.INVENTOR), _raw(spark, data_dir, ex.LOCATION))
+
+
+def assignee_country_patent_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct patents per country of the owner, every country."""
+    return plc.assignee_country_counts(_raw(spark, data_dir, ex.ASSIGNEE), _location(spark, data_dir),
+                                       company_links(spark, data_dir))
+
+
+def country_collaboration_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of countries whose inventors share patents."""
+    return plc.country_collaboration_pairs(_bridge(spark, data_dir), _inventors(spark, data_dir))

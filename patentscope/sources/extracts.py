@@ -37,7 +37,7 @@ ALL_EXTRACTS = (PATENT, INVENTOR, ASSIGNEE, LOCATION, CPC, WIPO)
 MAX_BROADCAST_FILES = 200_000
 
 
-def _is_missing_path(err: AnalysisException) -> bool:
+def is_missing_path(err: AnalysisException) -> bool:
     cls = err.getCondition() if hasattr(err, "getCondition") else None
     return cls == "PATH_NOT_FOUND" or "PATH_NOT_FOUND" in str(err)
 
@@ -116,7 +116,7 @@ def read_optional(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
     try:
         return read_extract(spark, path, fmt)
     except AnalysisException as err:
-        if _is_missing_path(err):
+        if is_missing_path(err):
             return None
         raise
 

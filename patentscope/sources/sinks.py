@@ -18,6 +18,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patentscope.sources.extracts import is_missing_path
+
 MANIFEST = "_manifest"
 
 # Text-export options: RFC-4180 quoting (a quote inside a field is doubled),
@@ -118,6 +120,25 @@ def write_manifest(spark: SparkSession, out: str, counts: list[tuple[str, int]],
     return spark.read.parquet(path)
 
 
+def latest_run(spark: SparkSession, out_dir: str, job: str = "") -> str:
+    """The folder of the latest complete run below ``out_dir``.
+
+    A run counts as complete once ``job`` (a subfolder of the run: 'reports' or
+    'dashboard'; none for curation) has its manifest, so stopped and unfinished
+    runs are passed over.  Raises FileNotFoundError when no run is complete."""
+    tail = f"/{job}/{MANIFEST}" if job else f"/{MANIFEST}"
+    try:
+        manifests = spark.read.option("recursiveFileLookup", "true").parquet(f"{out_dir.rstrip('/')}/*{tail}")
+    except AnalysisException as err:
+        if not is_missing_path(err):
+            raise
+        raise FileNotFoundError(f"no complete run in {out_dir}") from err
+    run_ids = [path.split(f"{tail}/")[0].rsplit("/", 1)[1] for path in manifests.inputFiles()]
+    if not run_ids:
+        raise FileNotFoundError(f"no complete run in {out_dir}")
+    return run_dir(out_dir, max(run_ids))
+
+
 def publish_table(spark: SparkSession, name: str, path: str, partition_by: str | None = None) -> None:
     """Point catalog table ``name`` at the Parquet folder ``path``.
 

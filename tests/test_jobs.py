@@ -14,6 +14,7 @@ import pytest
 from patentscope import queries as q
 from patentscope.plans import curation, dashboard, reports, validation
 from patentscope.sources import extracts as ex
+from patentscope.sources import sinks
 from tests.compare import sorted_repr
 
 # Invented rows whose text is hard to export: quotes, tabs, newlines,
@@ -95,6 +96,13 @@ def test_reports_write_every_output(spark, small_dir, tmp_path):
     assert "\n  " in text
     summary = q.summary_report(spark, small_dir).first().asDict(recursive=True)
     assert doc == summary
+    # A later run that stopped after its tables is passed over.
+    curation.curate_patent_tables(spark, small_dir, out, export_csv=False, publish=False)
+    assert len(glob.glob(f"{out}/*/_manifest")) == 2
+    assert sinks.latest_run(spark, out, "reports") == run
+    found = reports.published_datasets(spark, out)
+    assert rows(found["clean_inventors"]) == rows(q.build_inventors(spark, small_dir))
+    assert rows(found["yearly"]) == rows(q.yearly_series(spark, small_dir))
 
 
 def test_reports_skip_only_missing_optional_sources(spark, small_dir, tmp_path):
@@ -109,14 +117,31 @@ def test_reports_skip_only_missing_optional_sources(spark, small_dir, tmp_path):
     assert "cpc_analysis" not in manifest and "wipo_analysis" not in manifest and "patent_report" in manifest
 
 
+def test_extracts_without_patent_ids_or_id_headers(spark, odd_input, tmp_path):
+    for name, cols, key in [(ex.INVENTOR, ODD_INVENTORS, "inventor_id"), (ex.ASSIGNEE, ODD_ASSIGNEES, "assignee_id")]:
+        others = {c: v for c, v in cols.items() if c != key and (c != "patent_id" or name == ex.ASSIGNEE)}
+        pq.write_table(pa.table({"id": cols[key], **others}), str(tmp_path / f"{name}.parquet"))
+    for name in (ex.PATENT, ex.LOCATION):
+        shutil.copy(os.path.join(odd_input, f"{name}.parquet"), tmp_path / f"{name}.parquet")
+    out = str(tmp_path / "curated")
+    curation.curate_patent_tables(spark, str(tmp_path), out, export_csv=False, publish=False)
+    curated = curation.load_curated(spark, sinks.latest_run(spark, out))
+    assert rows(curated.inventors) == rows(q.build_inventors(spark, odd_input))
+    assert rows(curated.companies) == rows(q.build_companies(spark, odd_input))
+    assert {tuple(r) for r in curated.relationships.collect()} == {("0001", None, "a1"), ("0002", None, "a2")}
+
+
 def test_dashboard_headline_and_datasets(spark, small_dir, tmp_path):
     out = str(tmp_path / "dash")
     curation.curate_patent_tables(spark, small_dir, out, run_id="r1", export_csv=False, publish=False)
+    with pytest.raises(FileNotFoundError):
+        sinks.latest_run(spark, out, "dashboard")
     head = dashboard.dashboard_datasets(spark, curation.load_curated(spark, f"{out}/r1"), f"{out}/r1").first()
     totals = q.entity_totals(spark, small_dir).first()
     assert (head["total_patents"], head["total_inventors"], head["total_companies"]) == tuple(totals)
     assert head["countries"] == q.country_count(spark, small_dir).first()["countries"]
     assert head["latest_growth"] == pytest.approx(q.latest_growth(spark, small_dir).first()["latest_growth"])
+    assert sinks.latest_run(spark, out, "dashboard") == f"{out}/r1"
     written = {os.path.basename(p) for p in glob.glob(f"{out}/r1/dashboard/*")}
     assert {"top_inventors", "company_count_density", "concentration_curve", "patent_details_preview",
             "headline"} <= written

@@ -25,6 +25,9 @@ NAMES = [
     "coinventor_pairs", "company_coassignment_pairs", "summary_report",
     "patent_type_yearly_counts", "withdrawn_patents_per_year", "assignee_type_patent_counts", "cpc_section_pairs",
     "inventor_relocations", "company_count_density", "inventor_collaboration_components",
+    "claims_distribution", "patent_corrections", "emerging_title_words", "inventor_gender_share_per_year",
+    "inventor_first_patent_cohorts", "inventor_company_moves", "company_profiles", "technology_landscape",
+    "patent_hotspots", "assignee_country_patent_counts", "country_collaboration_pairs",
 ]
 
 

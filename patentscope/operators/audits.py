@@ -85,8 +85,11 @@ def location_country_conflicts(raw_location: DataFrame) -> DataFrame:
 
 
 def _later_repeats(raw: DataFrame, key: str) -> DataFrame:
-    """Rows whose key already occurred on an earlier row (source order)."""
-    first = raw.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(SEQ).alias("_first"))
+    """Rows whose key already occurred on an earlier row (source order).
+
+    Only the few repeated keys are joined back to the whole rows."""
+    first = raw.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(SEQ).alias("_first"), F.count("*").alias("_n")).where(
+        F.col("_n") > 1).drop("_n")
     return raw.join(first, key).where(F.col(SEQ) > F.col("_first")).drop("_first")
 
 
@@ -106,9 +109,10 @@ def flag_raw_rows(patent: DataFrame, inventor: DataFrame, assignee: DataFrame,
          inventor.where(F.col("patent_id").isNotNull()).join(patent_ids, "patent_id", "left_anti")),
     ]
     if location is not None:
-        location_ids = location.select("location_id").where(F.col("location_id").isNotNull()).distinct()
-        out.append(("g_inventor_disambiguated", "unknown_location",
-                    inventor.where(F.col("location_id").isNotNull()).join(location_ids, "location_id", "left_anti")))
+        listed = location.select("location_id").where(F.col("location_id").isNotNull()).distinct().withColumn("_listed", F.lit(True))
+        placed = inventor.where(F.col("location_id").isNotNull())
+        found = salted_join(placed, listed, "location_id", key_load(placed.select("location_id"), "location_id"), [SEQ], "left")
+        out.append(("g_inventor_disambiguated", "unknown_location", found.where(F.col("_listed").isNull()).drop("_listed")))
     out += [
         ("g_assignee_disambiguated", "null_assignee_id", assignee.where(F.col("assignee_id").isNull())),
         ("g_assignee_disambiguated", "null_patent_id", assignee.where(F.col("patent_id").isNull())),

@@ -19,6 +19,7 @@ from patentscope.functions.columns import percent_half_up
 from patentscope.operators.curation import UNKNOWN, Bridge
 from patentscope.operators.dedup import first_by_key
 from patentscope.operators.skew import key_load, salted_join
+from patentscope.session import checkpointed
 from patentscope.sources.extracts import SEQ
 
 
@@ -165,18 +166,15 @@ def entity_totals(patents: DataFrame, inventors: DataFrame, companies: DataFrame
                                  companies.select(F.count("*")).scalar().alias("total_companies"))
 
 
-def patent_details(relationships: DataFrame, patents: DataFrame, inventors: DataFrame, companies: DataFrame,
-                   inventor_load: DataFrame | None = None, company_load: DataFrame | None = None) -> DataFrame:
+def patent_details(bridge: Bridge, patents: DataFrame, inventors: DataFrame, companies: DataFrame) -> DataFrame:
     """Every bridge row whose patent is curated, with the patent title and
-    the inventor and company names.  Bridge rows start the join order; the
-    rows of a prolific inventor or a large company are split across tasks."""
-    rows = relationships.join(patents.select("patent_id", "title"), "patent_id")
-    rows = salted_join(rows, inventors.select("inventor_id", F.col("name").alias("inventor_name")), "inventor_id",
-                       inventor_load if inventor_load is not None else key_load(relationships, "inventor_id"),
-                       ["patent_id", "company_id"])
-    rows = salted_join(rows, companies.select("company_id", F.col("name").alias("company_name")), "company_id",
-                       company_load if company_load is not None else key_load(relationships, "company_id"),
-                       ["patent_id", "inventor_id"])
+    the inventor and company names.
+
+    Names are attached to the two link tables, and titles come last: no title
+    passes through the joins on inventors and companies."""
+    people = inventor_pairs_with(bridge, inventors, ["name"]).select("patent_id", F.col("name").alias("inventor_name"))
+    owners = company_pairs_with(bridge, companies).select("patent_id", F.col("name").alias("company_name"))
+    rows = people.join(owners, "patent_id").join(patents.select("patent_id", "title"), "patent_id")
     return rows.select("patent_id", "title", "inventor_name", "company_name")
 
 
@@ -191,39 +189,23 @@ def owner_kind_counts(bridge: Bridge, raw_assignee: DataFrame) -> DataFrame:
                                              F.count_distinct("patent_id").alias("patent_count"))
 
 
-
-BRIDGE_SCHEMA = "patent_id string, inventor_id string, company_id string"
-DETAILS_SCHEMA = "patent_id string, title string, inventor_name string, company_name string"
-
-
 def details_preview(relationships: DataFrame, patents: DataFrame, inventors: DataFrame, companies: DataFrame,
-                    n: int = 10, max_candidates: int = 100_000) -> DataFrame:
+                    n: int = 10) -> DataFrame:
     """Any ``min(n, N)`` rows of ``patent_details`` (N its row count)
     without joining the whole bridge.
 
-    A few bridge rows are fetched (``limit`` reads only the splits it needs)
-    and joined to titles and names; the lookups are restricted to the fetched
-    ids by broadcast semi-joins (at most ``max_candidates`` ids, so the
-    broadcast is bounded).
-    When too few rows survive, four times as many are fetched; beyond
-    ``max_candidates`` the full join is cut instead, so no more than that many
-    rows ever reach the driver."""
-    spark = relationships.sparkSession
-
-    def only(df: DataFrame, ids: DataFrame, key: str) -> DataFrame:
-        return df.join(F.broadcast(ids.select(key).distinct()), key, "left_semi")
-
+    A few bridge rows are stored and joined to the titles and names of their ids
+    only.  While too few of them have a curated patent, sixteen times as many
+    are taken, up to the whole bridge."""
     wanted = 4 * n
-    while wanted <= max_candidates:
-        rows = relationships.select("patent_id", "inventor_id", "company_id").limit(wanted).collect()
-        candidates = spark.createDataFrame(rows, BRIDGE_SCHEMA)
-        titles = only(patents, candidates, "patent_id").select("patent_id", "title")
-        names = only(inventors, candidates, "inventor_id").select("inventor_id", F.col("name").alias("inventor_name"))
-        owners = only(companies, candidates, "company_id").select("company_id", F.col("name").alias("company_name"))
-        details = (candidates.join(titles, "patent_id").join(names, "inventor_id").join(owners, "company_id")
-                   .select("patent_id", "title", "inventor_name", "company_name"))
-        kept = details.limit(n).collect()
-        if len(kept) >= n or len(rows) < wanted:
-            return spark.createDataFrame(kept, DETAILS_SCHEMA)
-        wanted *= 4
-    return patent_details(relationships, patents, inventors, companies).limit(n)
+    while True:
+        rows = checkpointed(relationships.select("patent_id", "inventor_id", "company_id").limit(wanted))
+        details = rows
+        for table, key, name, column in ((patents, "patent_id", "title", "title"), (inventors, "inventor_id", "name", "inventor_name"),
+                                         (companies, "company_id", "name", "company_name")):
+            ids = rows.select(key).distinct()
+            details = details.join(table.join(ids, key, "left_semi").select(key, F.col(name).alias(column)), key)
+        found = checkpointed(details.select("patent_id", "title", "inventor_name", "company_name").limit(n))
+        if found.count() >= n or rows.count() < wanted:
+            return found
+        wanted *= 16

@@ -33,14 +33,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Upper bound on the broadcast list of hot keys (one short row each).
+# Upper bound on the broadcast list of hot keys (one short row each).  The
+# heaviest are listed, so a key left out holds under a ten-thousandth of the rows.
 MAX_HOT_KEYS = 10_000
 # Rows of one key a single task should join; more are split.  Settable per
 # session with this option.
 ROWS_PER_SALT_CONF = "spark.patentscope.skew.rowsPerSalt"
 DEFAULT_ROWS_PER_SALT = 1_000_000
-# Replication cap of one hot key's small-side rows.
-MAX_SALTS = 4_096
 # Hot lists remembered per session (each at most MAX_HOT_KEYS short rows).
 _HOT_LISTS: OrderedDict = OrderedDict()
 _HOT_LISTS_KEPT = 64
@@ -57,7 +56,7 @@ def key_load(rows: DataFrame, key: str, per_salt: int | None = None, max_hot: in
     per_salt = per_salt or rows_per_salt(rows)
     per_key = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("_n"))
     heavy = per_key.where(F.col("_n") > per_salt).orderBy(F.desc("_n")).limit(max_hot)
-    salts = F.least(F.ceil(F.col("_n") / F.lit(per_salt)), F.lit(MAX_SALTS)).cast("int")
+    salts = F.ceil(F.col("_n") / F.lit(per_salt)).cast("int")
     return heavy.select(key, salts.alias("_salts"))
 
 

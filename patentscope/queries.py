@@ -424,14 +424,13 @@ def capped_top_inventors(spark: SparkSession, data_dir: str, k: int = 10, invent
 
 def patent_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bridge row of a curated patent with its title and both names."""
-    bridge = _bridge(spark, data_dir)
-    return rk.patent_details(bridge.rows, _patents(spark, data_dir), _inventors(spark, data_dir),
-                             _companies(spark, data_dir), bridge.inventor_load, bridge.company_load)
+    return rk.patent_details(_bridge(spark, data_dir), _patents(spark, data_dir), _inventor_names(spark, data_dir),
+                             _companies(spark, data_dir))
 
 
 def patent_details_preview(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Any n rows of ``patent_details``."""
-    return rk.details_preview(_bridge(spark, data_dir).rows, _patents(spark, data_dir), _inventors(spark, data_dir),
+    return rk.details_preview(_bridge(spark, data_dir).rows, _patents(spark, data_dir), _inventor_names(spark, data_dir),
                               _companies(spark, data_dir), n)
 
 
@@ -440,7 +439,7 @@ def audit_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     inv = _raw(spark, data_dir, ex.INVENTOR)
     asg = _raw(spark, data_dir, ex.ASSIGNEE)
     return aud.audit_foreign_keys(cur.inventor_links(inv), cur.company_links(asg), _patents(spark, data_dir),
-                                  cur.build_inventors(inv, _location(spark, data_dir)), cur.build_companies(asg))
+                                  cur.inventor_firsts(inv), cur.build_companies(asg))
 
 
 def audit_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:

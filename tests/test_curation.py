@@ -148,13 +148,13 @@ def test_fallbacks_for_missing_columns(spark, tmp_path):
     assert ex.read_optional(spark, str(tmp_path / "absent.parquet")) is None
 
 
-@pytest.mark.parametrize("n,max_candidates", [(10, 100_000), (2, 8), (3, 4), (50, 100_000)])
-def test_preview_is_part_of_the_details(spark, fixture_dir, small_dir, n, max_candidates):
+@pytest.mark.parametrize("n", [10, 2, 3, 50])
+def test_preview_is_part_of_the_details(spark, fixture_dir, small_dir, n):
     for d in (fixture_dir, small_dir):
         bridge = q._bridge(spark, d)
         args = (bridge.rows, q._patents(spark, d), q._inventors(spark, d), q._companies(spark, d))
-        full = [tuple(r) for r in rk.patent_details(*args).collect()]
-        got = [tuple(r) for r in rk.details_preview(*args, n=n, max_candidates=max_candidates).collect()]
+        full = [tuple(r) for r in rk.patent_details(cur.Bridge.from_table(args[0]), *args[1:]).collect()]
+        got = [tuple(r) for r in rk.details_preview(*args, n=n).collect()]
         assert len(got) == min(n, len(full))
         remaining = list(full)
         for row in got:

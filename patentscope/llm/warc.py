@@ -142,27 +142,30 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
         for batch in batches:
             for value in batch.column(0):
                 line = value.as_py()
-                if head is None:
+                if head is not None:
+                    line = line if fresh else END + line
+                    # Data that ends in a line break runs into the blank line behind it, and
+                    # the text is split too early: the surplus holds the next record's header.
+                    data, line = line[:left], line[left + len(END):]
+                    fresh, left = False, left - len(data)
+                    sha1.update(data)
+                    size += len(data)
+                    revisit = start["WARC-Type"] == "revisit"
+                    yield {"record_id": start["WARC-Record-ID"][len("<urn:page:"):-1] or None, "chunk": chunk,
+                           "last": whole and left == 0, "data": data, "payload_bytes": size,
+                           "payload_digest": head["WARC-Payload-Digest"][5:] if revisit else _digest(sha1),
+                           "record_type": start["WARC-Type"], "url": start["WARC-Target-URI"],
+                           "refers_to": start["WARC-Refers-To"][len("<urn:page:"):-1] if revisit else None}
+                    chunk += 1
+                    if left == 0:
+                        head = None
+                if head is None and line:
                     head = dict(x.split(": ", 1) for x in line.decode().split("\r\n")[1:])
                     left, fresh = int(head["Content-Length"]), True
                     if head["WARC-Type"] != "continuation":
                         start, sha1, size, chunk = head, hashlib.sha1(), 0, 0
                     number, total = head.get("WARC-Segment-Number"), head.get("WARC-Segment-Total-Length")
                     whole = number is None or total is not None
-                    continue
-                data = line if fresh else END + line
-                fresh, left = False, left - len(data)
-                sha1.update(data)
-                size += len(data)
-                revisit = start["WARC-Type"] == "revisit"
-                yield {"record_id": start["WARC-Record-ID"][len("<urn:page:"):-1] or None, "chunk": chunk,
-                       "last": whole and left == 0, "data": data, "payload_bytes": size,
-                       "payload_digest": head["WARC-Payload-Digest"][5:] if revisit else _digest(sha1),
-                       "record_type": start["WARC-Type"], "url": start["WARC-Target-URI"],
-                       "refers_to": start["WARC-Refers-To"][len("<urn:page:"):-1] if revisit else None}
-                chunk += 1
-                if left == 0:
-                    head = None
 
     lines = spark.read.option("lineSep", END.decode()).text(folder).select(F.col("value").cast("binary"))
     return lines.mapInArrow(lambda b: _batches(rows(b), schema, lambda r: len(r["data"])), CHUNK_ROW)

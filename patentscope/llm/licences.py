@@ -1,20 +1,22 @@
-"""Licence notices in documents, by a trained paragraph classifier.
+"""Licence notices in documents, by comparison and a trained classifier.
 
-A logistic regression over word 1- and 2-grams tells a paragraph's licence family.
-It learns from variants of the notices in ``NOTICES``: cuts, dropped words and
-foreign words, ``VARIANTS`` per notice, so the training set has a fixed size.  The
-probability below which a family counts as unknown is set on held-out variants.  A
-predicted family stands only if the paragraph also shares enough 2-grams with one
-of its notices.
+A passage is a notice if it shares enough 2-grams with one of ``NOTICES``, some of
+them with that licence family only.  It is looked for in overlapping windows of
+words, so it may be wrapped over several lines or stand within a long one.
+
+A logistic regression over word 1- and 2-grams then tells the passage's family.
+It learns from variants of the notices: cuts, dropped words and foreign words,
+``VARIANTS`` per notice, so the training set has a fixed size.  The probability
+below which a family counts as unknown is set on held-out variants.
 
 Only n-grams that occur in notices carry weight, so the model is small; it goes to
-the tasks with the function, and a batch of paragraphs is scored by array
-operations.
+the tasks with the function, and a batch of texts is searched by array operations.
 """
 
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -53,6 +55,10 @@ NONE, UNKNOWN = "none", "unknown"
 VARIANTS = 60
 LEAST_SHARED = 0.5
 PRECISION = 0.99
+# Words a window has beyond the notice's own: half as many, and a few more.
+MORE_WORDS = 5
+BATCH_TEXTS = 256
+WORD = re.compile(rb"[^\t-\r ]+")
 
 
 def _grams(words: list[bytes]) -> list[bytes]:
@@ -82,15 +88,15 @@ class Classifier:
 
     def __init__(self, spark: SparkSession, seed: int = 1):
         self.names = [*sorted(NOTICES), NONE]
-        known = {family: [set(zip(w, w[1:])) for w in map(_words, texts)] for family, texts in NOTICES.items()}
         grams = sorted({g for texts in NOTICES.values() for text in texts for g in _grams(_words(text))})
         place = {g: i for i, g in enumerate(grams)}
         rows = []
+        # Over the root of the words, long and short notices have features of like size.
         for family, words in _variants(random.Random(seed)):
             found: dict[int, float] = {}
             for g in _grams(words):
                 if g in place:
-                    found[place[g]] = found.get(place[g], 0.0) + 1 / max(1, len(words))
+                    found[place[g]] = found.get(place[g], 0.0) + 1 / max(1, len(words)) ** 0.5
             rows.append((float(self.names.index(family)), Vectors.sparse(len(grams), found)))
         random.Random(seed).shuffle(rows)
         train, held = rows[len(rows) // 5:], rows[:len(rows) // 5]
@@ -107,55 +113,79 @@ class Classifier:
         pairs = sorted((self.words[a] * len(self.words) + self.words[b], place[g]) for g in grams if b" " in g
                        for a, b in [g.split(b" ")])
         self.pairs, self.pair_place = (np.array(x) for x in zip(*pairs))
-        self.notices = {family: [{self.words[a] * len(self.words) + self.words[b] for a, b in n} for n in notices]
-                        for family, notices in known.items()}
+        code = lambda text: {self.words[a] * len(self.words) + self.words[b] for a, b in zip(_words(text), _words(text)[1:])}
+        known = {family: [code(text) for text in texts] for family, texts in NOTICES.items()}
+        # Per notice its family, window size, 2-grams and which of those no other family has.
+        self.notices = []
+        for family, notices in known.items():
+            others = set().union(*(n for f, ns in known.items() if f != family for n in ns))
+            self.notices += [(family, len(text.split()) * 3 // 2 + MORE_WORDS, sorted(n), [g not in others for g in sorted(n)])
+                             for text, n in zip(NOTICES[family], notices)]
 
     def _chance(self, scores: np.ndarray) -> np.ndarray:
         scores = scores + self.bias
         scores = np.exp(scores - scores.max(1, keepdims=True))
         return scores / scores.sum(1, keepdims=True)
 
-    def classify(self, texts: pa.Array) -> list[tuple[int, str, float]]:
-        """(text, family, probability) of those that are notices."""
-        owner, names, which = split_words(texts)
-        ids = np.array([self.words.get(w, -1) for w in names], np.int64)[which] if len(names) else np.array([], np.int64)
-        n = np.bincount(owner, minlength=len(texts))
-        single = np.full(len(self.words) + 1, -1)
-        single[list(self.single)] = list(self.single.values())
-        both = (ids[:-1] >= 0) & (ids[1:] >= 0) & (owner[:-1] == owner[1:])
-        key = np.where(both, ids[:-1] * len(self.words) + ids[1:], -1)
-        at = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
-        hit = both & (self.pairs[at] == key)
-        one = single[ids]
-        texts_hit = np.concatenate((owner[one >= 0], owner[:-1][hit]))
-        features = np.concatenate((one[one >= 0], self.pair_place[at[hit]]))
-        # A notice shares 2-grams with the model; other texts cannot be confirmed.
-        some, row = np.unique(owner[:-1][hit], return_inverse=True)
-        if not len(some):
-            return []
-        del row
-        use = np.isin(texts_hit, some)
-        row = np.searchsorted(some, texts_hit[use])
-        weights = self.weights[features[use]] / n[texts_hit[use]][:, None]
-        scores = np.stack([np.bincount(row, weights[:, k], len(some)) for k in range(len(self.names))], 1)
-        chance = self._chance(scores)
-        best = chance.argmax(1)
-        shared: dict[int, set[int]] = {}
-        for text, pair in zip(owner[:-1][hit].tolist(), key[hit].tolist()):
-            shared.setdefault(text, set()).add(pair)
+    def _passages(self, owner: np.ndarray, key: np.ndarray, ends: np.ndarray) -> list[tuple[int, int, str]]:
+        """(first word, end, family) of the passages that match a notice; of those
+        that overlap, the one that shares the most with its notice."""
+        hits = np.flatnonzero(np.isin(key, self.pairs))
         found = []
-        for text, k, p in zip(some.tolist(), best.tolist(), chance.max(1).tolist()):
-            if self.names[k] == NONE:
+        for family, width, grams, own in self.notices:
+            least = LEAST_SHARED * len(grams)
+            here = hits[np.isin(key[hits], grams)]
+            stop = np.minimum(here + width - 1, ends[owner[here]] - 1)
+            some = np.searchsorted(here, stop) - np.arange(len(here)) >= least
+            start, stop = here[some], stop[some]
+            if not len(start):
                 continue
-            overlap = max(len(shared[text] & notice) / len(notice) for notice in self.notices[self.names[k]])
-            if overlap >= LEAST_SHARED:
-                found.append((text, self.names[k] if p >= self.sure else UNKNOWN, p))
+            shared, only, last = np.zeros(len(start), int), np.zeros(len(start), bool), start.copy()
+            for gram, alone in zip(grams, own):
+                places = np.append(here[key[here] == gram], len(key) + width)
+                first = places[np.searchsorted(places, start)]
+                inside = first < stop
+                shared += inside
+                only |= inside & alone
+                last = np.where(inside, np.maximum(last, first), last)
+            good = (shared >= least) & only
+            found += [(-n, b - a, a, b + 2, family) for n, a, b in zip(*(x[good].tolist() for x in (shared, start, last)))]
+        taken = np.zeros(len(owner) + 1, bool)
+        kept = []
+        for *_, a, b, family in sorted(found):
+            if not taken[a:b].any():
+                taken[a:b] = True
+                kept.append((a, b, family))
+        return sorted(kept)
+
+    def classify(self, texts: pa.Array) -> list[tuple[int, int, str, str, float]]:
+        """(text, line, notice, family, probability) of the notices in ``texts``."""
+        owner, names, which = split_words(texts)
+        if len(owner) < 2:
+            return []
+        ids = np.array([self.words.get(w, -1) for w in names], np.int64)[which]
+        key = np.where((ids[:-1] >= 0) & (ids[1:] >= 0) & (owner[:-1] == owner[1:]), ids[:-1] * len(self.words) + ids[1:], -1)
+        ends = np.searchsorted(owner, np.arange(len(texts)), side="right")
+        found, current, data, places = [], -1, b"", []
+        for a, b, family in self._passages(owner, key, ends):
+            at = np.minimum(np.searchsorted(self.pairs, key[a:b - 1]), len(self.pairs) - 1)
+            features = [self.single[i] for i in ids[a:b].tolist() if i in self.single]
+            features += self.pair_place[at[self.pairs[at] == key[a:b - 1]]].tolist()
+            chance = self._chance(self.weights[features].sum(0, keepdims=True) / (b - a) ** 0.5)[0]
+            sure = self.names[chance.argmax()] == family and chance.max() >= self.sure
+            text = int(owner[a])
+            if text != current:
+                current, data = text, texts[text].as_py().encode()
+                places = [m.span() for m in WORD.finditer(data)]
+            begin = int(ends[text - 1]) if text else 0
+            first, last = places[a - begin][0], places[b - 1 - begin][1]
+            found.append((text, data.count(b"\n", 0, first), data[first:last].decode(), family if sure else UNKNOWN, float(chance.max())))
         return found
 
 
 def licence_notices(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(id, paragraph, notice, family, probability) per licence notice in ``docs``;
-    paragraphs are lines, numbered from 0.
+    ``paragraph`` is the line on which the notice begins, from 0.
 
     Null and empty texts have no notices.  Rows that repeat are reported alike."""
     model = docs.sparkSession.sparkContext.broadcast(Classifier(docs.sparkSession))  # as large as ``NOTICES``
@@ -163,14 +193,15 @@ def licence_notices(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     def of_batches(batches):
         for batch in batches:
-            found = model.value.classify(batch.column(2))
-            if found:
-                rows, families, chances = zip(*found)
-                part = batch.take(pa.array(rows))
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(families), pa.array(chances)],
-                                                 ["id", "paragraph", "notice", "family", "probability"])
-
-    lines = docs.select(F.col(id_column).alias("id"), F.posexplode(F.split(F.coalesce(text_column, F.lit("")), "\n")).alias(
-        "paragraph", "notice"))
-    return lines.mapInArrow(of_batches, f"id {kind}, paragraph int, notice string, family string, probability double"
-                            ).withColumnRenamed("id", id_column)
+            for at in range(0, batch.num_rows, BATCH_TEXTS):
+                part = batch.slice(at, BATCH_TEXTS)
+                found = model.value.classify(part.column(1))
+                if found:
+                    rows, *columns = zip(*found)
+                    yield pa.RecordBatch.from_arrays(
+                        [part.column(0).take(pa.array(rows)), pa.array(columns[0], pa.int32()), *map(pa.array, columns[1:])],
+                        ["id", "paragraph", "notice", "family", "probability"])
+
+    rows = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
+    return rows.mapInArrow(of_batches, f"id {kind}, paragraph int, notice string, family string, probability double"
+                           ).withColumnRenamed("id", id_column)

@@ -181,6 +181,19 @@ def test_licence_notices(spark):
     assert {(r["doc_id"], r["paragraph"], r["family"]) for r in got} == {(1, 1, "Apache"), (2, 0, "MIT")}
 
 
+def test_licence_notices_in_wrapped_and_long_lines(spark):
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation "
+           "files (the \"Software\"), to deal\nin the Software without restriction, including without limitation the rights")
+    gpl = ("# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public "
+           "License as published by\n# the Free Software Foundation, either version 3 of the License, or")
+    story = "The album was released under the name of the band and sold well. " * 40
+    rows = [(1, f"Title\n\n{mit}"), (2, gpl), (3, story + "Licensed under CC BY 4.0."), (4, story),
+            (5, "Released under the MIT License. " * 2)]
+    got = licences.licence_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["paragraph"], r["family"]) for r in got) == [
+        (1, 2, "MIT"), (2, 0, "GPL"), (3, 0, "CC"), (5, 0, "MIT"), (5, 0, "MIT")]
+
+
 def test_pipeline_stages_keep_the_columns(spark, docs, data_root):
     import corpus_pipeline
     current = docs.drop("hash")

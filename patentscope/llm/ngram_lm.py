@@ -9,7 +9,8 @@ Occurrences are dealt to shards by word, packed per block of texts; a shard coun
 the training occurrences, builds its part of the trie from them and scores all
 occurrences with it.  One shuffle therefore serves both training and scoring, and
 no part of the model is sent to every task.  Words with more occurrences than a
-shard should hold are dealt by their context as well.
+shard should hold are dealt by their context as well, and pairs of word and context
+with too many by their block; shards are told the exact counts of both.
 
 A trie has two levels, words and the contexts they were seen in.  Each is an
 Elias-Fano sequence: low bits packed, high bits in unary.  A context's key begins
@@ -180,11 +181,30 @@ def word_counts(docs: DataFrame) -> DataFrame:
         F.sum("n").alias("n"))
 
 
+def pair_counts(docs: DataFrame, words: np.ndarray) -> DataFrame:
+    """(pair, n): training occurrences of each of ``words`` (sorted) by context, in
+    ``docs`` (text, training); ``pair`` is the word's rank, then the context."""
+    def of_batches(batches):
+        for block in _blocks(batches):
+            _, found, before = _tokens(block.column("text"))
+            at = np.minimum(np.searchsorted(words, found), len(words) - 1)
+            some = words[at] == found
+            pairs, n = np.unique(_pair(at[some], _mix(before[some])), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(n)], ["pair", "n"])
+
+    return docs.where("training").select("text").mapInArrow(of_batches, "pair long, n long").groupBy("pair").agg(
+        F.sum("n").alias("n"))
+
+
+def _pair(rank: np.ndarray, context: np.ndarray) -> np.ndarray:
+    return rank.astype(np.uint64) << np.uint64(32) | context
+
+
 def _mix(x: np.ndarray) -> np.ndarray:
     return (x * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)
 
 
-def _deal(docs: DataFrame, shards: int, split: np.ndarray, parts: np.ndarray) -> DataFrame:
+def _deal(docs: DataFrame, shards: int, split: np.ndarray, parts: np.ndarray, pairs: np.ndarray, pair_parts: np.ndarray) -> DataFrame:
     """Packed occurrences by shard and block; one row per block, its roster,
     carries the ids instead."""
     def of_batches(batches):
@@ -198,6 +218,11 @@ def _deal(docs: DataFrame, shards: int, split: np.ndarray, parts: np.ndarray) ->
             if len(split):
                 at = np.minimum(np.searchsorted(split, words), len(split) - 1)
                 shard += np.where(split[at] == words, contexts % parts[at], 0).astype(np.uint64)
+                if len(pairs):
+                    pair = _pair(at, contexts)
+                    place = np.minimum(np.searchsorted(pairs, pair), len(pairs) - 1)
+                    salt = _mix(np.array([name], np.uint64)) % pair_parts[place]
+                    shard += np.where((split[at] == words) & (pairs[place] == pair), salt, 0).astype(np.uint64)
             shard = (shard % np.uint64(shards)).astype(np.int32)
             order = np.lexsort((words, shard))
             owner, words, contexts, shard = (owner.astype(np.uint16) | flag[owner])[order], words[order], contexts[order], shard[order]
@@ -243,6 +268,10 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
     order = np.argsort(split)
     split, exact = split[order], np.array([r["n"] for r in large], np.int64)[order]
     parts = -(-exact * 4 // shard_tokens).astype(np.uint32)
+    # No more pairs than words can have so many occurrences.
+    large = pair_counts(rows, split).where(F.col("n") > many).orderBy("pair").collect() if len(split) else []
+    hot, hot_exact = np.array([r["pair"] for r in large], np.uint64), np.array([r["n"] for r in large], np.int64)
+    hot_parts = -(-hot_exact * 4 // shard_tokens).astype(np.uint64)
 
     def of_shard(table: pa.Table) -> pa.Table:
         packed = table.filter(pc.is_valid(table["words"]))
@@ -262,6 +291,11 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
             if len(split):
                 at = np.minimum(np.searchsorted(split, names), len(split) - 1)
                 known = np.where(split[at] == names, exact[at], known)
+                if len(hot):
+                    of = (pairs >> np.uint64(32)).astype(np.int64)
+                    ranked = _pair(at[of], pairs & np.uint64(0xFFFFFFFF))
+                    place = np.minimum(np.searchsorted(hot, ranked), len(hot) - 1)
+                    seen = np.where((split[at] == names)[of] & (hot[place] == ranked), hot_exact[place], seen)
             used, kept = known > 0, seen > 0
             owners_of = names[(pairs >> np.uint64(32)).astype(np.int64)]
             hashes = (pairs & np.uint64(0xFFFFFFFF))
@@ -296,7 +330,7 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
                          "train_tokens": np.full(n, total), "base_score": base - tokens * np.log10(mass),
                          "score": score - np.log10(begins / PRIOR + 1)})
 
-    scored = _deal(rows, shards, split, parts).groupBy("shard").applyInArrow(of_shard, "block long, roster binary, sums binary")
+    scored = _deal(rows, shards, split, parts, hot, hot_parts).groupBy("shard").applyInArrow(of_shard, "block long, roster binary, sums binary")
     return scored.groupBy("block").applyInArrow(of_block, (
         f"id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )).withColumnRenamed("id", id_column)

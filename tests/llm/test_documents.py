@@ -133,6 +133,18 @@ def test_scores_equal_the_model_written_out(docs):
         assert r["score"] == pytest.approx(score, abs=1e-4 * len(x))
 
 
+def test_a_frequent_pair_is_spread_over_shards(spark, monkeypatch):
+    texts = spark.createDataFrame([(i, "ha " * 500 + f"end {i}") for i in range(64)], "doc_id long, text string").repartition(16, "doc_id")
+    dealt, deal = [], ngram_lm._deal
+    monkeypatch.setattr(ngram_lm, "_deal", lambda *args: dealt.append(deal(*args)) or dealt[-1])
+    training = texts["doc_id"] % 4 != 0
+    spread, whole = ({r["doc_id"]: r["score"] for r in ngram_lm.score_texts(texts, training, shard_tokens=n).collect()}
+                     for n in (4_000, 4_000_000))
+    assert spread == pytest.approx(whole, rel=1e-3)
+    largest = dealt[0].selectExpr("shard", "length(contexts) / 4 AS n").groupBy("shard").sum("n").agg({"sum(n)": "max"}).first()[0]
+    assert largest < 64 * 500 / 2
+
+
 def test_tokens_equal_tiktoken(spark, docs):
     with open(rank_file(), "rb") as f:
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, f)}

@@ -8,6 +8,10 @@ valid value of the same form, equal values get equal pseudonyms in every documen
 and different values never the same one.  Mail addresses have no numeric format;
 their local part becomes a keyed digest of the same length.
 
+Phone numbers are found with a country code, or in groups of digits in the North
+American form or with a leading 0.  Dates with strokes or dots count as day first,
+and as month first where that gives no date.
+
 All of it is column expressions on the row itself, without a shuffle.
 """
 
@@ -21,12 +25,16 @@ ADDRESS = r"\d{1,3}+(?:\.\d{1,3}+){3}(?![\w.]*\d)"
 ISO_DATE = r"\d{4}-\d{2}-\d{2}(?!\d)"
 DAY_FIRST = r"\d{2}([/.])\d{2}\1\d{4}(?!\d)"
 PHONE = r"\+\d{1,3}(?:[ .-]?\(?\d{2,4}\)?){2,5}(?!\d)"
+AREA_PHONE = r"(?:1[ .-])?(?:\([2-9]\d{2}\) ?|[2-9]\d{2}[ .-])[2-9]\d{2}[ .-]\d{4}(?!\d)"
+TRUNK_PHONE = r"(?:\(0[1-9]\d{0,3}\) ?\d(?:[ -]?\d){5,7}|(?=\d{2,5}[ -])0[1-9](?:[ -]?\d){7,9})(?!\d)"
 CARD = r"\d(?:[ -]?\d){12,18}(?!\d)"
-ANY = rf"(?<![\w.+@-])(?:{MAIL}|{ADDRESS}|{ISO_DATE}|{DAY_FIRST}|{PHONE}|{CARD})"
+ANY = rf"(?<![\w.+@-])(?:{MAIL}|{ADDRESS}|{ISO_DATE}|{DAY_FIRST}|{PHONE}|{AREA_PHONE}|{TRUNK_PHONE}|{CARD})"
 FIRST_DAY = "1900-01-01"
 # The days of 1900 to 2099 number 17 x 4297.
 DAYS = (17, 4297)
 STEPS = 10
+# Two of five days cannot be told to be month first; so many in a row do not occur.
+MOST_WALKS = 64
 
 
 def _permute(left: Column, right: Column, sizes: tuple[Column | int, Column | int], key: str, tag: str) -> Column:
@@ -87,6 +95,27 @@ def _phone(value: Column, key: str) -> Column:
     return F.when(known, F.concat(country, F.transform(F.array(new), lambda d: _in_form(local, d))[0]))
 
 
+def _area_phone(value: Column, key: str) -> Column:
+    """Area and exchange codes begin with 2 to 9, before and after."""
+    digits = _digits(value)
+    part = lambda start, n: F.substr(digits, F.length(digits) - start, F.lit(n)).cast("long")
+    pair = _permute(part(9, 3) - 200, (part(6, 3) - 200) * 10_000 + part(3, 4), (800, 8_000_000), key, "area phone")
+    new = F.transform(F.array(pair), lambda p: (p["l"] + 200) * 10_000_000 + p["r"] + 2_000_000)[0].cast("string")
+    return F.transform(F.array(new), lambda d: _in_form(value, F.concat(F.substr(digits, F.lit(1), F.length(digits) - 10), d)))[0]
+
+
+def _trunk_phone(value: Column, key: str) -> Column:
+    """The digit after the leading 0 is none, before and after."""
+    digits = F.substr(_digits(value), F.lit(2))
+    rest = F.length(digits) - 4
+    size = F.pow(F.lit(10.0), rest).cast("long")
+    pair = _permute(F.substr(digits, F.lit(1), F.lit(4)).cast("long") - 1000, F.substr(digits, F.lit(5)).cast("long"),
+                    (9000, size), key, "trunk phone")
+    new = F.transform(F.array(pair), lambda p: F.concat(F.lit("0"), (p["l"] + 1000).cast("string"), F.lpad(
+        p["r"].cast("string"), rest, "0")))[0]
+    return F.transform(F.array(new), lambda d: _in_form(value, d))[0]
+
+
 def _address(value: Column, key: str) -> Column:
     part = F.transform(F.split(value, r"\."), lambda x: x.cast("int"))
     pair = _permute(part[0] * 256 + part[1], part[2] * 256 + part[3], (65536, 65536), key, "address")
@@ -95,16 +124,32 @@ def _address(value: Column, key: str) -> Column:
     return F.when(F.forall(part, lambda x: x <= 255), new)
 
 
+def _other_day(day: Column, key: str) -> Column:
+    pair = _permute(F.floor(day / DAYS[1]), day % DAYS[1], DAYS, key, "date")
+    return F.transform(F.array(pair), lambda p: p["l"] * DAYS[1] + p["r"])[0]
+
+
+def _other_late_day(day: Column, key: str) -> Column:
+    """Permutes the days after the 12th of a month, by going on until one is met."""
+    def step(s: Column, i: Column) -> Column:
+        return F.when(s["done"], s).otherwise(F.transform(F.array(_other_day(s["day"], key)), lambda d: F.struct(
+            d.alias("day"), (F.dayofmonth(F.date_add(F.lit(FIRST_DAY), d.cast("int"))) > 12).alias("done")))[0])
+
+    start = F.struct(day.cast("long").alias("day"), F.lit(False).alias("done"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(MOST_WALKS)), start, step)["day"]
+
+
 def _date(value: Column, key: str) -> Column:
-    iso = value.rlike("^" + ISO_DATE)
+    plain = F.translate(value, "/.", "--")
+
+    def read_as(form: str, other) -> Column:
+        day = F.datediff(F.try_to_timestamp(plain, F.lit(form)), F.lit(FIRST_DAY))
+        new = F.transform(F.array(other(day, key)), lambda d: F.date_format(F.date_add(F.lit(FIRST_DAY), d.cast("int")), form))[0]
+        return F.when(day.between(0, DAYS[0] * DAYS[1] - 1), new)
+
     split = F.substr(value, F.lit(3), F.lit(1))
-    day_first = F.try_to_timestamp(F.translate(value, "/.", "--"), F.lit("dd-MM-yyyy"))
-    day = F.datediff(F.when(iso, F.try_to_timestamp(value, F.lit("yyyy-MM-dd"))).otherwise(day_first), F.lit(FIRST_DAY))
-    pair = _permute(F.floor(day / DAYS[1]), day % DAYS[1], DAYS, key, "date")
-    new = F.transform(F.array(pair), lambda p: F.date_add(F.lit(FIRST_DAY), (p["l"] * DAYS[1] + p["r"]).cast("int")))[0]
-    parts = F.concat_ws("-", F.date_format(new, "dd"), F.date_format(new, "MM"), F.date_format(new, "yyyy"))
-    return F.when(day.between(0, DAYS[0] * DAYS[1] - 1), F.when(iso, F.date_format(new, "yyyy-MM-dd")).otherwise(
-        F.replace(parts, F.lit("-"), split)))
+    return F.when(value.rlike("^" + ISO_DATE), read_as("yyyy-MM-dd", _other_day)).otherwise(F.replace(
+        F.coalesce(read_as("dd-MM-yyyy", _other_day), read_as("MM-dd-yyyy", _other_late_day)), F.lit("-"), split))
 
 
 def _mail(value: Column, key: str) -> Column:
@@ -117,7 +162,8 @@ def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one found value, or the value itself if it is not valid."""
     new = (F.when(value.contains("@"), _mail(value, key)).when(value.rlike(f"^{ADDRESS}$"), _address(value, key))
            .when(value.rlike(f"^(?:{ISO_DATE}|{DAY_FIRST})$"), _date(value, key))
-           .when(value.startswith("+"), _phone(value, key)).otherwise(_card(value, key)))
+           .when(value.startswith("+"), _phone(value, key)).when(value.rlike(f"^{AREA_PHONE}$"), _area_phone(value, key))
+           .when(value.rlike(f"^{TRUNK_PHONE}$"), _trunk_phone(value, key)).otherwise(_card(value, key)))
     return F.coalesce(new, value)
 
 

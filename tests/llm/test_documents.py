@@ -186,6 +186,20 @@ def test_pseudonyms_keep_form_and_links(spark):
     assert all(got[len(valid) + i] == f"see {v}, or {v}." for i, v in enumerate(invalid))
 
 
+def test_pseudonyms_of_national_phones_and_month_first_dates(spark):
+    # Made-up values.
+    values = ["(650) 555-0123", "650-555-0123", "1-650-555-0123", "020 7946 0958", "(020) 7946 0958", "06 12 34 56 78"]
+    dates = [f"{m:02}/{d}/1990" for m in (2, 12) for d in range(13, 29)]
+    rows = [(i, f"call {v} 2019") for i, v in enumerate(values + dates)]
+    got = {r["doc_id"]: r["text"][5:-5] for r in pseudonyms.pseudonymise(spark.createDataFrame(rows, "doc_id long, text string"), "k").collect()}
+    for i, value in enumerate(values):
+        assert got[i] != value and re.sub(r"\d", "9", got[i]) == re.sub(r"\d", "9", value)
+        assert re.fullmatch(pseudonyms.AREA_PHONE if i < 3 else pseudonyms.TRUNK_PHONE, got[i])
+    new = [got[len(values) + i] for i in range(len(dates))]
+    assert len(set(new)) == len(dates) and all(a != b for a, b in zip(new, dates))
+    assert all(int(x[:2]) <= 12 < int(x[3:5]) <= 31 and x[2] == x[5] == "/" for x in new)
+
+
 def test_licence_notices(spark):
     rows = [(1, "Intro text\nLicensed under the Apache License, Version 2.0.\nmore"), (2, "Released under the MIT License."),
             (3, "He renewed his driving license and read the version of the law."), (4, None), (5, "")]

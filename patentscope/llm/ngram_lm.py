@@ -31,7 +31,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patentscope.llm.text import split_words
+from patentscope.llm.text import blocks, split_words
 from patentscope.session import checkpointed
 
 # Weight of the word frequencies, in occurrences of the context.
@@ -45,6 +45,7 @@ BLOCK_TEXTS = 1 << 15
 MOST_SPLIT_WORDS = 1 << 16
 BEGIN, END = np.uint64(1), np.uint64(2)
 LEVELS = 65_535
+PACKED_AT_ONCE = 1 << 16
 
 
 def _mapped(array: np.ndarray) -> np.ndarray:
@@ -56,6 +57,17 @@ def _mapped(array: np.ndarray) -> np.ndarray:
     return np.memmap(file, array.dtype, "r", shape=array.shape)
 
 
+def _packed(values: np.ndarray, low: int) -> np.ndarray:
+    """The ``low`` lowest bits of each value, one after another.  Bits are spread
+    out for ``PACKED_AT_ONCE`` values at a time, a number that fills whole bytes."""
+    places = np.arange(low, dtype=np.uint64)
+    parts = []
+    for at in range(0, len(values), PACKED_AT_ONCE):
+        part = values[at:at + PACKED_AT_ONCE, None]
+        parts.append(np.packbits(((part >> places) & np.uint64(1)).astype(np.uint8).ravel(), bitorder="little"))
+    return np.concatenate(parts) if parts else np.zeros(0, np.uint8)
+
+
 class EliasFano:
     """A sorted sequence of distinct unsigned numbers."""
 
@@ -63,8 +75,7 @@ class EliasFano:
         n, top = len(values), int(values[-1]) + 1 if len(values) else 1
         self.n, self.low = n, np.uint64(min(56, max(0, (top // max(n, 1)).bit_length() - 1)))
         low = int(self.low)
-        bits = ((values[:, None] >> np.arange(low, dtype=np.uint64)) & np.uint64(1)).astype(np.uint8)
-        self.lows = _mapped(np.append(np.packbits(bits.ravel(), bitorder="little"), np.zeros(9, np.uint8)))
+        self.lows = _mapped(np.append(_packed(values, low), np.zeros(9, np.uint8)))
         highs = (values >> self.low).astype(np.int64)
         unary = np.zeros(-(-(n + (top >> low) + 2) // 64) * 64, np.uint8)
         unary[highs + np.arange(n)] = 1
@@ -157,23 +168,11 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return owner, words, before
 
 
-def _blocks(batches):
-    """Batches cut into blocks of bounded size."""
-    for batch in batches:
-        sizes, at = pc.utf8_length(batch.column("text")).to_numpy(zero_copy_only=False), 0
-        ends = np.cumsum(sizes)
-        while at < len(sizes):
-            stop = int(np.searchsorted(ends, (ends[at - 1] if at else 0) + BLOCK_CHARS, side="right"))
-            stop = min(max(stop, at + 1), at + BLOCK_TEXTS, len(sizes))
-            yield batch.slice(at, stop - at)
-            at = stop
-
-
 def word_counts(docs: DataFrame) -> DataFrame:
     """(word, n): training occurrences of each word hash in ``docs`` (text,
     training), the end of a text counted as a word."""
     def of_batches(batches):
-        for block in _blocks(batches):
+        for block in blocks(batches, BLOCK_CHARS, BLOCK_TEXTS):
             words, n = np.unique(_tokens(block.column("text"))[1], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
 
@@ -185,7 +184,7 @@ def pair_counts(docs: DataFrame, words: np.ndarray) -> DataFrame:
     """(pair, n): training occurrences of each of ``words`` (sorted) by context, in
     ``docs`` (text, training); ``pair`` is the word's rank, then the context."""
     def of_batches(batches):
-        for block in _blocks(batches):
+        for block in blocks(batches, BLOCK_CHARS, BLOCK_TEXTS):
             _, found, before = _tokens(block.column("text"))
             at = np.minimum(np.searchsorted(words, found), len(words) - 1)
             some = words[at] == found
@@ -209,7 +208,7 @@ def _deal(docs: DataFrame, shards: int, split: np.ndarray, parts: np.ndarray, pa
     carries the ids instead."""
     def of_batches(batches):
         task = TaskContext.get().partitionId()
-        for number, block in enumerate(_blocks(batches)):
+        for number, block in enumerate(blocks(batches, BLOCK_CHARS, BLOCK_TEXTS)):
             name = (task << 32) + number
             owner, words, before = _tokens(block.column("text"))
             flag = np.where(block.column("training").to_numpy(zero_copy_only=False), BLOCK_TEXTS, 0).astype(np.uint16)

@@ -12,7 +12,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patentscope.llm import bpe, exact_dedup, licences, mixing, ngram_lm, page_text, pseudonyms, quality, simhash, warc
+from patentscope.llm import (
+    bpe, collocations, exact_dedup, fill_middle, licences, mixing, ngram_lm, page_text, pseudonyms, quality, simhash, toxicity,
+    warc,
+)
 from patentscope.session import checkpoint_dir
 
 # SimHash near-duplicates: words per shingle and differing bits allowed.
@@ -105,3 +108,28 @@ def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.select("doc_id").join(found, "doc_id", "left").select(
         "doc_id", F.coalesce("licences", F.array().cast("array<string>")).alias("licences"),
         F.coalesce("n_notices", F.lit(0)).alias("n_notices"))
+
+
+def fill_in_middle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training: form and lengths, with
+    digests of the output and of the text restored from it."""
+    return fill_in_middle_rows(table(spark, data_dir, "documents"))
+
+
+def fill_in_middle_rows(docs: DataFrame) -> DataFrame:
+    return fill_middle.restore_texts(fill_middle.fill_in_middle(docs)).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2("restored", 256).alias("restored_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2000 phrases whose parts attract each other most."""
+    return collocations.collocations(table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being toxic, learned from the labels of four
+    fifths of them; the fifth held out is chosen by a checksum of the id."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    scored = toxicity.toxicity_scores(table(spark, data_dir, "documents"), table(spark, data_dir, "labels").where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

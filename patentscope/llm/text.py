@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,6 +20,19 @@ def ascii_lower(text: pa.Array) -> pa.Array:
     return pc.ascii_lower(text)
 
 
+def blocks(batches: Iterator[pa.RecordBatch], chars: int, texts: int = 1 << 15) -> Iterator[pa.RecordBatch]:
+    """Batches with a ``text`` column cut into blocks of at most ``texts`` rows and
+    ``chars`` characters; a longer text is a block of its own."""
+    for batch in batches:
+        sizes, at = pc.utf8_length(batch.column("text")).to_numpy(zero_copy_only=False), 0
+        ends = np.cumsum(sizes)
+        while at < len(sizes):
+            stop = int(np.searchsorted(ends, (ends[at - 1] if at else 0) + chars, side="right"))
+            stop = min(max(stop, at + 1), at + texts, len(sizes))
+            yield batch.slice(at, stop - at)
+            at = stop
+
+
 def split_words(texts: pa.Array) -> tuple[np.ndarray, list[bytes], np.ndarray]:
     """The words of a batch of texts, separated by ASCII white space and with A-Z
     lower-cased: (text each word is in, distinct words, each word's index there)."""

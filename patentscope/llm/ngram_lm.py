@@ -97,6 +97,12 @@ class EliasFano:
             at = at + np.where(after, width, 0).astype(np.uint64)
         return word * 64 + at.astype(np.int64)
 
+    def _lows(self, at: np.ndarray) -> np.ndarray:
+        """The low bits of the members ``at``."""
+        windows = np.ndarray(len(self.lows) - 8, "<u8", np.asarray(self.lows), strides=(1,))
+        place = at * int(self.low)
+        return (windows[place >> 3] >> (place & 7).astype(np.uint64)) & np.uint64((1 << int(self.low)) - 1)
+
     def find(self, x: np.ndarray) -> np.ndarray:
         """The rank of each ``x``, or -1 where it is not in the sequence."""
         rank = np.full(len(x), -1)
@@ -108,16 +114,17 @@ class EliasFano:
         # Members with a smaller high part come before that part's first bit.
         begin = np.where(high > 0, self._zero(np.maximum(high - 1, 0)) - high + 1, 0)
         stop = self._zero(high) - high
-        windows = np.ndarray(len(self.lows) - 8, "<u8", np.asarray(self.lows), strides=(1,))
-        while len(ok):
-            live = begin < stop
-            ok, want, begin, stop = ok[live], want[live], begin[live], stop[live]
-            place = begin * int(self.low)
-            value = (windows[place >> 3] >> (place & 7).astype(np.uint64)) & np.uint64((1 << int(self.low)) - 1)
-            hit = value == want
-            rank[ok[hit]] = begin[hit]
-            live = value < want
-            ok, want, begin, stop = ok[live], want[live], begin[live] + 1, stop[live]
+        # Members with equal high parts are in the order of their low bits.
+        live, last = np.flatnonzero(begin < stop), stop.copy()
+        while len(live):
+            middle = (begin[live] + stop[live]) >> 1
+            less = self._lows(middle) < want[live]
+            begin[live] = np.where(less, middle + 1, begin[live])
+            stop[live] = np.where(less, stop[live], middle)
+            live = live[begin[live] < stop[live]]
+        there = np.flatnonzero(begin < last)
+        there = there[self._lows(begin[there]) == want[there]]
+        rank[ok[there]] = begin[there]
         return rank
 
 

@@ -105,9 +105,20 @@ def _among(values: np.ndarray, some: np.ndarray) -> np.ndarray:
     return some[np.minimum(np.searchsorted(some, values), len(some) - 1)] == values
 
 
+def _packed(columns: list[np.ndarray]) -> tuple[bytes, bytes]:
+    """The distinct words of suffixes, and the suffixes as places in that list."""
+    names, places = np.unique(np.stack(columns), return_inverse=True)
+    return names.tobytes(), places.astype(np.min_scalar_type(len(names))).tobytes()
+
+
+def _unpacked(names: bytes, words: bytes, n: bytes) -> np.ndarray:
+    width = len(words) // (LONGEST * len(n) // 4)
+    return np.frombuffer(names, np.uint64)[np.frombuffer(words, f"u{width}").reshape(LONGEST, -1)]
+
+
 def _suffixes(docs: DataFrame, table: np.ndarray, split: np.ndarray, shards: int) -> DataFrame:
-    """(shard, words, n): suffixes of two words and more, each block's equal ones
-    once with their number; ``words`` holds ``LONGEST`` columns, 0 after the end."""
+    """(shard, names, words, n): suffixes of two words and more, each block's equal
+    ones once with their number, in ``LONGEST`` columns, 0 after the end."""
     def of_batches(batches):
         for block in blocks(batches, BLOCK_CHARS):
             langs, names, which, piece = _words(block)
@@ -140,11 +151,11 @@ def _suffixes(docs: DataFrame, table: np.ndarray, split: np.ndarray, shards: int
             n = np.diff(np.append(first, len(new))).astype(np.uint32)
             shard, columns = shard[first], [c[first] for c in columns]
             cuts = np.concatenate(([0], np.flatnonzero(np.diff(shard)) + 1, [len(shard)]))
-            rows = [(int(shard[a]), b"".join(c[a:b].tobytes() for c in columns), n[a:b].tobytes()) for a, b in zip(cuts[:-1], cuts[1:])]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))],
-                                             ["shard", "words", "n"])
+            rows = [(int(shard[a]), *_packed([c[a:b] for c in columns]), n[a:b].tobytes()) for a, b in zip(cuts[:-1], cuts[1:])]
+            kinds = pa.int32(), pa.binary(), pa.binary(), pa.binary()
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], ["shard", "names", "words", "n"])
 
-    return docs.mapInArrow(of_batches, "shard int, words binary, n binary")
+    return docs.mapInArrow(of_batches, "shard int, names binary, words binary, n binary")
 
 
 def repeated_prefixes(words: np.ndarray, n: np.ndarray, least: int, split: np.ndarray) -> list[tuple[int, int, int]]:
@@ -185,8 +196,7 @@ def phrase_counts(docs: DataFrame, words: DataFrame, total: int, least: int) ->
     shards = max(1, -(-total // SHARD_SUFFIXES))
 
     def of_shard(table: pa.Table) -> pa.Table:
-        blocks_of = [np.frombuffer(x.as_buffer(), np.uint64).reshape(LONGEST, -1) for x in table["words"]]
-        suffixes = np.concatenate(blocks_of, axis=1)
+        suffixes = np.concatenate([_unpacked(*(x.as_buffer() for x in row)) for row in zip(table["names"], table["words"], table["n"])], axis=1)
         n = np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in table["n"]]).astype(np.int64)
         found = repeated_prefixes(suffixes, n, least, split)
         ids = [suffixes[:length, at].view(np.int64) for at, length, _ in found]

@@ -541,3 +541,35 @@ COUNTRY_COLLABORATION_PAIRS_SQL = _with("""
         WHERE i.country <> 'Unknown')
 SELECT a.country AS country_a, b.country AS country_b, count(*) AS shared_patents
 FROM c a JOIN c b ON a.patent_id = b.patent_id AND a.country < b.country GROUP BY ALL""")
+
+NEAR_DUPLICATE_PATENTS_SQL = r"""
+WITH f AS (SELECT patent_id, patent_abstract FROM (SELECT *, row_number() OVER () AS s FROM g_patent) WHERE patent_id IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY patent_id ORDER BY s) = 1),
+w AS (SELECT patent_id, list_distinct(regexp_extract_all(lower(patent_abstract), '[\p{L}\p{M}\p{N}]+')) AS w FROM f),
+p AS (SELECT a.patent_id AS patent_id_a, b.patent_id AS patent_id_b, len(list_intersect(a.w, b.w)) AS both_, len(a.w) + len(b.w) AS all_
+      FROM w a JOIN w b ON a.patent_id < b.patent_id WHERE len(a.w) > 0 AND len(b.w) > 0)
+SELECT patent_id_a, patent_id_b, both_ / (all_ - both_) AS similarity FROM p WHERE both_ / (all_ - both_) >= 0.8"""
+
+DUPLICATE_INVENTOR_CANDIDATES_SQL = _with(rf"""
+, n AS (SELECT inventor_id, regexp_replace(lower(name), '{_WS}+', ' ', 'g') AS name FROM inventors WHERE name <> ''),
+p AS (SELECT a.inventor_id AS a, b.inventor_id AS b FROM n a JOIN n b ON a.name = b.name AND a.inventor_id < b.inventor_id),
+c AS (SELECT a, b, count(DISTINCT x.company_id) AS k FROM p JOIN rel x ON x.inventor_id = a
+      JOIN rel y ON y.inventor_id = b AND x.company_id = y.company_id GROUP BY a, b),
+e AS (SELECT DISTINCT x.inventor_id AS i, y.inventor_id AS j FROM inv_links x JOIN inv_links y
+      ON x.patent_id = y.patent_id AND x.inventor_id <> y.inventor_id),
+o AS (SELECT a, b, count(*) AS k FROM p JOIN e x ON x.i = a JOIN e y ON y.i = b AND x.j = y.j GROUP BY a, b)
+SELECT p.a AS inventor_id_a, p.b AS inventor_id_b, coalesce(c.k, 0) AS shared_companies, coalesce(o.k, 0) AS shared_coinventors
+FROM p LEFT JOIN c ON p.a = c.a AND p.b = c.b LEFT JOIN o ON p.a = o.a AND p.b = o.b WHERE c.k > 0 OR o.k > 0""")
+
+TECHNOLOGY_COMBINATIONS_SQL = """
+WITH c AS (SELECT DISTINCT 'class' AS level, patent_id, cpc_class AS code FROM g_cpc_current WHERE cpc_class IS NOT NULL
+           UNION ALL SELECT DISTINCT 'subclass', patent_id, cpc_subclass FROM g_cpc_current WHERE cpc_subclass IS NOT NULL),
+t AS (SELECT level, count(DISTINCT patent_id) AS total FROM c GROUP BY level),
+s AS (SELECT level, code, count(*) / any_value(total) AS p FROM c JOIN t USING (level) GROUP BY level, code),
+f AS (SELECT level, [a.code, b.code] AS codes, count(*) AS patents FROM c a JOIN c b USING (level, patent_id) WHERE a.code < b.code GROUP BY ALL
+      UNION ALL SELECT level, [a.code, b.code, d.code], count(*) FROM c a JOIN c b USING (level, patent_id) JOIN c d USING (level, patent_id)
+      WHERE a.code < b.code AND b.code < d.code GROUP BY ALL)
+SELECT f.level, codes, patents, patents / total / (x.p * y.p * coalesce(z.p, 1)) AS lift FROM f JOIN t ON f.level = t.level
+JOIN s x ON x.level = f.level AND x.code = codes[1] JOIN s y ON y.level = f.level AND y.code = codes[2]
+LEFT JOIN s z ON z.level = f.level AND z.code = codes[3]
+WHERE patents >= 2 AND patents / total / (x.p * y.p * coalesce(z.p, 1)) > 1"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from patentscope.operators.curation import Bridge
 from patentscope.operators.rankings import company_pairs_with, inventor_countries, top_k, top_within_groups
 from patentscope.operators.trends import dated_patents
+from patentscope.session import checkpointed
 
 
 def cpc_sections(cpc: DataFrame) -> DataFrame:
@@ -90,3 +91,28 @@ def cpc_section_pairs(cpc: DataFrame) -> DataFrame:
     b = sections.select("patent_id", F.col("cpc_section").alias("section_b"))
     pairs = a.join(b, "patent_id").where(F.col("section_a") < F.col("section_b"))
     return pairs.groupBy("section_a", "section_b").agg(F.count("*").alias("patent_count"))
+
+
+def code_combinations(cpc: DataFrame, level: str, least: int = 2) -> DataFrame:
+    """(level, codes, patents, lift): sets of two or three codes of the column
+    ``cpc_<level>`` that ``least`` patents or more have together, and more often than
+    independent codes would be (``lift`` above 1).
+
+    Repeated codes of a patent count once.  Triples are looked for only among pairs that
+    are frequent themselves."""
+    codes = cpc.select("patent_id", F.col(f"cpc_{level}").alias("code")).dropna().distinct()
+    codes = checkpointed(codes)
+    single = checkpointed(codes.groupBy("code").agg(F.count("*").alias("n")))
+    total = codes.select("patent_id").distinct().count()
+    pairs = codes.toDF("patent_id", "a").join(codes.toDF("patent_id", "b"), "patent_id").where(F.col("a") < F.col("b"))
+    frequent = checkpointed(pairs.groupBy("a", "b").agg(F.count("*").alias("patents")).where(F.col("patents") >= least))
+    kept = checkpointed(pairs.join(frequent.select("a", "b"), ["a", "b"]))
+    # Two frequent pairs of a patent with the same first code span a triple.
+    triples = kept.join(kept.select("patent_id", "a", F.col("b").alias("c")), ["patent_id", "a"]).where(F.col("b") < F.col("c"))
+    triples = triples.groupBy("a", "b", "c").agg(F.count("*").alias("patents")).where(F.col("patents") >= least)
+    found = frequent.select("a", "b", F.lit(None).cast("string").alias("c"), "patents").union(triples)
+    for name in ("a", "b", "c"):
+        found = found.join(single.toDF(name, f"n_{name}"), name, "left")
+    chance = F.col("n_a") / total * F.col("n_b") / total * F.coalesce(F.col("n_c") / total, F.lit(1.0))
+    return found.select(F.lit(level).alias("level"), F.array_compact(F.array("a", "b", "c")).alias("codes"), "patents",
+                        (F.col("patents") / total / chance).alias("lift")).where(F.col("lift") > 1)

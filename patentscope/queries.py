@@ -15,12 +15,15 @@ from pyspark.sql import functions as F
 
 from patentscope.operators import approx as apx
 from patentscope.operators import audits as aud
+from patentscope.operators import collaboration as col
 from patentscope.operators import companies as com
 from patentscope.operators import curation as cur
 from patentscope.operators import distributions as dist
+from patentscope.operators import identities as ids
 from patentscope.operators import networks as net
 from patentscope.operators import places as plc
 from patentscope.operators import rankings as rk
+from patentscope.operators import similarity as sim
 from patentscope.operators import technology as tech
 from patentscope.operators import trends as tr
 from patentscope.operators.dedup import source_prefix as _prefix
@@ -637,3 +640,46 @@ def assignee_country_patent_counts(spark: SparkSession, data_dir: str) -> DataFr
 def country_collaboration_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of countries whose inventors share patents."""
     return plc.country_collaboration_pairs(_bridge(spark, data_dir), _inventors(spark, data_dir))
+
+
+def near_duplicate_patents(spark: SparkSession, data_dir: str, least: float = 0.8) -> DataFrame:
+    """Pairs of patents whose abstracts have nearly the same words, so that continuations
+    aren't counted as inventions of their own."""
+    abstracts = tr.first_patent_values(_raw(spark, data_dir, ex.PATENT), ["patent_abstract"])
+    return sim.similar_pairs(abstracts, "patent_id", "patent_abstract", least)
+
+
+def duplicate_inventor_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of inventor ids that may be one person: equal names, and companies or
+    co-inventors in common."""
+    return ids.duplicate_inventor_candidates(_inventor_names(spark, data_dir), inventor_links(spark, data_dir),
+                                             company_links(spark, data_dir))
+
+
+def merge_company_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every company with its group of spellings of one name, so that rankings don't split
+    an owner."""
+    raw = _raw(spark, data_dir, ex.ASSIGNEE)
+    spellings = raw.select(F.col("assignee_id").alias("company_id"), F.col("disambig_assignee_organization").alias("name"))
+    return ids.company_groups(spellings, _companies(spark, data_dir), company_links(spark, data_dir))
+
+
+def inventor_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inventors by groups who mostly work with each other."""
+    return col.communities(inventor_links(spark, data_dir), "inventor_id")
+
+
+def inventor_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inventors by their place in the collaboration network."""
+    return col.influence(inventor_links(spark, data_dir), "inventor_id")
+
+
+def collaboration_reach(spark: SparkSession, data_dir: str, steps: int = 6) -> DataFrame:
+    """How many others each inventor reaches over one to six shared patents."""
+    return col.reach(inventor_links(spark, data_dir), "inventor_id", steps)
+
+
+def technology_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CPC classes and subclasses found together on patents more often than by chance."""
+    cpc = _raw(spark, data_dir, ex.CPC)
+    return tech.code_combinations(cpc, "class").union(tech.code_combinations(cpc, "subclass"))

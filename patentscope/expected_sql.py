@@ -573,3 +573,22 @@ SELECT f.level, codes, patents, patents / total / (x.p * y.p * coalesce(z.p, 1))
 JOIN s x ON x.level = f.level AND x.code = codes[1] JOIN s y ON y.level = f.level AND y.code = codes[2]
 LEFT JOIN s z ON z.level = f.level AND z.code = codes[3]
 WHERE patents >= 2 AND patents / total / (x.p * y.p * coalesce(z.p, 1)) > 1"""
+
+COMPANY_KEY_INVENTORS_SQL = _with("""
+, o AS (SELECT company_id, count(DISTINCT patent_id) AS n FROM rel GROUP BY company_id),
+k AS (SELECT company_id, inventor_id, count(DISTINCT patent_id) AS n FROM rel GROUP BY company_id, inventor_id
+      QUALIFY row_number() OVER (PARTITION BY company_id ORDER BY count(DISTINCT patent_id) DESC, inventor_id) = 1)
+SELECT o.company_id, c.name, o.n AS patents, k.inventor_id AS key_inventor_id, i.name AS key_inventor_name,
+       k.n AS key_inventor_patents, floor(CAST(20000 * k.n + o.n AS HUGEINT) // (2 * o.n)) / 100 AS percentage
+FROM o JOIN k ON o.company_id = k.company_id JOIN companies c ON c.company_id = o.company_id
+JOIN inventors i ON i.inventor_id = k.inventor_id""")
+
+PUBLISH_LINK_TABLES_SQL = _with("""
+SELECT 'inventor_links' AS table_name, count(*) AS row_count FROM inv_links
+UNION ALL SELECT 'company_links', count(*) FROM co_links UNION ALL SELECT 'patent_relationships', count(*) FROM rel""")
+
+PATENT_TYPE_CLAIMS_TREND_SQL = _with("""
+, f AS (SELECT patent_id, patent_type, num_claims FROM pat_raw WHERE patent_id IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY patent_id ORDER BY _seq) = 1)
+SELECT patent_type, year, median(num_claims) AS median_claims FROM f JOIN patents p ON f.patent_id = p.patent_id
+WHERE year > 0 GROUP BY patent_type, year""")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from patentscope.sources.extracts import FILE_SHIFT, SEQ
+from patentscope.sources.extracts import SEQ
 
 
 def first_by_key(df: DataFrame, keys: Sequence[str], columns: Sequence[str], order: str = SEQ) -> DataFrame:
@@ -32,42 +32,33 @@ def first_by_key(df: DataFrame, keys: Sequence[str], columns: Sequence[str], ord
 def source_prefix(df: DataFrame, n: int, keep_order: bool = False) -> DataFrame:
     """The first ``n`` rows in source order, every column as stored.
 
-    With a Parquet ``_seq`` (file rank in the high bits, row position in the
-    low bits) the prefix is a plain filter ``_seq < cut``: per-file row counts
-    (one row per file) locate the file holding row ``n`` and the position in
-    it, and no row is funnelled through a single task.  Text sources are cut
-    the same way per file split.  ``keep_order`` keeps the ``_seq`` column.
+    The prefix is a plain filter on ``_seq``, so no row is funnelled through a
+    single task.  Within one Parquet file ``_seq`` counts the rows; otherwise row
+    counts per file or split locate the last row first.  ``keep_order`` keeps the
+    ``_seq`` column.
     """
     data_cols = df.columns if keep_order else [c for c in df.columns if c != SEQ]
     if n < 1:
         return df.select(*data_cols).limit(0)
     if dict(df.dtypes)[SEQ] != "bigint":
-        return _text_prefix(df, n, data_cols)
-    per_file = df.groupBy(F.shiftright(F.col(SEQ), FILE_SHIFT).alias("file_rank")).agg(F.count("*").alias("rows"))
-    before = F.coalesce(F.sum("rows").over(Window.orderBy("file_rank").rowsBetween(Window.unboundedPreceding, -1)),
-                        F.lit(0))
-    bounds = per_file.select("file_rank", "rows", before.alias("before"))
-    cut_row = bounds.where((F.col("before") < n) & (F.col("before") + F.col("rows") >= n)).select(
-        (F.shiftleft(F.col("file_rank"), FILE_SHIFT) + (F.lit(n) - F.col("before"))).alias("cut"))
-    # No boundary file means fewer than n rows in total: keep everything.
-    cut = F.coalesce(cut_row.scalar(), F.lit(None).cast("long"))
-    return df.where(cut.isNull() | (F.col(SEQ) < cut)).select(*data_cols)
+        return _prefix_of_splits(df, n, data_cols)
+    return df.where(F.col(SEQ) < n).select(*data_cols)
 
 
-def _text_prefix(df: DataFrame, n: int, data_cols: list[str]) -> DataFrame:
-    """``source_prefix`` for text sources, whose position is (file rank,
-    split start, position in the task).  Rows of one split are read by one
+def _prefix_of_splits(df: DataFrame, n: int, data_cols: list[str]) -> DataFrame:
+    """``source_prefix`` for positions of the form (file path, split start,
+    position in the task).  Rows of one split are read by one
     task in order, so their positions are consecutive: per-split counts and
     first positions (one row per split) locate the split holding row n and
     the position in it, and the prefix is again a plain filter."""
     seq = F.col(SEQ)
-    splits = df.groupBy(seq["_file_rank"].alias("f"), seq["_block"].alias("b")).agg(
+    splits = df.groupBy(seq["_file"].alias("f"), seq["_block"].alias("b")).agg(
         F.count("*").alias("rows"), F.min(seq["_pos"]).alias("p0"))
     before = F.coalesce(F.sum("rows").over(Window.orderBy("f", "b").rowsBetween(Window.unboundedPreceding, -1)),
                         F.lit(0))
     bounds = splits.select("f", "b", "rows", "p0", before.alias("before"))
     cut_row = bounds.where((F.col("before") < n) & (F.col("before") + F.col("rows") >= n)).select(
-        F.struct(F.col("f").alias("_file_rank"), F.col("b").alias("_block"),
+        F.struct(F.col("f").alias("_file"), F.col("b").alias("_block"),
                  (F.col("p0") + (F.lit(n) - F.col("before"))).alias("_pos")).alias("cut"))
     cut = cut_row.scalar()
     return df.where(cut.isNull() | (seq < cut)).select(*data_cols)

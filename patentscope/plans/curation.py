@@ -122,7 +122,7 @@ def curate_patent_tables(spark: SparkSession, in_dir: str, out_dir: str, fmt: st
     if publish:
         sinks.ensure_database(spark, database)
         for table in ENTITY_TABLES:
-            sinks.publish_table(spark, sinks.qualified(database, table), paths[table], PARTITIONING.get(table))
+            sinks.publish_table(spark, sinks.qualified(database, table), paths[table])
     counts = [(t, spark.read.parquet(paths[t]).count()) for t in ENTITY_TABLES]
     return sinks.write_manifest(spark, run.path, counts, "table_name", "row_count")
 

@@ -31,6 +31,7 @@ from patentscope.operators.reports import summary_report as summary_doc
 from patentscope.plans import curation as cur_job
 from patentscope.plans import dashboard as dash_job
 from patentscope.plans import field_classifier as clf
+from patentscope.plans import links as link_job
 from patentscope.plans import reports as rep_job
 from patentscope.plans import validation as val_job
 from patentscope.session import checkpoint_dir, checkpointed
@@ -683,3 +684,41 @@ def technology_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """CPC classes and subclasses found together on patents more often than by chance."""
     cpc = _raw(spark, data_dir, ex.CPC)
     return tech.code_combinations(cpc, "class").union(tech.code_combinations(cpc, "subclass"))
+
+
+# How much each company depends on one person, over the published tables.
+KEY_INVENTORS = """
+WITH owned AS (
+  SELECT company_id, count(DISTINCT patent_id) AS patents FROM patent_relationships GROUP BY company_id),
+shares AS (
+  SELECT company_id, inventor_id, count(DISTINCT patent_id) AS patents FROM patent_relationships
+  WHERE inventor_id IS NOT NULL GROUP BY company_id, inventor_id),
+leading AS (
+  SELECT company_id, min(struct(-patents AS least, inventor_id)) AS first FROM shares GROUP BY company_id)
+SELECT owned.company_id, companies.name, owned.patents, first.inventor_id AS key_inventor_id,
+       inventors.name AS key_inventor_name, -first.least AS key_inventor_patents,
+       CAST(round(CAST(-100 * first.least AS DECIMAL(20, 0)) / owned.patents, 2) AS DOUBLE) AS percentage
+FROM owned JOIN leading ON owned.company_id = leading.company_id
+JOIN companies ON owned.company_id = companies.company_id
+JOIN inventors ON first.inventor_id = inventors.inventor_id"""
+
+
+def company_key_inventors(spark: SparkSession, data_dir: str, question: str = KEY_INVENTORS) -> DataFrame:
+    """Publish the curated tables, then answer ``question``, SQL text over them: by default
+    each company's leading inventor and that inventor's share of its patents."""
+    cur_job.curate_patent_tables(spark, data_dir, output_root(spark, data_dir, "curated"), export_csv=False)
+    return cur_job.query_tables(spark, question)
+
+
+def publish_link_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the inventor and company links by patent, so that joins of them shuffle
+    neither; (table_name, row_count) of both and of their join."""
+    return link_job.publish_link_tables(spark, inventor_links(spark, data_dir), company_links(spark, data_dir),
+                                        output_root(spark, data_dir, "links"))
+
+
+def patent_type_claims_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median number of claims per patent type and grant year."""
+    claims = tr.first_patent_values(_raw(spark, data_dir, ex.PATENT), ["patent_type", "num_claims"])
+    dated = claims.join(_patent_dates(spark, data_dir).where("year > 0"), "patent_id")
+    return dated.groupBy("patent_type", "year").agg(F.median("num_claims").alias("median_claims"))

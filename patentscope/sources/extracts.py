@@ -6,10 +6,11 @@ accepted.  Every reader attaches ``_seq``, the row's position in source order
 -- files in ascending path order, rows in file order -- because curation keeps
 the *first* row of every key.
 
-For Parquet, ``_seq`` is a single long: ``file_rank * 2**40 + row_index``,
-where ``row_index`` is Spark's exact row position inside the file.  It is
-deterministic, so a task recomputed after an executor loss gets the same
-values, and it is cheap to shuffle.
+``_seq`` comes from the scan alone: the file's path, which orders files as
+they are, and Spark's exact row position inside it (the position alone where
+there is one file).  No join ranks the files, however many there are.  For
+Parquet it is deterministic, so a task recomputed after an executor loss gets
+the same values.
 """
 
 from __future__ import annotations
@@ -17,11 +18,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SEQ = "_seq"
-FILE_SHIFT = 40  # row positions below 2**40 per file; file ranks above
 
 # File names (without extension) of the six raw extracts.
 PATENT = "g_patent"
@@ -32,56 +32,29 @@ CPC = "g_cpc_current"
 WIPO = "g_wipo_technology"
 ALL_EXTRACTS = (PATENT, INVENTOR, ASSIGNEE, LOCATION, CPC, WIPO)
 
-# Above this many input files the file-rank table is joined without a
-# broadcast hint; below it the table is tiny (one short row per file).
-MAX_BROADCAST_FILES = 200_000
-
 
 def is_missing_path(err: AnalysisException) -> bool:
     cls = err.getCondition() if hasattr(err, "getCondition") else None
     return cls == "PATH_NOT_FOUND" or "PATH_NOT_FOUND" in str(err)
 
 
-def _file_ranks(df: DataFrame) -> DataFrame:
-    """One row per input file with its 0-based rank in ascending path order.
-
-    The scan reads no data columns, only row counts.  Its size is bounded by
-    the number of input files."""
-    files = df.select(F.col("_metadata.file_path").alias("_file")).distinct()
-    return files.select("_file", (F.row_number().over(Window.orderBy("_file")) - 1).cast("long").alias("_file_rank"))
-
-
 def with_parquet_order(df: DataFrame) -> DataFrame:
     """Attach ``_seq`` to a Parquet scan (must be applied to the scan itself)."""
-    n_files = len(df.inputFiles())
-    with_meta = df.withColumn("_row", F.col("_metadata.row_index"))
-    if n_files <= 1:
-        return with_meta.withColumnRenamed("_row", SEQ)
-    with_meta = with_meta.withColumn("_file", F.col("_metadata.file_path"))
-    ranks = _file_ranks(df)
-    if n_files <= MAX_BROADCAST_FILES:
-        ranks = F.broadcast(ranks)
-    joined = with_meta.join(ranks, "_file")
-    return (joined.withColumn(SEQ, F.shiftleft(F.col("_file_rank"), FILE_SHIFT) + F.col("_row"))
-            .drop("_file", "_file_rank", "_row"))
+    row = F.col("_metadata.row_index")
+    if len(df.inputFiles()) <= 1:
+        return df.withColumn(SEQ, row)
+    return df.withColumn(SEQ, F.struct(F.col("_metadata.file_path").alias("_file"), F.lit(0).cast("long").alias("_block"),
+                                       row.alias("_pos")))
 
 
 def with_text_order(df: DataFrame) -> DataFrame:
-    """Attach ``_seq`` to a text scan: (file rank, split start, position).
+    """Attach ``_seq`` to a text scan: (file path, split start, position).
 
     Spark packs file splits into partitions by size, so partition ids do not
     follow file order; the split start and the within-partition position do.
     """
-    with_meta = (df.withColumn("_file", F.col("_metadata.file_path"))
-                 .withColumn("_block", F.col("_metadata.file_block_start"))
-                 .withColumn("_pos", F.monotonically_increasing_id()))
-    ranks = _file_ranks(df)
-    n_files = len(df.inputFiles())
-    if n_files <= MAX_BROADCAST_FILES:
-        ranks = F.broadcast(ranks)
-    joined = with_meta.join(ranks, "_file")
-    return (joined.withColumn(SEQ, F.struct("_file_rank", "_block", "_pos"))
-            .drop("_file", "_file_rank", "_block", "_pos"))
+    return df.withColumn(SEQ, F.struct(F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"),
+                                       F.monotonically_increasing_id().alias("_pos")))
 
 
 def read_parquet_extract(spark: SparkSession, path: str) -> DataFrame:

@@ -4,9 +4,9 @@ Every job run writes into a folder of its own, ``<out_dir>/<run_id>/``, and
 never deletes anything: a stopped run leaves an unfinished folder that
 nothing reads, and a rerun simply writes a new one.  A run is complete once
 its manifest (``_manifest``, the list of outputs with their row counts) is
-written, which is always the last step.  Catalog tables are then repointed
-to the new run's folders in one step each, so readers of a table see either
-the previous complete run or the new one, never a partial write.
+written, which is always the last step.  Catalog names are views over a run's
+folders and are repointed in one statement each, so readers of a name see either
+the previous complete run or the new one, never a partial write or nothing.
 """
 
 from __future__ import annotations
@@ -139,19 +139,20 @@ def latest_run(spark: SparkSession, out_dir: str, job: str = "") -> str:
     return run_dir(out_dir, max(run_ids))
 
 
-def publish_table(spark: SparkSession, name: str, path: str, partition_by: str | None = None) -> None:
-    """Point catalog table ``name`` at the Parquet folder ``path``.
+def point_view(spark: SparkSession, name: str, query: str) -> None:
+    """Let the view ``name`` stand for ``query``.
 
-    The table is external: dropping the old definition removes no data.  A
-    partitioned table gets its partitions registered from the folder."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=path, source="parquet")
-    if partition_by:
-        try:
-            spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-        except AnalysisException:
-            # Catalogs that discover partitions on read need no registration.
-            pass
+    An existing view is altered, which is one change in the catalog: a reader finds the
+    old contents or the new ones at every moment.  (Replacing a view drops it first.)  A
+    table of that name raises an error: its data may not be ours to remove."""
+    verb = "ALTER" if spark.catalog.tableExists(name) else "CREATE"
+    spark.sql(f"{verb} VIEW {name} AS {query}")
+
+
+def publish_table(spark: SparkSession, name: str, path: str) -> None:
+    """Let the catalog name ``name`` stand for the Parquet folder ``path``."""
+    quoted = path.replace("`", "``")
+    point_view(spark, name, f"SELECT * FROM parquet.`{quoted}`")
 
 
 def ensure_database(spark: SparkSession, database: str | None) -> None:

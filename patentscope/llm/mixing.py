@@ -19,6 +19,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from patentscope.llm.text import free_name
 from patentscope.session import checkpointed
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -100,15 +101,18 @@ def mix_sources(docs: DataFrame, repetition_limit: float | None = None, entropy:
     smallest that uses every document at least once, so nothing is lost.  A
     document is included when its first word falls within the budget.  A null
     source is a source of its own, texts count as one word at least, and rows
-    that repeat are separate documents.  An empty table gives no rows."""
+    that repeat are separate documents.  An empty table gives no rows.  Where
+    ``docs`` has a column of either name, the new one ends in an underscore."""
     part = F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit("?"))
     digits = F.xxhash64(F.lit(seed), "doc_id", "text").bitwiseAND(F.lit((1 << 52) - 1))
     place = digits / float(1 << 52)
     words = F.greatest(F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)), F.lit(1)).cast("long")
     budgets = source_budgets(checkpointed(docs.select(part.alias("part"), words.alias("words"), place.alias("place"))),
                              repetition_limit, entropy, tokens)
-    once_more = F.coalesce(place <= F.col("_b.cut"), F.lit(False)).cast("int")
-    named = budgets.select(F.col("part").alias("_part"), F.struct("rounds", "cut").alias("_b"))
-    copies = docs.join(named, part == F.col("_part")).withColumn("_n", (F.col("_b.rounds") + once_more).cast("int"))
-    copies = copies.where(F.col("_n") > 0).withColumn("mix_copy", F.explode(F.sequence(F.lit(0), F.col("_n") - 1)))
-    return copies.withColumn("mix_order", F.xxhash64(place, "mix_copy")).select(*docs.columns, "mix_copy", "mix_order")
+    source, budget, times = (free_name(docs, name) for name in ("part", "budget", "times"))
+    copy, order = free_name(docs, "mix_copy"), free_name(docs, "mix_order")
+    once_more = F.coalesce(place <= F.col(budget)["cut"], F.lit(False)).cast("int")
+    named = budgets.select(F.col("part").alias(source), F.struct("rounds", "cut").alias(budget))
+    copies = docs.join(named, part == F.col(source)).withColumn(times, (F.col(budget)["rounds"] + once_more).cast("int"))
+    copies = copies.where(F.col(times) > 0).withColumn(copy, F.explode(F.sequence(F.lit(0), F.col(times) - 1)))
+    return copies.withColumn(order, F.xxhash64(place, copy)).select(*docs.columns, copy, order)

@@ -8,6 +8,10 @@ determinant stops falling.  Junk in a source therefore does not widen what
 counts as ordinary there.  Documents far from the centre by Mahalanobis distance
 are rejected.
 
+A few documents tell little about their source, so each source's estimate is
+drawn towards that of its whole language.  The source's own share grows smoothly
+with its documents, and no single document changes how the others are judged.
+
 Everything is DataFrame expressions over one narrow table of statistics; each
 step is two partial aggregations, so a source with a third of all rows is
 counted in every task.
@@ -24,8 +28,10 @@ from patentscope.session import checkpointed
 SYMBOLS = "#*$%&|<>"
 # Share of a group's rows that the estimate rests on.
 COVERAGE = 0.75
-# Groups with fewer rows share the estimate of their language's small groups.
-LEAST_ROWS = 200
+# Rows at which a source's own estimate counts as much as its language's.
+EVEN_ROWS = 200
+# Stands for all sources of a language; sources themselves begin with "=" or "?".
+WHOLE = ""
 # Rejection: squared distance against the group's median squared distance,
 # times the median of a chi-squared variable with as many degrees of freedom.
 CUTOFF = 400.0
@@ -98,7 +104,7 @@ def _whitened(estimates: DataFrame) -> DataFrame:
             value = F.lit(1.0) if i == j else -sum(F.col(f"l{i}{k}") * F.col(f"m{k}{j}") for k in range(j, i))
             df = df.withColumn(f"m{i}{j}", value / F.col(f"l{i}{i}"))
     cells = [F.col(f"m{i}{j}") for i in range(p) for j in range(i + 1)]
-    return df.select("lang", "area", "centre", F.array(*cells).alias("whiten"),
+    return df.select("lang", "area", "centre", "scatter", F.array(*cells).alias("whiten"),
                      sum(F.log(F.col(f"l{i}{i}")) for i in range(p)).alias("spread"))
 
 
@@ -126,8 +132,8 @@ def _moments(rows: DataFrame) -> DataFrame:
 
 
 def covariance_estimates(rows: DataFrame) -> DataFrame:
-    """(lang, area, centre, whiten, spread, middle) per group of ``rows`` (lang,
-    area, x); ``middle`` is the median squared distance."""
+    """(lang, area, centre, scatter, whiten, spread, middle) per group of ``rows``
+    (lang, area, x); ``middle`` is the median squared distance."""
     p = len(FEATURES)
     quartiles = rows.groupBy("lang", "area").agg(*[
         F.percentile_approx(F.col("x")[i], F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"q{i}") for i in range(p)])
@@ -148,6 +154,30 @@ def covariance_estimates(rows: DataFrame) -> DataFrame:
         estimates = closer
 
 
+def blended_estimates(rows: DataFrame) -> DataFrame:
+    """(lang, area, centre, whiten, middle) per group of ``rows`` (lang, area, x):
+    the moments of a mixture of the group's own estimate, with weight n / (n +
+    ``EVEN_ROWS``) for n rows, and that of its language."""
+    p = len(FEATURES)
+    found = covariance_estimates(rows.withColumn("area", F.explode(F.array("area", F.lit(WHOLE)))))
+    whole = found.where(F.col("area") == WHOLE).select("lang", F.struct("centre", "scatter", "middle").alias("whole"))
+    sizes = rows.groupBy("lang", "area").agg((F.count("*") / (F.count("*") + EVEN_ROWS)).alias("own"))
+    pairs = checkpointed(found.join(sizes, ["lang", "area"]).join(whole, "lang"))
+
+    def mixed(own: Column, whole: Column) -> Column:
+        return F.col("own") * own + (1 - F.col("own")) * whole
+
+    gap = [F.col("centre")[i] - F.col("whole.centre")[i] for i in range(p)]
+    centre = [mixed(F.col("centre")[i], F.col("whole.centre")[i]) for i in range(p)]
+    scatter = [mixed(F.col("scatter")[i * p + j], F.col("whole.scatter")[i * p + j])
+               + F.col("own") * (1 - F.col("own")) * gap[i] * gap[j] for i in range(p) for j in range(p)]
+    blended = checkpointed(_whitened(pairs.select("lang", "area", F.array(*centre).alias("centre"), F.array(*scatter).alias("scatter"))))
+    medians = _distances(rows, blended).groupBy("lang", "area").agg(F.percentile_approx("d2", 0.5).alias("median"))
+    middles = medians.join(pairs, ["lang", "area"]).select(
+        "lang", "area", F.greatest(mixed(F.col("median"), F.col("whole.middle")), F.lit(1e-3)).alias("middle"))
+    return checkpointed(blended.join(middles, ["lang", "area"]).select("lang", "area", "centre", "whiten", "middle"))
+
+
 def quality_verdicts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The columns of ``text_statistics`` with ``base_failed``, ``distance`` and
     ``kept`` per row of ``docs``.
@@ -160,12 +190,8 @@ def quality_verdicts(docs: DataFrame, id_column: str = "doc_id", text_column: st
         F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))))
     named = counts.withColumns({"lang": F.coalesce("lang", F.lit("")), "area": F.concat(F.lit("="), "source"),
                                 "x": F.array(*_features())}).withColumn("area", F.coalesce("area", F.lit("?")))
-    sizes = named.where(~F.col("base_failed")).groupBy("lang", "area").agg(F.count("*").alias("n"))
-    small = checkpointed(sizes.where(F.col("n") < LEAST_ROWS).select("lang", "area", F.lit(True).alias("small")))
-    grouped = named.join(small, ["lang", "area"], "left").withColumn(
-        "area", F.when(F.col("small"), F.lit("small")).otherwise(F.col("area")))
-    passed = checkpointed(grouped.where(~F.col("base_failed")).select("lang", "area", "x", "id", "text_key"))
-    estimates = covariance_estimates(passed.select("lang", "area", "x"))
+    passed = checkpointed(named.where(~F.col("base_failed")).select("lang", "area", "x", "id", "text_key"))
+    estimates = blended_estimates(passed.select("lang", "area", "x"))
     distance = F.col("d2") / F.col("middle") * CHI2_MEDIAN[len(FEATURES)]
     far = checkpointed(_distances(passed, estimates).select("id", "text_key", distance.alias("distance")).where(
         F.col("distance") > CUTOFF).groupBy("id", "text_key").agg(F.max("distance").alias("distance")))

@@ -11,8 +11,10 @@ Copies share a fingerprint and enter the tables once.  A bucket never emits its
 pairs: it is searched breadth first, each member being found once, and gives one
 link per member to the smallest of its cluster.  Buckets with more than
 ``SPLIT_ABOVE`` fingerprints are dealt again by a second covering family, which
-keeps the guarantee and leaves so few free bits that a bucket's size is bounded
-for any amount of data.
+keeps the guarantee.  Its vectors are the cubes of the first family's in a finite
+field, so that masks of both overlap little: with a radius of 4, two masks leave
+at most 20 of 64 bits free, and a bucket holds at most 2^20 fingerprints for any
+amount of data.
 """
 
 from __future__ import annotations
@@ -66,11 +68,31 @@ def fingerprints(docs: DataFrame, width: int, id_column: str = "doc_id", text_co
         of_batches, f"id {kind}, fp long, text_key long")
 
 
-def covering_masks(radius: int, shift: int = 0) -> list[int]:
-    """2^(radius+1) - 1 masks over 64 bits, as signed longs.  ``shift`` picks
-    another assignment of vectors to positions."""
+def _remainder(value: int, divisor: int) -> int:
+    """Of a division of polynomials whose coefficients are bits."""
+    while value.bit_length() >= divisor.bit_length():
+        value ^= divisor << (value.bit_length() - divisor.bit_length())
+    return value
+
+
+def cube(x: int, bits: int) -> int:
+    """``x`` to the third power in the field of 2^``bits`` elements."""
+    prime = next(q for q in range(1 << bits, 2 << bits) if all(_remainder(q, d) for d in range(2, 2 << bits // 2)))
+
+    def times(a: int, b: int) -> int:
+        product = 0
+        for k in range(bits):
+            product ^= (a << k) * (b >> k & 1)
+        return _remainder(product, prime)
+
+    return times(x, times(x, x))
+
+
+def covering_masks(radius: int, second: bool = False) -> list[int]:
+    """2^(radius+1) - 1 masks over 64 bits, as signed longs, of the first or the
+    ``second`` family."""
     size = 1 << (radius + 1)
-    vectors = [(p * (2 * shift + 1) + p // size * (shift + 1)) % size for p in range(64)]
+    vectors = [cube(p % size, radius + 1) if second else p % size for p in range(64)]
     masks = []
     for v in range(1, size):
         mask = sum(1 << p for p, x in enumerate(vectors) if (x & v).bit_count() % 2)
@@ -96,28 +118,28 @@ def clusters(values: np.ndarray, radius: int) -> np.ndarray:
 
 
 def _links_in_buckets(buckets: DataFrame, radius: int) -> DataFrame:
-    """(a, b) links from rows (table, key, fp, first), read bucket by bucket."""
+    """(a, b) links between fingerprints from rows (table, key, fp), read bucket
+    by bucket."""
     def of_batches(batches):
         held = None
 
         def links(part):
             # The rows of whole buckets; single members have no links.
-            tables, keys, fps, firsts = part
+            tables, keys, fps = part
             new = np.concatenate(([True], (tables[1:] != tables[:-1]) | (keys[1:] != keys[:-1]), [True]))
             edges = np.flatnonzero(new)
             for a, b in zip(edges[:-1][np.diff(edges) > 1], edges[1:][np.diff(edges) > 1]):
                 label = clusters(fps[a:b], radius)
                 apart = label != np.arange(b - a)
-                yield firsts[a:b][apart], firsts[a:b][label[apart]]
+                yield fps[a:b][apart], fps[a:b][label[apart]]
 
         def batch_of(found):
             if found:
                 a, b = (np.concatenate(x) for x in zip(*found))
-                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+                yield pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], ["a", "b"])
 
         for batch in batches:
-            part = [batch.column(0).to_numpy(), batch.column(1).to_numpy(),
-                    batch.column(2).to_numpy().view(np.uint64), batch.column(3).to_numpy()]
+            part = [batch.column(0).to_numpy(), batch.column(1).to_numpy(), batch.column(2).to_numpy().view(np.uint64)]
             if not len(part[0]):
                 continue
             if held is not None:
@@ -135,10 +157,10 @@ def _links_in_buckets(buckets: DataFrame, radius: int) -> DataFrame:
 
 
 def _dealt(rows: DataFrame, masks: list[int], table: str = "table") -> DataFrame:
-    """``rows`` (fp, first, and ``key`` so far) once per mask."""
+    """``rows`` (fp) once per mask."""
     tables = F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.lit(m).alias("m")) for i, m in enumerate(masks)]))
     spread = rows.withColumn("_t", tables)
-    return spread.select(F.col("_t.i").alias(table), (F.col("fp").bitwiseAND(F.col("_t.m"))).alias("key"), "fp", "first")
+    return spread.select(F.col("_t.i").alias(table), (F.col("fp").bitwiseAND(F.col("_t.m"))).alias("key"), "fp")
 
 
 def near_duplicates(docs: DataFrame, width: int, radius: int, id_column: str = "doc_id", text_column: str = "text",
@@ -149,35 +171,32 @@ def near_duplicates(docs: DataFrame, width: int, radius: int, id_column: str = "
 
     Words are separated by ASCII white space and compared with A-Z lower-cased.
     Texts without a word, null ones included, have fingerprint zero and are
-    linked like any other.  Rows without an id are labelled with their group
-    but never name it.  An empty table gives no rows."""
+    linked like any other.  Ids can be of any type that has an order.  Rows
+    without an id are labelled with their group but never name it.  An empty
+    table gives no rows."""
     marks = checkpointed(fingerprints(docs, width, id_column, text_column))
-    # Ids name the nodes, so components come out as smallest ids.  A fingerprint
-    # that only rows without an id have gets none and links to nothing.
     nodes = checkpointed(marks.groupBy("fp").agg(F.min("id").alias("first")))
-    known = nodes.where(F.col("first").isNotNull())
-    # An id repeated over different texts can name several fingerprints.
-    same = known.select(F.col("fp"), F.col("first"))
-    dealt = _dealt(same, covering_masks(radius))
+    dealt = _dealt(nodes.select("fp"), covering_masks(radius))
     sizes = dealt.groupBy("table", "key").agg(F.count("*").alias("n")).where(F.col("n") > split_above)
     large = checkpointed(sizes.select("table", "key"))
     if large.isEmpty():
         buckets = dealt
     else:
-        again = dealt.join(large, ["table", "key"], "left_semi").select("fp", "first", F.col("table").alias("outer"))
-        second = covering_masks(radius, shift=1)
+        again = dealt.join(large, ["table", "key"], "left_semi").select("fp", F.col("table").alias("outer"))
+        second = covering_masks(radius, second=True)
         first_masks = F.array(*[F.lit(m) for m in covering_masks(radius)])
         inner = F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.lit(m).alias("m")) for i, m in enumerate(second)]))
         both = F.element_at(first_masks, F.col("outer") + 1).bitwiseOR(F.col("_t.m"))
         finer = again.withColumn("_t", inner).select(
             (F.lit(1000) + F.col("outer") * 1000 + F.col("_t.i")).alias("table"),
-            F.col("fp").bitwiseAND(both).alias("key"), "fp", "first")
+            F.col("fp").bitwiseAND(both).alias("key"), "fp")
         buckets = dealt.join(large, ["table", "key"], "left_anti").unionByName(finer)
     ordered = buckets.repartition("table", "key").sortWithinPartitions("table", "key")
     labels = component_labels(_links_in_buckets(ordered, radius))
-    groups = nodes.join(labels, nodes["first"] == labels["node"], "left").select(
-        "fp", F.coalesce("component", "first").alias("component_id"))
-    return marks.join(checkpointed(groups), "fp").select(
+    groups = checkpointed(nodes.join(labels, nodes["fp"] == labels["node"], "left").select(
+        "fp", "first", F.coalesce("component", "fp").alias("component")))
+    names = checkpointed(groups.groupBy("component").agg(F.min("first").alias("component_id")))
+    return marks.join(checkpointed(groups.join(names, "component").select("fp", "component_id")), "fp").select(
         F.col("id").alias(id_column), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id",
         "text_key")
 

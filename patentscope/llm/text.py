@@ -52,26 +52,34 @@ def split_words(texts: pa.Array) -> tuple[np.ndarray, list[bytes], np.ndarray]:
     return owner, coded.dictionary.to_pylist(), coded.indices.to_numpy()
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added while ``df`` has a column called so."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def keep_decided(docs: DataFrame, decisions: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """The rows of ``docs`` that ``decisions`` (id, kept, text_key) keeps, with
     the columns of ``docs``.
 
     ``text_key`` is the xxhash64 of the row's text.  Rows are dropped with an
-    anti-join on the ids to drop, normally the short list.  Ids that are null
-    or occur more than once cannot be dropped by id alone: those few rows are
-    matched on id and text, and of exact repeats one stays."""
-    decisions = checkpointed(decisions.select(F.col(id_column).alias("_id"), "kept", "text_key"))
-    shared = checkpointed(decisions.groupBy("_id").agg(F.count("*").alias("n")).where(
-        (F.col("n") > 1) | F.col("_id").isNull()).select("_id"))
-    dropped = decisions.where(~F.col("kept")).select("_id")
-    key = docs[id_column]
-    plain = docs.join(dropped.union(shared).where(F.col("_id").isNotNull()), key == F.col("_id"), "left_anti").where(
-        key.isNotNull())
+    anti-join on the ids to drop.  That list is stored first: its size is then
+    known, and while it is short Spark broadcasts it and moves no text.  Ids
+    that are null or occur more than once cannot be dropped by id alone: those
+    few rows are matched on id and text, and of exact repeats one stays."""
+    row, key, kept_key = (free_name(docs, name) for name in ("row", "key", "kept_key"))
+    decisions = checkpointed(decisions.select(F.col(id_column).alias(row), "kept", F.col("text_key").alias(key)))
+    shared = checkpointed(decisions.groupBy(row).agg(F.count("*").alias("times")).where(
+        (F.col("times") > 1) | F.col(row).isNull()).select(row))
+    dropped = checkpointed(decisions.where(~F.col("kept")).select(row).union(shared).where(F.col(row).isNotNull()))
+    named = F.col(id_column)
+    plain = docs.join(dropped, named == F.col(row), "left_anti").where(named.isNotNull())
     if shared.isEmpty():
         return plain
-    unsure = docs.join(shared, key.eqNullSafe(F.col("_id")), "left_semi").withColumn(
-        "_key", F.xxhash64(F.coalesce("text", F.lit(""))))
-    kept = decisions.where("kept").select("_id", "text_key")
-    chosen = unsure.join(kept, unsure[id_column].eqNullSafe(F.col("_id")) & (F.col("_key") == F.col("text_key")),
-                         "left_semi")
-    return plain.unionByName(chosen.dropDuplicates([id_column, "_key"]).drop("_key"))
+    unsure = docs.join(shared, named.eqNullSafe(F.col(row)), "left_semi").withColumn(
+        key, F.xxhash64(F.coalesce("text", F.lit(""))))
+    kept = decisions.where("kept").select(row, F.col(key).alias(kept_key))
+    chosen = unsure.join(kept, named.eqNullSafe(F.col(row)) & (F.col(key) == F.col(kept_key)), "left_semi")
+    return plain.unionByName(chosen.dropDuplicates([id_column, key]).drop(key))

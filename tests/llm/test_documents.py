@@ -9,6 +9,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 import tiktoken
 import xxhash
@@ -88,15 +89,46 @@ def test_near_duplicates(docs, split_above):
         assert by_id[i]["component_id"] == min(k[0] for k, y in prints.items() if y in seen)
 
 
-def test_no_pair_within_the_radius_escapes_the_masks():
+@pytest.mark.parametrize("second", [False, True])
+def test_no_pair_within_the_radius_escapes_the_masks(second):
     rng = random.Random(2)
-    masks = simhash.covering_masks(4)
+    masks = simhash.covering_masks(4, second)
     assert len(masks) == 31
     for _ in range(3000):
         flips = sum(1 << b for b in rng.sample(range(64), rng.randrange(5)))
         assert any(flips & m == 0 for m in masks)
 
 
+def test_two_masks_leave_few_bits_free():
+    free = [64 - ((a | b) % (1 << 64)).bit_count() for a in simhash.covering_masks(4) for b in simhash.covering_masks(4, second=True)]
+    assert max(free) == 20
+
+
+def test_near_duplicates_with_text_ids(spark):
+    text = " ".join(f"w{i}" for i in range(300))
+    rows = [("b", text), ("a", text + " end"), (None, text), ("c", "something else altogether is said here")]
+    got = simhash.near_duplicates(spark.createDataFrame(rows, "doc_id string, text string"), 4, 4).collect()
+    assert {(r["doc_id"], r["component_id"]) for r in got} == {("a", "a"), ("b", "a"), (None, "a"), ("c", "c")}
+
+
+def test_columns_with_clashing_names_survive(spark):
+    names = ["row", "KEY", "kept", "kept_key", "text_key", "part", "budget", "times", "mix_copy", "mix_order", "id", "n", "_id", "_n", "_b"]
+    docs = spark.createDataFrame([(*row[:5], *range(len(names))) for row in made_up(n=20)],
+                                 "doc_id long, text string, lang string, source string, n_chars long, "
+                                 + ", ".join(f"{name} int" for name in names))
+    for stage in (quality.drop_low_quality, exact_dedup.drop_exact_duplicates, lambda x: simhash.drop_near_duplicates(x, 4, 4),
+                  lambda x: mixing.mix_sources(x, repetition_limit=2.0).select(*x.columns)):
+        kept = stage(docs)
+        assert kept.columns == docs.columns
+        assert {tuple(r)[5:] for r in kept.collect()} == {tuple(range(len(names)))}
+
+
+def test_a_short_list_of_dropped_rows_is_broadcast(docs):
+    kept = exact_dedup.drop_exact_duplicates(docs.where("doc_id < 100"))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_text_statistics_and_verdicts(docs, empty):
     want = collections.Counter()
     for row in made_up():
@@ -114,6 +146,58 @@ def test_text_statistics_and_verdicts(docs, empty):
     assert quality.quality_verdicts(empty).count() == 0
 
 
+def vectors(rng, n, centre):
+    return [[rng.gauss(c, 0.1 + 0.1 * i) for i, c in enumerate(centre)] for _ in range(n)]
+
+
+def lower_quantile(values, share):
+    return np.quantile(values, share, method="inverted_cdf")
+
+
+def brute_estimate(x):
+    """Minimum covariance determinant from medians and spreads: (centre, covariance, median distance)."""
+    floors = np.diag([f * f for f in quality.FEATURES.values()])
+
+    def distances(centre, scatter):
+        return np.einsum("ni,ij,nj->n", x - centre, np.linalg.inv(scatter + floors), x - centre)
+
+    q = [np.array([lower_quantile(column, share) for column in x.T]) for share in (0.25, 0.5, 0.75)]
+    centre, scatter = q[1], np.diag(((q[2] - q[0]) / 1.349) ** 2)
+    while True:
+        d = distances(centre, scatter)
+        core = x[d <= lower_quantile(d, quality.COVERAGE)]
+        closer = core.mean(axis=0), np.cov(core.T, bias=True)
+        size, before = (np.linalg.slogdet(s + floors)[1] / 2 for s in (closer[1], scatter))
+        if size >= before - quality.SETTLED:
+            return centre, scatter, lower_quantile(d, 0.5)
+        centre, scatter = closer
+
+
+def test_covariance_estimates_equal_numpy(spark):
+    rng = random.Random(8)
+    x = vectors(rng, 300, [1, 0, 0, 0, 5]) + vectors(rng, 40, [3, 4, 1, 1, 2])
+    rows = spark.createDataFrame([("en", "=a", v) for v in x], "lang string, area string, x array<double>")
+    got, want = quality.covariance_estimates(rows).first(), brute_estimate(np.array(x))
+    assert got["centre"] == pytest.approx(want[0], abs=1e-6)
+    assert got["scatter"] == pytest.approx(want[1].ravel(), abs=1e-6)
+    assert got["middle"] == pytest.approx(want[2], abs=1e-6)
+
+
+def test_one_more_row_hardly_moves_the_estimate(spark):
+    rng = random.Random(9)
+    large, small = vectors(rng, 2000, [1, 0, 0, 0, 5]), vectors(rng, 200, [1.5, 1, 0, 0, 6])
+
+    def centre(n):
+        rows = [("en", "=a", v) for v in large] + [("en", "=b", v) for v in small[:n]]
+        found = quality.blended_estimates(spark.createDataFrame(rows, "lang string, area string, x array<double>"))
+        row = found.where("area = '=b'").first()
+        return np.array([*row["centre"], *row["whiten"], row["middle"]])
+
+    # The source's own rows and those of its language count alike at 200 rows.
+    assert centre(200)[4] == pytest.approx(5.5, abs=0.1)
+    assert centre(199) == pytest.approx(centre(200), abs=0.1)
+
+
 def test_scores_equal_the_model_written_out(docs):
     rows = made_up()
     tokens = {(r[0], r[1]): words(lower(r[1])) + [None] for r in rows}

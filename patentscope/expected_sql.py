@@ -592,3 +592,21 @@ PATENT_TYPE_CLAIMS_TREND_SQL = _with("""
         QUALIFY row_number() OVER (PARTITION BY patent_id ORDER BY _seq) = 1)
 SELECT patent_type, year, median(num_claims) AS median_claims FROM f JOIN patents p ON f.patent_id = p.patent_id
 WHERE year > 0 GROUP BY patent_type, year""")
+
+INVENTOR_AFFILIATION_AT_GRANT_SQL = _with("""
+, d AS (SELECT patent_id, filing_date FROM patents WHERE filing_date IS NOT NULL),
+g AS (SELECT DISTINCT inventor_id, filing_date FROM inv_links JOIN d USING (patent_id)),
+c AS (SELECT inventor_id, filing_date AS day, min(company_id) AS id FROM rel JOIN d USING (patent_id) GROUP BY ALL),
+l AS (SELECT inventor_id, filing_date AS day, min(location_id) AS id FROM inv_raw JOIN d USING (patent_id)
+      WHERE location_id IS NOT NULL GROUP BY ALL)
+SELECT g.inventor_id, g.filing_date, c.id AS company_id, c.day AS company_date, l.id AS location_id, l.day AS location_date
+FROM g ASOF LEFT JOIN c ON g.inventor_id = c.inventor_id AND g.filing_date >= c.day
+ASOF LEFT JOIN l ON g.inventor_id = l.inventor_id AND g.filing_date >= l.day""")
+
+# Exact counts, which the estimates come close to.
+ACTIVE_ENTITIES_BY_SPAN_SQL = _with("""
+, a AS (SELECT year, inventor_id, NULL AS company_id FROM inv_links JOIN patents USING (patent_id)
+        UNION ALL SELECT year, NULL, company_id FROM co_links JOIN patents USING (patent_id)),
+s AS (SELECT f.range AS from_year, t.range AS to_year FROM range(2001, 2026) f JOIN range(2001, 2026) t ON f.range <= t.range)
+SELECT from_year, to_year, count(DISTINCT inventor_id) AS inventors, count(DISTINCT company_id) AS companies
+FROM s LEFT JOIN a ON year BETWEEN from_year AND to_year GROUP BY from_year, to_year""")

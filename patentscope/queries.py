@@ -19,6 +19,7 @@ from patentscope.operators import collaboration as col
 from patentscope.operators import companies as com
 from patentscope.operators import curation as cur
 from patentscope.operators import distributions as dist
+from patentscope.operators import histories as hist
 from patentscope.operators import identities as ids
 from patentscope.operators import networks as net
 from patentscope.operators import places as plc
@@ -722,3 +723,29 @@ def patent_type_claims_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     claims = tr.first_patent_values(_raw(spark, data_dir, ex.PATENT), ["patent_type", "num_claims"])
     dated = claims.join(_patent_dates(spark, data_dir).where("year > 0"), "patent_id")
     return dated.groupBy("patent_type", "year").agg(F.median("num_claims").alias("median_claims"))
+
+
+def inventor_affiliation_at_grant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each inventor worked, and for whom, at each date of a patent of theirs."""
+    return hist.affiliations_at_grant(_raw(spark, data_dir, ex.INVENTOR), company_links(spark, data_dir),
+                                      _patent_dates(spark, data_dir))
+
+
+def active_entities_by_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inventors and companies active in every span of years from 2001 to 2025.  Stores one
+    small summary per year and answers all spans from these."""
+    path = f"{sinks.run_dir(output_root(spark, data_dir, 'activity'), sinks.new_run_id())}/yearly_activity"
+    hist.yearly_activity(inventor_links(spark, data_dir), company_links(spark, data_dir),
+                         _patent_dates(spark, data_dir)).write.parquet(path)
+    return hist.active_by_span(spark.read.parquet(path), 2001, 2025)
+
+
+def growth_turning_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Years from 2001 to 2025 in which the growth of a country or technology field changed
+    for good."""
+    countries = country_yearly_trends(spark, data_dir).select(
+        F.lit("country").alias("kind"), F.col("country").alias("name"), "year", F.col("patent_count").alias("patents"))
+    fields = tech.wipo_fields(_raw(spark, data_dir, ex.WIPO)).join(tr.dated_patents(_patent_dates(spark, data_dir)), "patent_id")
+    fields = fields.groupBy(F.lit("field").alias("kind"), F.col("wipo_field_title").alias("name"), "year").agg(
+        F.count_distinct("patent_id").alias("patents"))
+    return hist.growth_turning_points(countries.unionByName(fields), 2001, 2025)

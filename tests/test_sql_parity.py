@@ -28,7 +28,7 @@ NAMES = [
     "claims_distribution", "patent_corrections", "emerging_title_words", "inventor_gender_share_per_year",
     "inventor_first_patent_cohorts", "inventor_company_moves", "company_profiles", "technology_landscape",
     "patent_hotspots", "assignee_country_patent_counts", "country_collaboration_pairs",
-    "company_key_inventors", "publish_link_tables", "patent_type_claims_trend",
+    "company_key_inventors", "publish_link_tables", "patent_type_claims_trend", "inventor_affiliation_at_grant",
 ]
 
 

@@ -162,3 +162,44 @@ def current_cpc_section_counts(spark: SparkSession, out: str) -> DataFrame:
 
 def current_yearly_grants_at(spark: SparkSession, out: str, after: int = 2000) -> DataFrame:
     return current_yearly_grants(spark, yearly_grants_log(f"{out}/counts"), after)
+
+
+# --- patents joined with their owners ------------------------------------------
+
+def owned_patents(patent_stream: DataFrame, assignee_stream: DataFrame) -> DataFrame:
+    """Patent rows with each owner of the patent: (patent_id, company_id, filing_date,
+    year, file, row).
+
+    Both sides stay in the join's state, so a partner counts however late it arrives
+    on either side.  Owners that repeat are dropped before the join.  A patent that
+    is corrected later gives a row per correction; ``file`` and ``row`` tell which
+    came first."""
+    day = strict_iso_date(F.col("patent_date"))
+    patents = patent_stream.where(F.col("patent_id").isNotNull()).select(
+        F.col("patent_id").cast("string").alias("patent_id"), F.date_format(day, "yyyy-MM-dd").alias("filing_date"),
+        year_or_zero(day).cast("int").alias("year"), F.col("_file").alias("file"), F.col("_row").alias("row"))
+    owners = assignee_stream.select(F.col("patent_id").cast("string").alias("patent_id"),
+                                    F.col("assignee_id").cast("string").alias("company_id"))
+    return patents.join(owners.dropna(how="any").dropDuplicates(["patent_id", "company_id"]), "patent_id")
+
+
+def patent_owners_log(out: str) -> UpdateLog:
+    schema = StructType([StructField(name, StringType()) for name in ("patent_id", "company_id", "filing_date")] + [
+        StructField("year", IntegerType()), StructField("file", StringType()), StructField("row", LongType())])
+    return UpdateLog(f"{out}/pairs", ["patent_id", "company_id"], schema)
+
+
+def stream_patent_owners(spark: SparkSession, patents: str, assignees: str, out: str, files_per_batch: int | None = None,
+                         trigger: dict | None = None) -> StreamingQuery:
+    """Start joining the files appended to the folders ``patents`` and ``assignees``;
+    results and checkpoint live under ``out``."""
+    pairs = owned_patents(read_appended(spark, patents, files_per_batch), read_appended(spark, assignees, files_per_batch))
+    return run(pairs, patent_owners_log(out).write_batch, f"{out}/checkpoint", "append", trigger)
+
+
+def current_patent_owners(spark: SparkSession, out: str) -> DataFrame:
+    """(patent_id, company_id, filing_date, year) of all pairs so far, dated by the
+    patent's first row in the order of file paths."""
+    first = F.min(F.struct("file", "row", "filing_date", "year")).alias("first")
+    return patent_owners_log(out).log(spark).groupBy("patent_id", "company_id").agg(first).select(
+        "patent_id", "company_id", "first.filing_date", "first.year")

@@ -102,3 +102,18 @@ def test_compacted_latest_values(spark, tmp_path):
     log.write_batch(spark.createDataFrame([("H", 3)], streams.CPC_SCHEMA), 2)
     log.compact(spark, 1)
     assert sorted(tuple(r) for r in log.latest(spark).collect()) == [("G", 5), ("H", 3)]
+
+
+def test_patents_meet_their_owners_in_any_order(spark, tmp_path):
+    left, right, out = (str(tmp_path / name) for name in ("patents", "assignees", "out"))
+    base = time.time() - 1000
+    # p1 comes before its owner and is corrected later, p2 comes after; p3 has no owner, p9 never comes.
+    append_file(left, "a.parquet", patents(["p1", "p3", None], ["2019-01-01", "2019-01-08", "2019-01-08"]), base)
+    append_file(right, "a.parquet", {"patent_id": ["p2", "p9", "p2", None], "assignee_id": ["c1", "c1", "c1", "c2"]}, base)
+    streams.stream_patent_owners(spark, left, right, out, 1).awaitTermination()
+    assert streams.current_patent_owners(spark, out).count() == 0
+    append_file(left, "b.parquet", patents(["p2", "p1"], ["2019-02-30", "2020-01-07"]), base + 1)
+    append_file(right, "b.parquet", {"patent_id": ["p1", "p1", "p2", "p1"], "assignee_id": ["c2", "c1", "c1", None]}, base + 1)
+    streams.stream_patent_owners(spark, left, right, out, 1).awaitTermination()
+    assert {tuple(r) for r in streams.current_patent_owners(spark, out).collect()} == {
+        ("p1", "c2", "2019-01-01", 2019), ("p1", "c1", "2019-01-01", 2019), ("p2", "c1", None, 0)}

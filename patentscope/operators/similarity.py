@@ -8,8 +8,7 @@ on whole bands of minimum hashes.  Two sets agree in one such hash with a chance
 their similarity, so similar sets very likely agree in all hashes of some band and others
 hardly ever do.  Every pair that meets is then compared exactly.
 
-Equal word sets are one set throughout and take part once; their texts are paired at the
-end.
+Equal word sets are one set where they meet others; their texts are paired at the end.
 """
 
 from __future__ import annotations
@@ -28,6 +27,8 @@ WORD = r"[\p{L}\p{M}\p{N}]+"
 # band may find.  Pairs above it are missed more rarely still.
 BAND_HASHES = 8
 MISSED = 0.01
+# Bands that meet in one task, whatever the number of sets.
+TASK_BANDS = 500_000
 
 
 def word_set(text: str) -> F.Column:
@@ -37,7 +38,10 @@ def word_set(text: str) -> F.Column:
 
 
 def _bands(sets: DataFrame, bands: int) -> DataFrame:
-    """(band, key, set_id, size) for every band of each set's minimum hashes."""
+    """(key, set_id, size, low, high) for every band of each set's minimum hashes.
+
+    ``low`` and ``high`` mark the set's words in 128 bits, so that two sets differ in at
+    least as many words as their marks do in bits."""
     rng = np.random.default_rng(20)
     factors = rng.integers(0, 1 << 63, (bands, BAND_HASHES), np.int64).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -48,32 +52,39 @@ def _bands(sets: DataFrame, bands: int) -> DataFrame:
             words = batch.column("hashes")
             hashes = words.flatten().to_numpy().astype(np.int64).view(np.uint64)
             starts = (words.offsets.to_numpy()[:-1] - words.offsets[0].as_py()).astype(np.int64)
+            bits, upper = np.uint64(1) << (hashes & np.uint64(63)), (hashes & np.uint64(64)) > 0
+            marks = [pa.array(np.bitwise_or.reduceat(np.where(half, bits, np.uint64(0)), starts).view(np.int64)) for half in (~upper, upper)]
             for band in range(bands):
-                key = np.zeros(len(batch), np.uint64)
+                key = np.full(len(batch), band, np.uint64)
                 for factor in factors[band]:
                     least = np.minimum.reduceat((hashes * factor) >> np.uint64(20), starts)
                     key = (key ^ least) * np.uint64(0x9E3779B97F4A7C15)
                     key ^= key >> np.uint64(29)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(batch), band, np.int32)), pa.array(key.view(np.int64)), batch.column("set_id"), batch.column("size")],
-                    ["band", "key", "set_id", "size"])
+                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), batch.column("set_id"), batch.column("size"), *marks],
+                                                 ["key", "set_id", "size", "low", "high"])
 
     hashed = sets.select("set_id", F.size("words").alias("size"), F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
-    return hashed.mapInArrow(of_batches, "band int, key long, set_id string, size int")
+    return hashed.mapInArrow(of_batches, "key long, set_id binary, size int, low long, high long")
 
 
 def similar_sets(sets: DataFrame, least: float) -> DataFrame:
     """(set_a, set_b, similarity) for different sets of ``sets`` (set_id, words) with
-    ``similarity`` of ``least`` or more, set_a < set_b."""
+    ``similarity`` of ``least`` or more, set_a < set_b.  Sets may repeat.
+
+    Unlike sets that meet by chance grow with the square of the input.  They are told by
+    their sizes and marks where they meet, and only the words of the others are fetched."""
     bands = math.ceil(math.log(MISSED) / math.log(1 - least ** BAND_HASHES)) if least < 1 else 1
-    found = checkpointed(_bands(sets, bands))
-    a = found.select("band", "key", F.col("set_id").alias("set_a"), F.col("size").alias("size_a"))
-    b = found.select("band", "key", F.col("set_id").alias("set_b"), F.col("size").alias("size_b"))
+    found = _bands(sets, bands).repartition(sets.count() * bands // TASK_BANDS + 1, "key").distinct()
+    a, b = (found.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("set_id", "size", "low", "high"))) for side in "ab")
     # The smaller set bounds the words in both, the larger one those in either.
     fitting = F.least("size_a", "size_b") >= F.greatest("size_a", "size_b") * (least - 1e-9)
-    met = a.join(b, ["band", "key"]).where((F.col("set_a") < F.col("set_b")) & fitting).select("set_a", "set_b").distinct()
-    compared = met.join(sets.select(F.col("set_id").alias("set_a"), F.col("words").alias("words_a")), "set_a").join(
-        sets.select(F.col("set_id").alias("set_b"), F.col("words").alias("words_b")), "set_b")
+    apart = F.bit_count(F.col("low_a").bitwiseXOR(F.col("low_b"))) + F.bit_count(F.col("high_a").bitwiseXOR(F.col("high_b")))
+    near = apart <= (F.col("size_a") + F.col("size_b")) * ((1 - least) / (1 + least) + 1e-9)
+    met = checkpointed(a.join(b, "key").where((F.col("set_id_a") < F.col("set_id_b")) & fitting & near).select(
+        F.col("set_id_a").alias("set_a"), F.col("set_id_b").alias("set_b")).distinct())
+    wanted = checkpointed(met.select(F.col("set_a").alias("set_id")).union(met.select("set_b")).distinct())
+    words = checkpointed(sets.join(wanted, "set_id").groupBy("set_id").agg(F.first("words").alias("words")))
+    compared = met.join(words.toDF("set_a", "words_a"), "set_a").join(words.toDF("set_b", "words_b"), "set_b")
     both = F.size(F.array_intersect("words_a", "words_b"))
     return compared.select("set_a", "set_b", (both / (F.size("words_a") + F.size("words_b") - both)).alias("similarity")).where(
         F.col("similarity") >= least)
@@ -87,10 +98,10 @@ def similar_pairs(texts: DataFrame, id_column: str, text_column: str, least: flo
     similarity is exact; about one in a hundred pairs right at ``least`` is missed and
     fewer above it, but none with equal word sets."""
     worded = texts.select(F.col(id_column).alias("id"), word_set(text_column).alias("words")).where(F.size("words") > 0)
-    worded = checkpointed(worded.withColumn("set_id", F.sha2(F.array_join("words", " "), 256)))
-    sets = checkpointed(worded.groupBy("set_id").agg(F.first("words").alias("words")))
+    # Half of the digest tells any number of sets apart.
+    worded = checkpointed(worded.withColumn("set_id", F.unhex(F.substring(F.sha2(F.array_join("words", " "), 256), 1, 32))))
     members = worded.select("set_id", "id")
-    near = similar_sets(sets, least)
+    near = similar_sets(worded.select("set_id", "words"), least)
     across = near.join(members.toDF("set_a", "a"), "set_a").join(members.toDF("set_b", "b"), "set_b").select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "similarity")
     equal = members.toDF("set_id", "a").join(members.toDF("set_id", "b"), "set_id").where(F.col("a") < F.col("b")).select(

@@ -75,6 +75,21 @@ def test_similar_pairs_of_edited_texts(spark):
     assert similarity.similar_pairs(rows.limit(0), "id", "text").collect() == []
 
 
+def test_sets_that_meet_by_chance_are_told_apart_by_their_marks(spark):
+    """Equal smallest hashes bring sets together; marks never claim more differences than there are."""
+    rng = random.Random(6)
+    rows = [(bytes([i]), sorted(rng.sample([f"w{k}" for k in range(200)], 50 + i % 9))) for i in range(40)]
+    rows += [(bytes([100 + i]), words[:-3] + ["new"]) for i, (_, words) in enumerate(rows)]
+    words = dict(rows)
+    marks = {bytes(r["set_id"]): (r["size"], (r["low"] % 2**64) << 64 | r["high"] % 2**64) for r in similarity._bands(
+        spark.createDataFrame(rows + rows[:5], "set_id binary, words array<string>"), 2).collect()}
+    for (a, (size, x)), (b, (_, y)) in itertools.combinations(marks.items(), 2):
+        differ = len(set(words[a]) ^ set(words[b]))
+        assert size == len(words[a]) and (x ^ y).bit_count() <= differ
+        if differ > 50:
+            assert (x ^ y).bit_count() > 0.25 * (len(words[a]) + len(words[b])) / 2
+
+
 def expected_groups(mentions, patents):
     parent = {c: c for c, _ in mentions}
 

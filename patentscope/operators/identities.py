@@ -10,6 +10,8 @@ from patentscope.operators.components import component_labels
 from patentscope.operators.curation import UNKNOWN
 from patentscope.session import checkpointed
 
+# Links of namesakes for which one task finds the neighbours, whatever their number.
+TASK_LINKS = 100_000
 SYMBOLS = r"[^\p{L}\p{M}\p{N}]+"
 
 
@@ -32,12 +34,18 @@ def duplicate_inventor_candidates(names: DataFrame, inventor_links: DataFrame, c
     companies = patents.join(company_links, "patent_id").select("name", "inventor_id", F.col("company_id").alias("neighbour"),
                                                                 F.lit(True).alias("company"))
     others = inventor_links.select("patent_id", F.col("inventor_id").alias("neighbour"))
-    coinventors = patents.join(others, "patent_id").where(F.col("neighbour") != F.col("inventor_id")).select(
+    tasks = patents.count() // TASK_LINKS + 1
+    teams = patents.repartition(tasks, "patent_id").join(others.repartition(tasks, "patent_id"), "patent_id")
+    coinventors = teams.where(F.col("neighbour") != F.col("inventor_id")).select(
         "name", "inventor_id", "neighbour", F.lit(False).alias("company"))
-    met = checkpointed(companies.union(coinventors).distinct())
+    # Few neighbours repeat, so they are dealt out before repeats are dropped: doing it in
+    # the join's tasks as well would hold nearly all neighbours found there in memory.
+    neighbours = companies.union(coinventors)
+    met = checkpointed(neighbours.repartition(tasks, *neighbours.columns).distinct())
     place = ["name", "neighbour", "company"]
-    pairs = met.withColumnRenamed("inventor_id", "inventor_id_a").join(
-        met.withColumnRenamed("inventor_id", "inventor_id_b"), place).where(F.col("inventor_id_a") < F.col("inventor_id_b"))
+    dealt = met.repartition(tasks, *place)
+    pairs = dealt.withColumnRenamed("inventor_id", "inventor_id_a").join(
+        dealt.withColumnRenamed("inventor_id", "inventor_id_b"), place).where(F.col("inventor_id_a") < F.col("inventor_id_b"))
     return pairs.groupBy("inventor_id_a", "inventor_id_b").agg(
         F.count_if("company").alias("shared_companies"), F.count_if(~F.col("company")).alias("shared_coinventors"))
 

@@ -90,6 +90,15 @@ def test_sets_that_meet_by_chance_are_told_apart_by_their_marks(spark):
             assert (x ^ y).bit_count() > 0.25 * (len(words[a]) + len(words[b])) / 2
 
 
+def test_namesakes_are_found_over_any_number_of_tasks(spark, monkeypatch):
+    names = spark.createDataFrame([(f"i{k}", "Ann  Lee" if k % 3 else "ann lee") for k in range(6)] + [("x", "Bo Ek")], "inventor_id string, name string")
+    links = spark.createDataFrame([(f"p{k}", i) for k in range(6) for i in (f"i{k}", "x")], "patent_id string, inventor_id string")
+    owned = spark.createDataFrame([("p0", "c"), ("p1", "c"), ("p5", "d")], "patent_id string, company_id string")
+    monkeypatch.setattr(identities, "TASK_LINKS", 1)
+    got = sorted(map(tuple, identities.duplicate_inventor_candidates(names, links, owned).collect()))
+    assert got == [(f"i{a}", f"i{b}", int((a, b) == (0, 1)), 1) for a, b in itertools.combinations(range(6), 2)]
+
+
 def expected_groups(mentions, patents):
     parent = {c: c for c, _ in mentions}
 

@@ -1,10 +1,11 @@
 """Running counts kept current while raw rows stream in.
 
 Raw extracts arrive as Parquet files appended to a folder.  Each stream is
-an ordinary Structured Streaming query with its state (distinct pairs, first
-rows, running counts) in the checkpointed state store, so a restart resumes
-from the last committed batch without losing or repeating rows.  Results go
-to an ``UpdateLog``; the current counts are read from it after every batch.
+an ordinary Structured Streaming query with its state (distinct pairs, running
+counts) in the checkpointed state store, so a restart resumes from the last
+committed batch without losing or repeating rows.  Patents that were counted
+from their first row are a table beside the counts.  Results go to an
+``UpdateLog``; the current counts are read from it after every batch.
 
 Source order inside a micro-batch is (file path, row position in the file);
 micro-batches follow file arrival order.
@@ -12,16 +13,15 @@ micro-batches follow file arrival order.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from patentscope.functions.columns import strict_iso_date, year_or_zero
+from patentscope.sources.batches import BatchTable
 from patentscope.streaming.update_log import UpdateLog
 
 YEARLY_SCHEMA = StructType([StructField("year", IntegerType()), StructField("patent_count", LongType())])
@@ -52,51 +52,32 @@ def run(result: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: s
 
 # --- patents per grant year, each patent counted from its first row --------
 
-FIRST_ROW_OUT = "patent_id string, year int"
-FIRST_ROW_STATE = "seen boolean"
-
-
-def _first_row_year(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit (patent_id, year of its first row) the first time a patent is
-    seen; later rows of it, in this or any later batch, emit nothing."""
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    # The rows arrive in chunks; only the earliest row so far is kept, so a
-    # patent with very many rows never sits in memory at once.
-    best = None
-    for chunk in batches:
-        if chunk.empty:
-            continue
-        row = chunk.sort_values(["_file", "_row"], kind="stable").iloc[0]
-        candidate = (row["_file"], int(row["_row"]), int(row["year"]))
-        if best is None or candidate[:2] < best[:2]:
-            best = candidate
-    if best is None:
-        return
-    state.update((True,))
-    yield pd.DataFrame({"patent_id": [key[0]], "year": [best[2]]})
-
-
-def first_patent_years(patent_stream: DataFrame) -> DataFrame:
-    """(patent_id, year) once per patent, from its first row in source
-    order; the year is 0 for a missing or invalid grant date.
-
-    The state per patent is one flag, kept by the state store partitioned by
-    patent_id, so late and repeated rows are recognised at any distance."""
-    rows = patent_stream.where(F.col("patent_id").isNotNull()).select(
+def first_patents(path: str) -> BatchTable:
+    """(patent_id, year) of every patent counted so far, by the batch that brought it."""
+    return BatchTable(path, "patent_id string, year int", "batch_id")
+
+
+def dated_rows(patent_stream: DataFrame) -> DataFrame:
+    """(patent_id, year) of each row with its source position; the year is 0 for a
+    missing or invalid grant date."""
+    return patent_stream.where(F.col("patent_id").isNotNull()).select(
         F.col("patent_id").cast("string").alias("patent_id"),
-        year_or_zero(strict_iso_date(F.col("patent_date"))).alias("year"), "_file", "_row")
-    return rows.groupBy("patent_id").applyInPandasWithState(
-        _first_row_year, FIRST_ROW_OUT, FIRST_ROW_STATE, "append", GroupStateTimeout.NoTimeout)
+        year_or_zero(strict_iso_date(F.col("patent_date"))).cast("int").alias("year"), "_file", "_row")
+
 
+def yearly_grants_sink(known: BatchTable, log: UpdateLog) -> Callable[[DataFrame, int], None]:
+    """Turn a batch of dated patent rows into per-year increments.
 
-def yearly_grants_sink(log: UpdateLog) -> Callable[[DataFrame, int], None]:
-    """Turn a batch of newly first-seen patents into per-year increments."""
+    Each patent of the batch keeps its first row in source order, and those that an
+    earlier batch brought are dropped.  The rest is stored in ``known`` before it is
+    counted, so a batch that was stopped in between counts the same patents again."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        deltas = batch.groupBy("year").agg(F.count("*").alias("patent_count"))
-        log.write_batch(deltas, batch_id)
+        spark = batch.sparkSession
+        earlier = known.read(spark).where(F.col("batch_id") < batch_id).select("patent_id")
+        firsts = batch.groupBy("patent_id").agg(F.min_by("year", F.struct("_file", "_row")).alias("year"))
+        known.write(firsts.join(earlier, "patent_id", "left_anti"), batch_id)
+        new = known.read(spark).where(F.col("batch_id") == batch_id)
+        log.write_batch(new.groupBy("year").agg(F.count("*").alias("patent_count")), batch_id)
     return sink
 
 
@@ -113,9 +94,8 @@ def stream_yearly_grants(spark: SparkSession, source: str, out: str, files_per_b
                          trigger: dict | None = None) -> StreamingQuery:
     """Start the yearly-grants stream over ``source``; results and
     checkpoint live under ``out``."""
-    log = yearly_grants_log(f"{out}/counts")
-    years = first_patent_years(read_appended(spark, source, files_per_batch))
-    return run(years, yearly_grants_sink(log), f"{out}/checkpoint", "append", trigger)
+    sink = yearly_grants_sink(first_patents(f"{out}/patents"), yearly_grants_log(f"{out}/counts"))
+    return run(dated_rows(read_appended(spark, source, files_per_batch)), sink, f"{out}/checkpoint", "append", trigger)
 
 
 # --- distinct patents per assignee ------------------------------------------

@@ -49,6 +49,29 @@ def test_yearly_grants_first_row_wins_across_restarts(spark, folders):
     assert [(r["year"], r["patent_count"]) for r in rows] == [(2005, 1), (2019, 2)]
 
 
+def test_yearly_grants_need_no_state_per_task(spark, folders):
+    source, out = folders
+    append_file(source, "a.parquet", patents(["p1", "p2"], ["2019-01-01", "2019-02-05"]), time.time() - 1000)
+    query = streams.stream_yearly_grants(spark, source, out)
+    query.awaitTermination()
+    assert query.lastProgress["numInputRows"] == 2 and not query.lastProgress["stateOperators"]
+
+
+def test_a_batch_stopped_before_its_counts_counts_once(spark, folders, monkeypatch):
+    known, log = streams.first_patents(f"{folders[1]}/patents"), streams.yearly_grants_log(f"{folders[1]}/counts")
+    sink = streams.yearly_grants_sink(known, log)
+    schema = "patent_id string, year int, _file string, _row long"
+    sink(spark.createDataFrame([("p1", 2019, "a", 0)], schema), 0)
+    batch = spark.createDataFrame([("p2", 2021, "b", 2), ("p2", 2020, "b", 1), ("p1", 2022, "b", 0)], schema)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(log, "write_batch", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            sink(batch, 1)
+    for _ in range(2):
+        sink(batch, 1)
+    assert {r["year"]: r["patent_count"] for r in log.summed(spark, "patent_count").collect()} == {2019: 1, 2020: 1}
+
+
 def test_assignee_counts_count_distinct_pairs(spark, folders):
     source, out = folders
     base = time.time() - 1000

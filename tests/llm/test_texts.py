@@ -113,6 +113,32 @@ def test_collocation_bit_table_is_only_a_filter(docs, monkeypatch):
         expected_collocations(made_up(), 20, 60))
 
 
+def test_collocations_of_words_without_a_number(docs, monkeypatch):
+    monkeypatch.setattr(collocations, "MOST_CODES", 3)
+    assert sorted(tuple(r) for r in collocations.collocations(docs, least=20, top=60).collect()) == sorted(
+        expected_collocations(made_up(), 20, 60))
+
+
+def test_suffixes_take_equal_space_over_any_number_of_shards(spark, monkeypatch):
+    sent = {}
+    inner = collocations._suffixes
+
+    def measured(*args):
+        found = inner(*args).cache()
+        sent[args[-1]] = sum(len(value) for row in found.collect() for value in row if isinstance(value, (bytes, bytearray)))
+        return found
+
+    monkeypatch.setattr(collocations, "_suffixes", measured)
+    rng = random.Random(8)
+    rows = [(i, " ".join(f"w{rng.randrange(3000)}" for _ in range(100)), "en") for i in range(600)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, lang string").coalesce(1)
+    for size in (100_000, 600):
+        monkeypatch.setattr(collocations, "SHARD_SUFFIXES", size)
+        collocations.collocations(texts, least=5).collect()
+    assert sorted(sent) == [1, 100]
+    assert sent[100] < 1.1 * sent[1]
+
+
 def test_toxicity_held_out(spark):
     """Made-up texts of random syllables; toxic ones also use made-up words of abuse."""
     rng = random.Random(3)

@@ -182,6 +182,15 @@ def test_inventor_influence(spark, data_set, teams):
     assert all(got[a] == pytest.approx(score[a], rel=1e-3) for a in members)
 
 
+def test_influence_in_a_team_of_any_size(spark):
+    """Pairs of this team's members would be 900 million rows."""
+    team = spark.range(30_000).selectExpr("'p' AS patent_id", "cast(id AS string) AS m")
+    got = collaboration.influence(team.union(spark.createDataFrame([("q", "alone")], "patent_id string, m string")), "m").collect()
+    assert len(got) == 30_001
+    alone = 0.15 / (30_001 - 0.85)
+    assert all(r["score"] == pytest.approx(alone if r["m"] == "alone" else (1 - alone) / 30_000, rel=1e-3) for r in got)
+
+
 def test_collaboration_reach(spark, data_set, teams):
     near = bonds_of(teams, lambda n: 1)
     want = {}
